@@ -26,17 +26,18 @@ def period_uri(root: str, year: Column | str, month: Column | str, name: str) ->
     return F.concat_ws("/", F.lit(root.rstrip("/")), period_prefix(year, month), F.lit(name))
 
 
+# ``.../M-YYYY/name``: one or two month digits, four year digits, a file name.
+PERIOD_KEY_PATTERN = r"(?:^|/)([0-9]{1,2})-([0-9]{4})/([^/]+)$"
+
+
 def split_period_key(key: Column | str) -> tuple[Column, Column, Column]:
     """Year, month and file name from ``.../M-YYYY/name``; NULLs when malformed.
 
     Only the last two path parts are read, so a key may carry any prefix.
     """
     k = _c(key)
-    parts = F.split(k, "/")
-    prefix = F.element_at(parts, -2)
-    name = F.element_at(parts, -1)
-    mm = F.split(prefix, "-")
-    month = F.when(F.size(mm) == 2, F.element_at(mm, 1)).try_cast("int")
-    year = F.when(F.size(mm) == 2, F.element_at(mm, 2)).try_cast("int")
-    valid = month.between(1, 12) & year.isNotNull()
+    month = F.regexp_extract(k, PERIOD_KEY_PATTERN, 1).try_cast("int")
+    year = F.regexp_extract(k, PERIOD_KEY_PATTERN, 2).try_cast("int")
+    name = F.regexp_extract(k, PERIOD_KEY_PATTERN, 3)
+    valid = month.between(1, 12)
     return (F.when(valid, year), F.when(valid, month), F.when(valid, name))
