@@ -42,8 +42,13 @@ DAYS_PER_MONTH = 30
 def month_split(trips: DataFrame, first_year: int = FIRST_YEAR,
                 last_year: int = LAST_YEAR) -> DataFrame:
     """Trips with a parseable departure in ``first_year..last_year``, with year and month."""
-    departure = parse_iso_timestamp(F.col("departure"))
-    parsed = trips.withColumn("departure", departure).where(F.col("departure").isNotNull())
+    text = F.col("departure")
+    # ISO text sorts like time, so this range test is exact for valid texts and
+    # reaches the Parquet scan as a pushed filter (row groups can be skipped).
+    in_years = (text >= f"{first_year:04d}") & (text < f"{last_year + 1:04d}")
+    parsed = (trips.where(in_years)
+              .withColumn("departure", parse_iso_timestamp(text))
+              .where(F.col("departure").isNotNull()))
     dated = parsed.select(F.year("departure").alias("year"), F.month("departure").alias("month"),
                           "departure", *TRIP_COLUMNS)
     return dated.where(F.col("year").between(first_year, last_year))

@@ -37,26 +37,22 @@ def build_session(master: str = "local[*]", app_name: str = "sparkwright",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created if unset.
+    """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
+    The context's checkpoint folder (``<root>/<application id>``, set from
+    ``spark.checkpoint.dir`` or by ``setCheckpointDir``) names the root. Only
     when neither is set does it make a new temporary folder and register it,
     which is what happens in local tests.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        # The context appends a per-application folder; its parent is the root.
         return current.rstrip("/").rsplit("/", 1)[0]
-    root = tempfile.mkdtemp(prefix="sparkwright-")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="sparkwright-")
     sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

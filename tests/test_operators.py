@@ -161,3 +161,17 @@ def test_period_keys_round_trip(spark):
     got = [tuple(r) for r in keys.select(y, m, n).collect()]
     assert got == [(2018, 7, "main.csv"), (2016, 12, "return.csv"), (None, None, None),
                    (None, None, None), (None, None, None)]
+
+
+def test_valid_students_equals_checked_rows(spark):
+    import os
+
+    from sparkwright.plans import rooms
+    from sparkwright.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        r, s = read_table(spark, base, "rooms"), read_table(spark, base, "students")
+        fast = rooms.valid_students(r, s)
+        checked = rooms.check_students(r, s).where(F.size("violations") == 0).drop("violations")
+        assert fast.exceptAll(checked).count() == 0 and checked.exceptAll(fast).count() == 0
