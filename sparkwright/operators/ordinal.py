@@ -24,3 +24,24 @@ def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
     return (located.join(F.broadcast(offsets), "__file")
             .withColumn(out, (F.col("__off") + F.col("__row")).cast("bigint"))
             .drop("__file", "__row", "__off"))
+
+
+def with_ordinal(df: DataFrame, order_col: str, out: str = "position", base: int = 1,
+                 ranges: int | None = None) -> DataFrame:
+    """``df`` plus each row's place in ascending ``order_col`` order (ties by arrival).
+
+    Rows are range-partitioned on ``order_col``; each range's row count gives
+    its offset (one small row per range), and a ``row_number`` inside the
+    range adds the local place. No window spans the whole table.
+    """
+    n_ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_ranges, order_col).withColumn("__r", F.spark_partition_id())
+    per_range = ranged.groupBy("__r").agg(F.min(order_col).alias("__lo"),
+                                          F.count(F.lit(1)).alias("__n"))
+    offsets = per_range.select("__r", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__off"))
+    local = F.row_number().over(Window.partitionBy("__r").orderBy(order_col))
+    return (ranged.join(F.broadcast(offsets), "__r")
+            .withColumn(out, (F.col("__off") + local - 1 + base).cast("int"))
+            .drop("__r", "__off"))

@@ -128,7 +128,7 @@ def longest_rented_category(rental: DataFrame, inventory: DataFrame, film: DataF
     before the joins. Unreturned rentals add nothing; a group of only those is
     NULL and never the maximum.
     """
-    films = (film.where(F.col("title").rlike(title_pattern))
+    films = (film.where(_title_filter(title_pattern))
              .select("film_id", "title", F.col("category").alias("name")))
     renters = (renter.where(F.col("city").contains(city_pattern))
                .select("customer_id", "city"))
@@ -141,6 +141,16 @@ def longest_rented_category(rental: DataFrame, inventory: DataFrame, film: DataF
     return rows_at_max(groups, "rent_seconds").select("title", "city", "name", "rent_seconds")
 
 
+def _title_filter(pattern: str):
+    """A regex filter; a plain ``^prefix`` becomes ``startswith``, which reaches the scan."""
+    import re
+
+    literal = pattern[1:]
+    if pattern.startswith("^") and literal and re.fullmatch(r"[A-Za-z0-9 _-]+", literal):
+        return F.col("title").startswith(literal)
+    return F.col("title").rlike(pattern)
+
+
 # Runners over a folder of tables ------------------------------------------------
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

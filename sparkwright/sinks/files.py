@@ -73,18 +73,64 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def month_fingerprints(df: DataFrame, keys: Sequence[str] = ("year", "month")) -> DataFrame:
+    """Per month: row count and an order-independent content hash of its rows."""
+    cols = [F.col(f"`{c}`") for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("content"))
+
+
 def publish_monthly(df: DataFrame, root: str, name: str, fmt: str = "csv",
                     options: dict | None = None, parallelism: int = 8) -> list[str]:
     """Publish ``df`` as ``root/M-YYYY/<name>`` for every ``(year, month)`` it holds.
 
-    Spark writes all months in one job to a staging folder of this run,
-    partitioned by period. A month published for the first time is moved into
-    place (a rename, no data copied). A month that already has an artifact is
+    A month is written only when its content differs from what was last
+    published (per-month fingerprints, kept in ``root/_fingerprints/<name>``)
+    or its artifact is missing, so a rerun on unchanged input writes nothing.
+    Changed months are written by one Spark job into a staging folder of this
+    run, partitioned by period; a month published for the first time is then
+    moved into place (a rename), and a month that already has an artifact is
     replaced through Spark's overwrite of that one month. Months not in ``df``
-    are left untouched, so a rerun is idempotent. Returns the periods written.
+    are left untouched. Returns the periods written.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
+    fs, root_path, jvm = _hadoop_fs(spark, root)
+    Path = jvm.org.apache.hadoop.fs.Path
+    prints_path = f"{root}/_fingerprints/{name.replace('.', '_')}"
+    fresh = month_fingerprints(df).persist()
+    try:
+        if fs.exists(Path(prints_path)):
+            old = spark.read.parquet(prints_path).select(
+                F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+                F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
+            compared = fresh.join(old, ["year", "month"], "left")
+            changed = compared.where(~(F.col("rows").eqNullSafe(F.col("old_rows"))
+                                       & F.col("content").eqNullSafe(F.col("old_content"))))
+            unchanged = [(r.year, r.month) for r in compared.subtract(changed)
+                         .select("year", "month").collect()]
+            missing = [p for p in unchanged
+                       if not fs.exists(Path(f"{root}/{p[1]}-{p[0]}/{name}"))]
+            months = changed.select("year", "month")
+            if missing:
+                extra = spark.createDataFrame(missing, "year INT, month INT")
+                months = months.unionByName(extra)
+        else:
+            months = fresh.select("year", "month")
+        months = months.select(F.col("year").cast("int"), F.col("month").cast("int")).persist()
+        if months.isEmpty():
+            return []
+        to_write = df.join(F.broadcast(months), ["year", "month"], "left_semi")
+        written = _publish_periods(to_write, root, name, fmt, options, parallelism)
+        month_partitioned_sink(fresh.join(months, ["year", "month"], "left_semi"), prints_path)
+        return written
+    finally:
+        fresh.unpersist()
+
+
+def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dict | None,
+                     parallelism: int) -> list[str]:
+    spark = df.sparkSession
     staging = f"{root}/_staging/{uuid.uuid4().hex}/{name}"
     staged = df.withColumn("__period", period_prefix("year", "month")).drop("year", "month")
     opts = {"header": "true"} if fmt == "csv" else {}

@@ -44,15 +44,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new_rows(df: DataFrame, target: str, key: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in ``target``.
 
-    Existing keys are found by filtering the target's key column with the
-    (small) batch's keys, so the target is scanned once, narrowly, and never
-    shuffled in full.
+    Only the target's key column is read; it is first narrowed to the keys of
+    this batch (a semi join that adaptive execution broadcasts when the batch
+    is small), so what meets the batch is at most the batch's own keys.
     """
     spark = df.sparkSession
     if _exists(spark, target):
         batch_keys = df.select(key).distinct()
-        present = spark.read.parquet(target).select(key).join(F.broadcast(batch_keys), key,
-                                                               "left_semi")
+        present = spark.read.parquet(target).select(key).join(batch_keys, key, "left_semi")
         df = df.join(present, key, "left_anti")
     df.write.mode("append").parquet(target)
 

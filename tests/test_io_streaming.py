@@ -55,7 +55,7 @@ def test_publish_monthly_is_idempotent_and_listed(spark):
                                "year INT, month INT, name STRING, n INT")
     publish_monthly(df, root, "departure.csv")
     publish_monthly(df, root, "departure.csv")
-    assert sorted(os.listdir(root)) == ["12-2019", "7-2018", "_staging"]
+    assert sorted(os.listdir(root)) == ["12-2019", "7-2018", "_fingerprints", "_staging"]
     back = month_files_scan(spark, root, "departure.csv", "name STRING, n INT")
     assert sorted(tuple(r) for r in back.collect()) == [(2018, 7, "a", 1), (2018, 7, "b", 2),
                                                         (2019, 12, "c", 3)]
@@ -202,3 +202,15 @@ def test_reviews_clean_small(spark):
     got = [tuple(r) for r in reviews.clean(df).collect()]
     assert got == [(1, "r2", " fine  \U0001F970 ", "-", "-"), (3, "r3", "-", "1", "2022-01-01T00:00:00"),
                    (0, "r1", "", "5", "2022-01-02T00:00:00")]
+
+
+def test_publish_rewrites_only_changed_months(spark):
+    root = scratch()
+    schema = "year INT, month INT, name STRING, n INT"
+    first = spark.createDataFrame([(2018, 7, "a", 1), (2019, 12, "c", 3)], schema)
+    assert publish_monthly(first, root, "x.csv") == ["12-2019", "7-2018"]
+    assert publish_monthly(first, root, "x.csv") == []
+    second = spark.createDataFrame([(2018, 7, "a", 2), (2019, 12, "c", 3)], schema)
+    assert publish_monthly(second, root, "x.csv") == ["7-2018"]
+    back = month_files_scan(spark, root, "x.csv", "name STRING, n INT")
+    assert sorted(tuple(r) for r in back.collect()) == [(2018, 7, "a", 2), (2019, 12, "c", 3)]

@@ -175,3 +175,15 @@ def test_valid_students_equals_checked_rows(spark):
         fast = rooms.valid_students(r, s)
         checked = rooms.check_students(r, s).where(F.size("violations") == 0).drop("violations")
         assert fast.exceptAll(checked).count() == 0 and checked.exceptAll(fast).count() == 0
+
+
+def test_with_ordinal_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from sparkwright.operators.ordinal import with_ordinal
+
+    df = spark.createDataFrame([(k,) for k in [5, 3, 9, 1, 7, 2, 8, 4, 6, 10, 11, 0]], "k BIGINT")
+    got = sorted((r.k, r.position) for r in with_ordinal(df, "k", ranges=4).collect())
+    assert got == [(k, k + 1) for k in range(12)]
+    expected = df.withColumn("p", F.row_number().over(Window.orderBy("k")))
+    assert sorted(tuple(r) for r in expected.collect()) == got
