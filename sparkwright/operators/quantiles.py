@@ -10,7 +10,8 @@ means one task holding the column. Here instead:
    its rank offset (one small row per range);
 3. a running count inside each range gives every distinct value its rank
    interval, and the values at ranks ``floor(h)`` and ``ceil(h)``
-   (``h = (n - 1) q``) are picked by an equi-join on the wanted ranks.
+   (``h = (n - 1) q``, with ``n`` a scalar subquery) are picked by one global,
+   combinable aggregate: exactly one distinct value holds each rank.
 
 The result equals ``percentile(col, q)``: linear interpolation between the
 closest ranks.
@@ -35,25 +36,24 @@ def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
     ranged = distinct.repartitionByRange(n_ranges, "v").withColumn("r", F.spark_partition_id())
     per_range = ranged.groupBy("r").agg(F.min("v").alias("lo"), F.sum("c").alias("rc"))
     offsets = per_range.select(
-        "r", (F.sum("rc").over(Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)))
+        "r", F.coalesce(F.sum("rc").over(
+            Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("off"))
-    offsets = offsets.select("r", F.coalesce("off", F.lit(0)).alias("off"))
     within = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (ranged.join(F.broadcast(offsets), "r")
               .withColumn("end", F.col("off") + F.sum("c").over(within))
               .withColumn("start", F.col("end") - F.col("c")))
-    total = distinct.agg(F.sum("c").alias("n"))
-    wanted = total.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), ((F.col("n") - 1) * F.lit(float(q))).alias("h"))
-        for i, q in enumerate(quantiles)])).alias("w")).select("w.qi", "w.h")
-    targets = wanted.select("qi", "h", F.explode(F.array(
-        F.floor("h").cast("bigint"), F.ceil("h").cast("bigint"))).alias("rank")).distinct()
-    hits = (ranked.join(F.broadcast(targets),
-                        (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
-            .select("qi", "h", "rank", "v"))
-    per_q = hits.groupBy("qi", "h").agg(
-        F.min_by("v", "rank").alias("v_lo"), F.max_by("v", "rank").alias("v_hi"))
-    interpolated = per_q.select("qi", (F.col("v_lo") + (F.col("h") - F.floor("h"))
-                                       * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    return interpolated.groupBy().pivot("qi", list(range(len(quantiles)))).agg(F.first("q")) \
-        .select(*[F.col(str(i)).alias(name) for i, name in enumerate(names)])
+    n = distinct.agg(F.sum("c")).scalar()
+    picks = []
+    for i, q in enumerate(quantiles):
+        h = (n - 1) * F.lit(float(q))
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            holds = (F.col("start") <= rank) & (rank < F.col("end"))
+            picks.append(F.max(F.when(holds, F.col("v"))).alias(f"__{side}{i}"))
+    picked = ranked.agg(*picks)
+    out = []
+    for i, q in enumerate(quantiles):
+        h = (n - 1) * F.lit(float(q))
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(names[i]))
+    return picked.select(*out)

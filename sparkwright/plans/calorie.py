@@ -27,8 +27,9 @@ def baseline_profile(series: DataFrame, col: str = "value", baseline: float = BA
         (F.count_if(v > baseline) / F.count(v)).alias("share_above"),
         F.stddev_pop(v).alias("std_pop"))
     quantiles = exact_quantiles(series, col, [0.5, 0.04], ["median", "p4"])
-    return moments.crossJoin(quantiles).select("mean_excess", "mean", "median", "p4",
-                                               "share_above", "std_pop")
+    scalar = moments.select(F.struct(*moments.columns).alias("m")).scalar()
+    return quantiles.select(scalar.alias("m"), "median", "p4").select(
+        "m.mean_excess", "m.mean", "median", "p4", "m.share_above", "m.std_pop")
 
 
 def percentiles_approx(series: DataFrame, col: str = "value", accuracy: int = 10_000) -> DataFrame:
