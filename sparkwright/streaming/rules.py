@@ -8,8 +8,9 @@ any number of rules costs one scan and one shuffle. Counting is combinable,
 so a hot key (one bundle with a large share of lines) is pre-aggregated in
 every task before the shuffle.
 
-Counters start at 0 on a group's first line (the alerting convention of the
-log monitor this follows), so ``errors = lines - offset`` with ``offset = 1``.
+A rule's counter starts at 0 on a group's first line and counts every later
+line, so ``errors = lines - offset`` with ``offset = 1`` (``offset = 0``
+counts every line).
 """
 
 from __future__ import annotations

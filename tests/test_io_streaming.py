@@ -23,6 +23,7 @@ def scratch():
 
 
 def test_csv_scan_turns_markers_into_null(spark):
+    # Made-up census rows for the test.
     path = os.path.join(scratch(), "people.csv")
     with open(path, "w") as f:
         f.write('age,name,hours\n30,"Smith, J",40\nNA,N/A,null\nNaN,,7\n41,"",x\n')
@@ -111,6 +112,7 @@ def test_notifications_read_every_record_and_restart_adds_nothing(spark):
 
 
 def _log_line(bundle, epoch, severity="Error"):
+    # Made-up SDK log line for the test.
     row = {c: None for c in logs.LOG_COLUMNS}
     row.update(bundle_id=bundle, date=float(epoch), severity=severity, error_code="E1")
     return [row[c] for c in logs.LOG_COLUMNS]
@@ -169,6 +171,7 @@ def test_change_feed_rerun_emits_nothing(spark):
 
 def test_rooms_load_sets_rejects_aside(spark):
     target = scratch()
+    # Made-up rooms and students for the test.
     room_df = spark.createDataFrame([(1, "Room 1"), (2, "Room 2")], rooms.ROOMS_DDL)
     students = spark.createDataFrame([
         (1, "Ann", "2000-01-01 00:00:00", 1, "F"),
