@@ -217,3 +217,25 @@ def test_publish_rewrites_only_changed_months(spark):
     assert publish_monthly(second, root, "x.csv") == ["7-2018"]
     back = month_files_scan(spark, root, "x.csv", "name STRING, n INT")
     assert sorted(tuple(r) for r in back.collect()) == [(2018, 7, "a", 2), (2019, 12, "c", 3)]
+
+
+def test_report_documents_parse(spark, sf_dir):
+    import xml.dom.minidom
+
+    from sparkwright.sources.tables import read_table
+
+    r, s = read_table(spark, sf_dir, "rooms"), read_table(spark, sf_dir, "students")
+    loaded = rooms.valid_students(r, s)
+    root = scratch()
+    entries = rooms.export_report(r, loaded, f"{root}/doc.json", fmt="json")
+    counts = {row.report: row["count"] for row in entries.groupBy("report").count().collect()}
+    files = glob.glob(f"{root}/doc.json/part-*")
+    assert len(files) == 1
+    doc = json.load(open(files[0]))
+    assert {k: len(v) for k, v in doc.items()} == counts
+    assert [e["position"] for e in doc["youngest"]] == [1, 2, 3, 4, 5]
+    rooms.export_report(r, loaded, f"{root}/doc.xml", fmt="xml")
+    files = glob.glob(f"{root}/doc.xml/part-*")
+    assert len(files) == 1
+    parsed = xml.dom.minidom.parse(files[0])
+    assert len(parsed.getElementsByTagName("entry")) == sum(counts.values())

@@ -29,6 +29,7 @@ CASES = [
     (census.occupation_filter_job, census.OCCUPATION_FILTER_SQL),
     (rooms.load_job, rooms.LOAD_SQL),
     (rooms.constraint_check_job, rooms.CONSTRAINT_CHECK_SQL),
+    (rooms.rejected_job, rooms.REJECTED_SQL),
     (rooms.occupancy_job, rooms.OCCUPANCY_SQL),
     (rooms.youngest_job, rooms.YOUNGEST_SQL),
     (rooms.widest_age_gap_job, rooms.WIDEST_AGE_GAP_SQL),
