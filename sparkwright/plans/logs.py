@@ -51,9 +51,12 @@ def prepare(raw: DataFrame, drop_severity: str = "Success") -> DataFrame:
 
 
 def rule_set(prepared: DataFrame, rules: Sequence[AlertRule] | None = None,
-             scope: Sequence[str] = ()) -> DataFrame:
-    """Alerts of any number of rules over prepared lines, in one aggregation."""
-    return evaluate_rules(prepared, rules or default_log_rules(), scope, key_name="bundle_id")
+             scope: Sequence[str] = (), key_name: str = "bundle_id") -> DataFrame:
+    """Alerts of any number of rules over prepared lines, in one aggregation.
+
+    Each rule's grouping key lands in ``key_name`` (NULL for rules without one).
+    """
+    return evaluate_rules(prepared, rules or default_log_rules(), scope, key_name=key_name)
 
 
 def file_alerts(prepared: DataFrame, rules: Sequence[AlertRule] | None = None) -> DataFrame:
@@ -92,7 +95,8 @@ def prepare_job(spark, base_dir):
 
 
 def rule_set_job(spark, base_dir):
-    return rule_set(_prepared(spark, base_dir), example_rules(), scope=["log_file"])
+    """Three rules over ``app_logs`` per file: minute, bundle-hour, country warnings per hour."""
+    return rule_set(_prepared(spark, base_dir), example_rules(), scope=["log_file"], key_name="key")
 
 
 # Reference SQL (DuckDB dialect) -------------------------------------------------
