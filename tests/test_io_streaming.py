@@ -239,3 +239,29 @@ def test_report_documents_parse(spark, sf_dir):
     assert len(files) == 1
     parsed = xml.dom.minidom.parse(files[0])
     assert len(parsed.getElementsByTagName("entry")) == sum(counts.values())
+
+
+def test_json_array_scan_ignores_extra_and_nulls_missing(spark):
+    from sparkwright.sources.files import json_array_scan
+
+    # Made-up room records for the test.
+    path = os.path.join(scratch(), "rooms.json")
+    with open(path, "w") as f:
+        f.write('[{"id": 1, "name": "Room #1", "floor": 3},\n {"id": 2}]')
+    got = [tuple(r) for r in json_array_scan(spark, path, "id BIGINT, name STRING").collect()]
+    assert got == [(1, "Room #1"), (2, None)]
+
+
+def test_positional_columns_and_wrong_counts(spark):
+    import pytest
+
+    from sparkwright.plans import apps
+
+    raw = spark.createDataFrame([tuple(range(24)) + ("f",)],
+                                ", ".join(f"c{i} INT" for i in range(24)) + ", log_file STRING")
+    named = logs.name_columns(raw)
+    assert named.columns == logs.LOG_COLUMNS + ["log_file"] and named.first().date == 23
+    with pytest.raises(ValueError):
+        logs.name_columns(raw.drop("c0"))
+    with pytest.raises(ValueError):
+        apps.conform(raw)
