@@ -24,7 +24,7 @@ def baseline_profile(series: DataFrame, col: str = "value", baseline: float = BA
     v = F.col(col)
     moments = series.where(v.isNotNull()).agg(
         F.avg(v - baseline).alias("mean_excess"), F.avg(v).alias("mean"),
-        (F.count_if(v > baseline) / F.count(v)).alias("share_above"),
+        F.try_divide(F.count_if(v > baseline), F.count(v)).cast("double").alias("share_above"),
         F.stddev_pop(v).alias("std_pop"))
     quantiles = exact_quantiles(series, col, [0.5, 0.04], ["median", "p4"])
     scalar = moments.select(F.struct(*moments.columns).alias("m")).scalar()

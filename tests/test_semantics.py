@@ -124,3 +124,12 @@ def test_rule_set_extra_rule_by_brute_force(spark, sf_dir):
     extra = {(r.log_file, r.key, r.bucket): r.errors
              for r in got.where(F.col("rule") == "country_warning_hour").collect()}
     assert extra == expected
+
+
+def test_profiles_of_empty_series_are_null(spark):
+    from sparkwright.plans import calorie
+
+    empty = spark.createDataFrame([(None,)], "value DOUBLE")
+    got = calorie.baseline_profile(empty).first()
+    assert all(v is None for v in got)
+    assert all(v is None for v in calorie.percentiles_approx(empty).first())
