@@ -44,9 +44,15 @@ def name_columns(raw: DataFrame, extra: Sequence[str] = ("log_file",)) -> DataFr
     return renamed
 
 
-def prepare(raw: DataFrame, drop_severity: str = "Success") -> DataFrame:
-    """Minute labels and the non-``Success`` lines; every other column unchanged."""
+def prepare(raw: DataFrame, drop_severity: str = "Success", keep_epoch: str | None = None) -> DataFrame:
+    """Minute labels and the non-``Success`` lines; every other column unchanged.
+
+    ``keep_epoch`` names an extra column keeping the raw epoch seconds (for
+    event-time watermarks).
+    """
     lines = raw.where(~F.col("severity").eqNullSafe(drop_severity))
+    if keep_epoch:
+        lines = lines.withColumn(keep_epoch, F.col("date"))
     return lines.withColumn("date", epoch_minute_label(F.col("date")))
 
 

@@ -64,10 +64,27 @@ def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint:
 
 
 def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
-                      output: str, key_name: str = "bundle_id") -> DataFrame:
-    """Run a global alert stream (state across batches and files); return current alerts."""
+                      output: str, key_name: str = "bundle_id", watermark: str | None = None,
+                      epoch_col: str = "epoch") -> DataFrame:
+    """Run a global alert stream (state across batches and files); return current alerts.
+
+    Without ``watermark`` every bucket's counter is kept, so a line arriving
+    any time later still counts (exact). With ``watermark`` (e.g. ``"6 hours"``)
+    the counters are keyed by each rule's bucket start under that watermark:
+    once the watermark passes a bucket its counter leaves the state at the end
+    of that micro-batch, and lines for it arriving afterwards no longer add to
+    its alert (Spark drops them or starts a fresh counter). This bounds the
+    state for endless streams at the cost of very late lines. ``epoch_col``
+    then names the lines' event time in epoch seconds.
+    """
     spark = prepared.sparkSession
-    counts = count_rule_groups(rule_events(prepared, rules))
+    if watermark:
+        events = (rule_events(prepared, rules, epoch=F.col(epoch_col))
+                  .withWatermark("bucket_start", watermark))
+        counts = (events.groupBy("rule", "key", "bucket", "bucket_start")
+                  .agg(F.count(F.lit(1)).alias("lines")))
+    else:
+        counts = count_rule_groups(rule_events(prepared, rules))
     empty = spark.createDataFrame([], "rule STRING, key STRING, bucket STRING, lines BIGINT")
     result_schema = alerts_from_counts(empty, rules, (), key_name).schema
     _ensure_table(spark, output, result_schema)

@@ -28,6 +28,10 @@ MessageFn = Callable[[Column, Column, Column], Column]
 
 @dataclass(frozen=True)
 class AlertRule:
+    """A counting rule. ``bucket`` labels a line's time bucket; ``bucket_seconds``
+    is that bucket's length, needed only when a stream bounds its state with a
+    watermark."""
+
     name: str
     predicate: Column
     bucket: Column
@@ -35,6 +39,7 @@ class AlertRule:
     threshold: int = 10
     offset: int = 1
     message: MessageFn | None = None
+    bucket_seconds: int | None = None
 
 
 def minute_message(key: Column, bucket: Column, errors: Column) -> Column:
@@ -49,22 +54,35 @@ def default_log_rules(threshold: int = 10) -> list[AlertRule]:
     """Lines per minute, and lines per bundle and hour, over prepared log lines."""
     dated = F.col("date").isNotNull()
     return [
-        AlertRule("minute", dated, F.col("date"), None, threshold, 1, minute_message),
+        AlertRule("minute", dated, F.col("date"), None, threshold, 1, minute_message, 60),
         AlertRule("bundle_hour", dated, hour_label(F.col("date")), F.col("bundle_id"),
-                  threshold, 1, bundle_hour_message),
+                  threshold, 1, bundle_hour_message, 3600),
     ]
 
 
-def rule_events(df: DataFrame, rules: Sequence[AlertRule], scope: Sequence[str] = ()) -> DataFrame:
-    """One row per (line, rule it matches): ``(*scope, rule, key, bucket)``."""
-    structs = [F.when(F.coalesce(r.predicate, F.lit(False)),
-                      F.struct(F.lit(r.name).alias("rule"),
-                               (r.key if r.key is not None else F.lit(None)).cast("string").alias("key"),
-                               r.bucket.cast("string").alias("bucket")))
-               for r in rules]
+def rule_events(df: DataFrame, rules: Sequence[AlertRule], scope: Sequence[str] = (),
+                epoch: Column | None = None) -> DataFrame:
+    """One row per (line, rule it matches): ``(*scope, rule, key, bucket)``.
+
+    With ``epoch`` (event time in epoch seconds) each row also carries
+    ``bucket_start``, the start of its rule's bucket as a timestamp, which a
+    stream can put under a watermark.
+    """
+    def fields(r: AlertRule) -> list[Column]:
+        out = [F.lit(r.name).alias("rule"),
+               (r.key if r.key is not None else F.lit(None)).cast("string").alias("key"),
+               r.bucket.cast("string").alias("bucket")]
+        if epoch is not None:
+            if not r.bucket_seconds:
+                raise ValueError(f"rule {r.name} needs bucket_seconds for event-time buckets")
+            start = F.floor(epoch / r.bucket_seconds) * r.bucket_seconds
+            out.append(F.timestamp_seconds(start.cast("bigint")).alias("bucket_start"))
+        return out
+
+    structs = [F.when(F.coalesce(r.predicate, F.lit(False)), F.struct(*fields(r))) for r in rules]
     hits = F.filter(F.array(*structs), lambda s: s.isNotNull())
-    return (df.select(*scope, F.explode(hits).alias("hit"))
-            .select(*scope, "hit.rule", "hit.key", "hit.bucket"))
+    cols = ["hit.rule", "hit.key", "hit.bucket"] + (["hit.bucket_start"] if epoch is not None else [])
+    return df.select(*scope, F.explode(hits).alias("hit")).select(*scope, *cols)
 
 
 def count_rule_groups(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

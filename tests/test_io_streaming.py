@@ -265,3 +265,38 @@ def test_positional_columns_and_wrong_counts(spark):
         logs.name_columns(raw.drop("c0"))
     with pytest.raises(ValueError):
         apps.conform(raw)
+
+
+def test_global_alerts_with_watermark_stop_counting_evicted_buckets(spark):
+    root = scratch()
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    minute = 1704067200
+    batches = {
+        "a": [_log_line("com.x", minute + i) for i in range(12)],
+        "b": [_log_line("com.x", minute + 30)] + [_log_line("com.y", minute + 3 * 3600 + i)
+                                                   for i in range(12)],
+        "c": [_log_line("com.x", minute + 40)],
+        "d": [_log_line("com.x", minute + 50)],
+    }
+    for n, (name, lines) in enumerate(batches.items()):
+        out = f"{root}/tmp-{name}"
+        spark.createDataFrame(lines, logs.LOG_DDL).coalesce(1).write.option("header", "true").csv(out)
+        target = f"{landing}/{name}.csv"
+        os.rename(glob.glob(f"{out}/part-*.csv")[0], target)
+        os.utime(target, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
+
+    def stream():
+        raw = file_arrival_stream(spark, landing, logs.LOG_DDL, max_files_per_trigger=1)
+        return logs.prepare(raw, keep_epoch="epoch")
+
+    rules = default_log_rules(10)
+    exact = run_global_alerts(stream(), rules, f"{root}/cp1", f"{root}/out1")
+    bounded = run_global_alerts(stream(), rules, f"{root}/cp2", f"{root}/out2", watermark="1 hour")
+    exact_rows = {(r.rule, r.bucket): r.errors for r in exact.collect()}
+    bounded_rows = {(r.rule, r.bucket): r.errors for r in bounded.collect()}
+    # 15 lines in the first minute: all count without a watermark; the last one
+    # arrives after the watermark passed the minute and its counter was evicted.
+    assert exact_rows[("minute", "2024-01-01 00:00")] == 14
+    assert bounded_rows[("minute", "2024-01-01 00:00")] == 13
+    assert exact_rows[("minute", "2024-01-01 03:00")] == bounded_rows[("minute", "2024-01-01 03:00")] == 11
