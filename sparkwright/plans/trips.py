@@ -59,6 +59,25 @@ def station_counts(split: DataFrame, station: str) -> DataFrame:
     return split.groupBy("year", "month", station).agg(F.count(F.lit(1)).alias("count"))
 
 
+def both_station_counts(split: DataFrame) -> DataFrame:
+    """Departure and return station counts from one scan and one aggregate.
+
+    Each trip contributes ``("departure", departure_name)`` and
+    ``("return", return_name)``; a single ``groupBy(year, month, kind,
+    station)`` then yields both reports (NULL stations stay their own group).
+    """
+    pairs = F.array(F.struct(F.lit("departure").alias("kind"), F.col("departure_name").alias("station")),
+                    F.struct(F.lit("return").alias("kind"), F.col("return_name").alias("station")))
+    return (split.select("year", "month", F.explode(pairs).alias("p"))
+            .groupBy("year", "month", "p.kind", "p.station")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def counts_of(both: DataFrame, kind: str) -> DataFrame:
+    return (both.where(F.col("kind") == kind)
+            .select("year", "month", F.col("station").alias(f"{kind}_name"), "count"))
+
+
 def monthly_metrics(split: DataFrame, per: int = DAYS_PER_MONTH) -> DataFrame:
     """Month sums of distance, duration, speed and temperature over ``per`` days.
 
@@ -97,10 +116,18 @@ def arrived_keys(objects: DataFrame) -> DataFrame:
 
 
 def publish(split: DataFrame, root: str) -> None:
-    """Write ``main.csv``, ``departure.csv`` and ``return.csv`` for every month in ``split``."""
+    """Write ``main.csv``, ``departure.csv`` and ``return.csv`` for every month in ``split``.
+
+    The two count artifacts come from one aggregate, kept for both writes (it
+    holds one row per month and station, not per trip).
+    """
     publish_monthly(split, root, MAIN)
-    publish_monthly(station_counts(split, "departure_name"), root, DEPARTURE)
-    publish_monthly(station_counts(split, "return_name"), root, RETURN)
+    both = both_station_counts(split).persist()
+    try:
+        publish_monthly(counts_of(both, "departure"), root, DEPARTURE)
+        publish_monthly(counts_of(both, "return"), root, RETURN)
+    finally:
+        both.unpersist()
 
 
 def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:

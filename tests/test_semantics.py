@@ -133,3 +133,12 @@ def test_profiles_of_empty_series_are_null(spark):
     got = calorie.baseline_profile(empty).first()
     assert all(v is None for v in got)
     assert all(v is None for v in calorie.percentiles_approx(empty).first())
+
+
+def test_both_station_counts_equal_separate_counts(spark, sf_dir):
+    split = trips.month_split(read_table(spark, sf_dir, "bike_trips"))
+    both = trips.both_station_counts(split)
+    for kind in ("departure", "return"):
+        one = trips.counts_of(both, kind)
+        two = trips.station_counts(split, f"{kind}_name")
+        assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
