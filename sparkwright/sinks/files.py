@@ -105,24 +105,22 @@ def publish_monthly(df: DataFrame, root: str, name: str, fmt: str = "csv",
                 F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
                 F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
             compared = fresh.join(old, ["year", "month"], "left")
-            changed = compared.where(~(F.col("rows").eqNullSafe(F.col("old_rows"))
-                                       & F.col("content").eqNullSafe(F.col("old_content"))))
-            unchanged = [(r.year, r.month) for r in compared.subtract(changed)
-                         .select("year", "month").collect()]
-            missing = [p for p in unchanged
-                       if not fs.exists(Path(f"{root}/{p[1]}-{p[0]}/{name}"))]
-            months = changed.select("year", "month")
-            if missing:
-                extra = spark.createDataFrame(missing, "year INT, month INT")
-                months = months.unionByName(extra)
         else:
-            months = fresh.select("year", "month")
-        months = months.select(F.col("year").cast("int"), F.col("month").cast("int")).persist()
-        if months.isEmpty():
+            compared = fresh.select("*", F.lit(None).alias("old_rows"),
+                                    F.lit(None).alias("old_content"))
+        # One row per month: the comparison is metadata-sized and read in one job.
+        wanted = []
+        for r in compared.collect():
+            same = r.rows == r.old_rows and r.content == r.old_content
+            if not same or not fs.exists(Path(f"{root}/{r.month}-{r.year}/{name}")):
+                wanted.append((int(r.year), int(r.month)))
+        if not wanted:
             return []
+        months = spark.createDataFrame(wanted, "year INT, month INT")
         to_write = df.join(F.broadcast(months), ["year", "month"], "left_semi")
         written = _publish_periods(to_write, root, name, fmt, options, parallelism)
-        month_partitioned_sink(fresh.join(months, ["year", "month"], "left_semi"), prints_path)
+        month_partitioned_sink(fresh.join(F.broadcast(months), ["year", "month"], "left_semi"),
+                               prints_path)
         return written
     finally:
         fresh.unpersist()
