@@ -17,13 +17,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparkwright.session import checkpoint_root
+from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.change_feed import (
-    _exists,
-    append_new_rows,
     parquet_stream,
     row_id,
     run_change_feed,
@@ -54,7 +51,7 @@ def raw_change_feed(rows: DataFrame) -> DataFrame:
 
 def _generation(spark: SparkSession, root: str, full_refresh: bool) -> str:
     marker = f"{root}/_current"
-    if not full_refresh and _exists(spark, marker):
+    if not full_refresh and path_exists(spark, marker):
         return spark.read.text(marker).first()[0]
     generation = uuid.uuid4().hex
     spark.createDataFrame([(generation,)], "value STRING").coalesce(1).write.mode(
@@ -83,7 +80,7 @@ def _append_raw(rows: DataFrame, raw_path: str) -> None:
     """Append catalogue rows that raw does not hold yet (by content)."""
     keyed = rows.withColumn("__rid", row_id("raw-load", RAW_COLUMNS))
     spark = rows.sparkSession
-    if _exists(spark, raw_path):
+    if path_exists(spark, raw_path):
         present = (spark.read.parquet(raw_path).select(row_id("raw-load", RAW_COLUMNS)
                                                        .alias("__rid")))
         keyed = keyed.join(present, "__rid", "left_anti")

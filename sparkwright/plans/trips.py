@@ -17,13 +17,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.functions.paths import period_key, period_prefix, period_uri, split_period_key
+from sparkwright.functions.paths import period_key, period_uri, split_period_key
 from sparkwright.functions.time import parse_iso_timestamp
 from sparkwright.session import checkpoint_root
 from sparkwright.sinks.files import keyed_upsert, publish_monthly
 from sparkwright.sources.files import file_listing, month_files_scan
 from sparkwright.sources.tables import read_table
-from sparkwright.streaming.gate import REQUIRED_FILES, completeness_gate
+from sparkwright.streaming.gate import completeness_gate
 
 FIRST_YEAR, LAST_YEAR = 2016, 2020
 MAIN, DEPARTURE, RETURN = "main.csv", "departure.csv", "return.csv"

@@ -8,9 +8,7 @@ test) is a fresh temporary folder made and registered in its place.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,23 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared root."""
-    return f"{checkpoint_root(spark)}/sparkwright/{job}/{uuid.uuid4().hex}"
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS or an object store), the
+    ``Path`` object for it, and the JVM view for building more paths."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def exists(path: str) -> bool:
-    return is_local(path) and os.path.exists(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = hadoop_fs(spark, path)
+    return bool(fs.exists(p))

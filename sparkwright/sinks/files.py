@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_prefix
+from sparkwright.session import hadoop_fs
 
 
 def replace_empty_table(spark: SparkSession, schema: StructType | str, path: str,
@@ -66,13 +67,6 @@ def keyed_upsert(df: DataFrame, path: str, keys: Sequence[str] = ("year", "month
     month_partitioned_sink(df, path, fmt=fmt, keys=keys)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
 def month_fingerprints(df: DataFrame, keys: Sequence[str] = ("year", "month")) -> DataFrame:
     """Per month: row count and an order-independent content hash of its rows."""
     cols = [F.col(f"`{c}`") for c in df.columns if c not in keys]
@@ -95,7 +89,7 @@ def publish_monthly(df: DataFrame, root: str, name: str, fmt: str = "csv",
     """
     spark = df.sparkSession
     root = root.rstrip("/")
-    fs, root_path, jvm = _hadoop_fs(spark, root)
+    fs, root_path, jvm = hadoop_fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     prints_path = f"{root}/_fingerprints/{name.replace('.', '_')}"
     fresh = month_fingerprints(df).persist()
@@ -135,7 +129,7 @@ def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dic
     opts.update(options or {})
     (staged.write.mode("errorifexists").options(**opts).format(fmt)
      .partitionBy("__period").save(staging))
-    fs, staging_path, jvm = _hadoop_fs(spark, staging)
+    fs, staging_path, jvm = hadoop_fs(spark, staging)
     periods = []
     for status in fs.listStatus(staging_path):
         folder = status.getPath()

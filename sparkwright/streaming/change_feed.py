@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkwright.session import path_exists
+
 
 def row_id(layer: str, columns: Sequence[str]) -> Column:
     """SHA-1 hex of the layer name and the row's values (NULLs included as null)."""
@@ -35,12 +37,6 @@ def with_change_columns(df: DataFrame, layer: str, action: str, is_update: str,
                      row_id(layer, cols).alias(rid))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def append_new_rows(df: DataFrame, target: str, key: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in ``target``.
 
@@ -49,7 +45,7 @@ def append_new_rows(df: DataFrame, target: str, key: str) -> None:
     is small), so what meets the batch is at most the batch's own keys.
     """
     spark = df.sparkSession
-    if _exists(spark, target):
+    if path_exists(spark, target):
         batch_keys = df.select(key).distinct()
         present = spark.read.parquet(target).select(key).join(batch_keys, key, "left_semi")
         df = df.join(present, key, "left_anti")
