@@ -156,6 +156,8 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 # Runners -----------------------------------------------------------------------
 
 def store_root(spark: SparkSession, job: str, base_dir: str) -> str:
+    """A stable store folder per job and table folder, so reruns update it in place
+    and different jobs never write the same folder."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/sparkwright/{job}/{tag}"
 
@@ -173,7 +175,7 @@ def month_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def month_files_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = store_root(spark, "trips_month_split", base_dir)
+    root = store_root(spark, "trips_month_files_scan", base_dir)
     publish_monthly(month_split(_trips(spark, base_dir)), root, MAIN)
     return month_files_scan(spark, root, MAIN, MAIN_DDL).select(
         "year", "month", "departure", "departure_name", "return_name", "distance_m",
@@ -182,13 +184,13 @@ def month_files_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def departure_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = station_counts(month_split(_trips(spark, base_dir)), "departure_name")
-    publish_monthly(counts, store_root(spark, "trips_station_counts", base_dir), DEPARTURE)
+    publish_monthly(counts, store_root(spark, "trips_departure_counts", base_dir), DEPARTURE)
     return counts
 
 
 def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = station_counts(month_split(_trips(spark, base_dir)), "return_name")
-    publish_monthly(counts, store_root(spark, "trips_station_counts", base_dir), RETURN)
+    publish_monthly(counts, store_root(spark, "trips_return_counts", base_dir), RETURN)
     return counts
 
 
@@ -199,7 +201,7 @@ def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = store_root(spark, "trips_publish", base_dir)
+    root = store_root(spark, "trips_manifest", base_dir)
     publish(month_split(_trips(spark, base_dir)), root)
     ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
              .where("ready").select("year", "month"))
@@ -213,7 +215,7 @@ def publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def published_object_listing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = store_root(spark, "trips_publish", base_dir)
+    root = store_root(spark, "trips_object_listing", base_dir)
     publish(month_split(_trips(spark, base_dir)), root)
     return published_objects(spark, root)
 
