@@ -26,7 +26,19 @@ def emoji_class(ranges=EMOJI_RANGES) -> str:
     return "[" + "".join(parts) + "]+"
 
 
-def strip_emoji(col: Column | str, ranges=EMOJI_RANGES) -> Column:
-    """Delete every character in ``ranges``; everything else, white space included, stays."""
+# Scripts kept when stripping is asked to preserve Chinese, Japanese and Korean text.
+CJK_SCRIPTS = ["Han", "Hiragana", "Katakana", "Hangul"]
+
+
+def strip_emoji(col: Column | str, ranges=EMOJI_RANGES, preserve_cjk: bool = False) -> Column:
+    """Delete every character in ``ranges``; everything else, white space included, stays.
+
+    The wide range U+24C2..U+1F251 also covers CJK characters; with
+    ``preserve_cjk=True`` those scripts are subtracted from the class.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, emoji_class(ranges), "")
+    pattern = emoji_class(ranges)
+    if preserve_cjk:
+        keep = "".join(f"\\p{{Is{s}}}" for s in CJK_SCRIPTS)
+        pattern = pattern[:-2] + f"&&[^{keep}]" + "]+"
+    return F.regexp_replace(c, pattern, "")

@@ -78,13 +78,26 @@ def counts_of(both: DataFrame, kind: str) -> DataFrame:
             .select("year", "month", F.col("station").alias(f"{kind}_name"), "count"))
 
 
-def monthly_metrics(split: DataFrame, per: int = DAYS_PER_MONTH) -> DataFrame:
-    """Month sums of distance, duration, speed and temperature over ``per`` days.
+def monthly_metrics(split: DataFrame, per: int | str = DAYS_PER_MONTH) -> DataFrame:
+    """Month sums of distance, duration, speed and temperature divided by ``per``.
 
-    NULLs are skipped; a month whose values are all NULL sums to 0.
+    ``per`` is a fixed number of days (30 by default, the published figure),
+    ``"calendar_day"`` (the month's real length) or ``"trip"`` (a mean over the
+    month's trips with a value). NULLs are skipped; an all-NULL month gives 0.
     """
+    if per == "calendar_day":
+        days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    elif per == "trip":
+        days = None
+    elif isinstance(per, (int, float)):
+        days = F.lit(per)
+    else:
+        raise ValueError(f"unknown divisor: {per}")
+
     def metric(col, name):
-        return (F.coalesce(F.sum(col), F.lit(0.0)) / per).alias(name)
+        if days is None:
+            return F.coalesce(F.avg(col), F.lit(0.0)).alias(name)
+        return (F.coalesce(F.sum(col), F.lit(0.0)) / days).alias(name)
     return split.groupBy("year", "month").agg(
         metric("distance_m", "distance_day_m"), metric("duration_sec", "duration_day"),
         metric("avg_speed_kmh", "speed_day"), metric("air_temperature_c", "temperature"))

@@ -142,3 +142,36 @@ def test_both_station_counts_equal_separate_counts(spark, sf_dir):
         one = trips.counts_of(both, kind)
         two = trips.station_counts(split, f"{kind}_name")
         assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_conventional_options(spark):
+    from sparkwright.functions.text import strip_emoji
+
+    room_df = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], rooms.ROOMS_DDL)
+    students = spark.createDataFrame(
+        [(10, "x", dt.datetime(2000, 12, 31, 23, 0), 1, "M"), (11, "y", dt.datetime(2001, 1, 1), 1, None),
+         (12, "z", dt.datetime(2000, 6, 1), 2, "F"), (13, "w", dt.datetime(2000, 6, 2), 2, "M")],
+        rooms.STUDENTS_DDL)
+    got = {r.room_id: r.students_amount for r in rooms.occupancy(room_df, students, empty_as_zero=True).collect()}
+    assert got == {1: 2, 2: 2, 3: 0}
+    assert sorted(r.room_id for r in rooms.mixed_sex(room_df, students).collect()) == [1, 2]
+    assert sorted(r.room_id for r in rooms.mixed_sex(room_df, students, ignore_nulls=True).collect()) == [2]
+    # As a YYYYMMDDhhmmss number room 1's gap (2000-12-31 23:00 to 2001-01-01) is
+    # about 88.77 million, larger than room 2's one day (1,000,000); in elapsed time
+    # room 1's one hour is smaller than room 2's day.
+    by_number = [r.room_id for r in rooms.widest_age_gap(room_df, students).orderBy("rank").collect()]
+    by_time = [r.room_id for r in rooms.widest_age_gap(room_df, students, scale="epoch").orderBy("rank").collect()]
+    assert by_number == [1, 2, 3] and by_time == [2, 1, 3]
+    # Made-up review text for the test.
+    text = spark.createDataFrame([("ok 中文 한국어 かな カナ ❤ \U0001F600",)], "t STRING")
+    assert text.select(strip_emoji("t")).first()[0] == "ok" + " " * 6
+    assert text.select(strip_emoji("t", preserve_cjk=True)).first()[0] == "ok 中文 한국어 かな カナ  "
+
+
+def test_metrics_divisors(spark):
+    df = spark.createDataFrame([(2020, 2, 58.0), (2020, 2, None), (2020, 2, 0.0)],
+                               "year INT, month INT, distance_m DOUBLE").selectExpr(
+        "*", "2.0 AS duration_sec", "3.0 AS avg_speed_kmh", "CAST(NULL AS DOUBLE) AS air_temperature_c")
+    assert trips.monthly_metrics(df, per="calendar_day").first().distance_day_m == 2.0
+    got = trips.monthly_metrics(df, per="trip").first()
+    assert (got.distance_day_m, got.duration_day, got.temperature) == (29.0, 2.0, 0.0)
