@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.session import checkpoint_root, path_exists
+from sparkwright.sinks.files import ensure_table
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.change_feed import (
     parquet_stream,
@@ -66,20 +67,19 @@ def layered_load(spark: SparkSession, catalogue: DataFrame, root: str,
     raw_path, stage_path, master_path = f"{gen}/raw", f"{gen}/stage", f"{gen}/master"
     raw_rows = conform(catalogue)
     _append_raw(raw_rows, raw_path)
-    run_change_feed(parquet_stream(spark, raw_path, raw_rows.schema), "raw", stage_path,
-                    f"{gen}/_checkpoints/stage", "METADATA_ACTION_RAW",
-                    "METADATA_ISUPDATE_RAW", "METADATA_ROW_ID_RAW")
-    stage_schema = spark.read.parquet(stage_path).schema
-    run_change_feed(parquet_stream(spark, stage_path, stage_schema), "stage", master_path,
-                    f"{gen}/_checkpoints/master", "METADATA_ACTION_STAGE",
-                    "METADATA_ISUPDATE_STAGE", "METADATA_ROW_ID_STAGE")
-    return spark.read.parquet(master_path)
+    stage = run_change_feed(parquet_stream(spark, raw_path, raw_rows.schema), "raw", stage_path,
+                            f"{gen}/_checkpoints/stage", "METADATA_ACTION_RAW",
+                            "METADATA_ISUPDATE_RAW", "METADATA_ROW_ID_RAW")
+    return run_change_feed(parquet_stream(spark, stage_path, stage.schema), "stage", master_path,
+                           f"{gen}/_checkpoints/master", "METADATA_ACTION_STAGE",
+                           "METADATA_ISUPDATE_STAGE", "METADATA_ROW_ID_STAGE")
 
 
 def _append_raw(rows: DataFrame, raw_path: str) -> None:
     """Append catalogue rows that raw does not hold yet (by content)."""
     keyed = rows.withColumn("__rid", row_id("raw-load", RAW_COLUMNS))
     spark = rows.sparkSession
+    ensure_table(spark, raw_path, rows.schema)
     if path_exists(spark, raw_path):
         present = (spark.read.parquet(raw_path).select(row_id("raw-load", RAW_COLUMNS)
                                                        .alias("__rid")))
@@ -107,9 +107,8 @@ def raw_change_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from sparkwright.streaming.sources import table_stream
 
     root = _root(spark, "apps_raw_change_feed", base_dir)
-    run_change_feed(table_stream(spark, base_dir, "ios_apps"), "raw", f"{root}/feed",
-                    f"{root}/_checkpoint", "action", "is_update", "row_id")
-    return spark.read.parquet(f"{root}/feed")
+    return run_change_feed(table_stream(spark, base_dir, "ios_apps"), "raw", f"{root}/feed",
+                           f"{root}/_checkpoint", "action", "is_update", "row_id")
 
 
 _RAW_SELECT = """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_prefix
-from sparkwright.session import hadoop_fs
+from sparkwright.session import hadoop_fs, path_exists
 
 
 def replace_empty_table(spark: SparkSession, schema: StructType | str, path: str,
@@ -28,6 +28,16 @@ def replace_empty_table(spark: SparkSession, schema: StructType | str, path: str
     spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(path)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: Sequence[str] = ()) -> None:
+    """Create ``path`` as an empty, typed table only if nothing is there yet."""
+    if not path_exists(spark, path):
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: Sequence[str] = (), options: dict | None = None) -> None:
     writer = df.write.mode(mode).format(fmt).options(**(options or {}))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkwright.session import path_exists
+from sparkwright.sinks.files import ensure_table
 from sparkwright.streaming.rules import (
     AlertRule,
     alerts_from_counts,
@@ -39,9 +39,8 @@ def _write_batch(df: DataFrame, batch_id: int, output: str) -> None:
 
 def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create the (empty, batch-partitioned) output table on the first run only."""
-    if not path_exists(spark, path):
-        full = StructType(schema.fields + [StructType.fromDDL("batch_id BIGINT").fields[0]])
-        spark.createDataFrame([], full).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+    full = StructType(schema.fields + StructType.fromDDL("batch_id BIGINT").fields)
+    ensure_table(spark, path, full, partition_by=["batch_id"])
 
 
 def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,

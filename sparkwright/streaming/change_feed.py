@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkwright.session import path_exists
+from sparkwright.sinks.files import ensure_table
 
 
 def row_id(layer: str, columns: Sequence[str]) -> Column:
@@ -52,10 +53,22 @@ def append_new_rows(df: DataFrame, target: str, key: str) -> None:
     df.write.mode("append").parquet(target)
 
 
+def feed_schema(schema: StructType, action: str, is_update: str, rid: str) -> StructType:
+    extra = StructType.fromDDL(f"`{action}` STRING, `{is_update}` BOOLEAN, `{rid}` STRING")
+    return StructType(schema.fields + extra.fields)
+
+
 def run_change_feed(source: DataFrame, layer: str, target: str, checkpoint: str,
-                    action: str, is_update: str, rid: str) -> None:
-    """Feed the rows newly added to ``source`` (a stream) into ``target``, with change columns."""
+                    action: str, is_update: str, rid: str) -> DataFrame:
+    """Feed the rows newly added to ``source`` (a stream) into ``target``, with change columns.
+
+    Returns the whole target table (typed, and empty rather than missing when
+    nothing was ever fed).
+    """
+    spark = source.sparkSession
     columns = source.columns
+    schema = feed_schema(source.schema, action, is_update, rid)
+    ensure_table(spark, target, schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         append_new_rows(with_change_columns(df, layer, action, is_update, rid, columns),
@@ -64,6 +77,7 @@ def run_change_feed(source: DataFrame, layer: str, target: str, checkpoint: str,
     query = (source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    return spark.read.schema(schema).parquet(target)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

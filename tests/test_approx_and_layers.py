@@ -63,3 +63,10 @@ def test_layered_load_matches_catalogue_and_is_incremental(spark, sf_dir):
     rebuilt = apps.layered_load(spark, catalogue, root, full_refresh=True)
     assert rebuilt.count() == master.count()
     assert {r.METADATA_ROW_ID_RAW for r in rebuilt.select("METADATA_ROW_ID_RAW").collect()} == before
+
+
+def test_layered_load_of_an_empty_catalogue(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    empty = read_table(spark, sf_dir, "ios_apps").where("false")
+    master = apps.layered_load(spark, empty, root)
+    assert master.count() == 0 and len(master.columns) == 25
