@@ -16,6 +16,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_key, period_uri, split_period_key
 from sparkwright.functions.time import parse_iso_timestamp
@@ -157,11 +158,12 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     main_rows = month_files_scan(spark, root, MAIN, MAIN_DDL)
     metrics = monthly_metrics(main_rows.join(ready, ["year", "month"], "left_semi"))
     keyed_upsert(metrics, f"{root}/_metrics")
-    return read_keyed(spark, f"{root}/_metrics")
+    return read_keyed(spark, f"{root}/_metrics", metrics.schema)
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A ``(year, month)``-keyed table, keys first; ``schema`` makes an empty table readable."""
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     rest = [c for c in df.columns if c not in ("year", "month")]
     return df.select(F.col("year").cast("int"), F.col("month").cast("int"), *rest)
 
@@ -209,8 +211,9 @@ def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{store_root(spark, 'trips_metrics', base_dir)}/_metrics"
-    keyed_upsert(monthly_metrics(month_split(_trips(spark, base_dir))), path)
-    return read_keyed(spark, path)
+    metrics = monthly_metrics(month_split(_trips(spark, base_dir)))
+    keyed_upsert(metrics, path)
+    return read_keyed(spark, path, metrics.schema)
 
 
 def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,8 +221,9 @@ def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     publish(month_split(_trips(spark, base_dir)), root)
     ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
              .where("ready").select("year", "month"))
-    keyed_upsert(manifest(ready, root), f"{root}/_manifest")
-    return read_keyed(spark, f"{root}/_manifest")
+    rows = manifest(ready, root)
+    keyed_upsert(rows, f"{root}/_manifest")
+    return read_keyed(spark, f"{root}/_manifest", rows.schema)
 
 
 def publish_job(spark: SparkSession, base_dir: str) -> DataFrame:

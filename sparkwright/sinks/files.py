@@ -30,12 +30,19 @@ def replace_empty_table(spark: SparkSession, schema: StructType | str, path: str
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> None:
-    """Create ``path`` as an empty, typed table only if nothing is there yet."""
-    if not path_exists(spark, path):
-        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    """Create ``path`` as an empty table only if nothing is there yet.
+
+    An unpartitioned table gets an empty typed file. A partitioned one is just
+    its folder (an empty partitioned write leaves no file to carry a schema),
+    so read it back with an explicit schema.
+    """
+    if path_exists(spark, path):
+        return
+    if partition_by:
+        fs, p, _ = hadoop_fs(spark, path)
+        fs.mkdirs(p)
+    else:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
@@ -73,7 +80,13 @@ def month_partitioned_sink(df: DataFrame, path: str, fmt: str = "parquet",
 
 def keyed_upsert(df: DataFrame, path: str, keys: Sequence[str] = ("year", "month"),
                  fmt: str = "parquet") -> None:
-    """Insert or replace the whole item of each key present in ``df``."""
+    """Insert or replace the whole item of each key present in ``df``.
+
+    The table is created empty and typed on first use, so it can be read even
+    before any key was written.
+    """
+    if fmt == "parquet":
+        ensure_table(df.sparkSession, path, df.schema, partition_by=keys)
     month_partitioned_sink(df, path, fmt=fmt, keys=keys)
 
 

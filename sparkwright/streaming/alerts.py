@@ -43,6 +43,11 @@ def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     ensure_table(spark, path, full, partition_by=["batch_id"])
 
 
+def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    full = StructType(schema.fields + StructType.fromDDL("batch_id BIGINT").fields)
+    return spark.read.schema(full).parquet(path)
+
+
 def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
                     output: str, scope: Sequence[str] = ("log_file",),
                     key_name: str = "bundle_id") -> DataFrame:
@@ -58,7 +63,7 @@ def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint:
     query = (prepared.writeStream.foreachBatch(batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output).drop("batch_id")
+    return _read_output(spark, output, result_schema).drop("batch_id")
 
 
 def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
@@ -93,7 +98,7 @@ def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoin
     query = (counts.writeStream.outputMode("update").foreachBatch(batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = (spark.read.parquet(output)
+    latest = (_read_output(spark, output, result_schema)
               .groupBy("rule", key_name, "bucket")
               .agg(F.max_by(F.struct("errors", "message"), "errors").alias("top")))
     return latest.select("rule", key_name, "bucket", "top.errors", "top.message")

@@ -175,3 +175,13 @@ def test_metrics_divisors(spark):
     assert trips.monthly_metrics(df, per="calendar_day").first().distance_day_m == 2.0
     got = trips.monthly_metrics(df, per="trip").first()
     assert (got.distance_day_m, got.duration_day, got.temperature) == (29.0, 2.0, 0.0)
+
+
+def test_trips_jobs_on_an_empty_store(spark, sf_dir):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-")
+    empty = read_table(spark, sf_dir, "bike_trips").where("false")
+    metrics = trips.publish_job_run(spark, empty, root)
+    assert metrics.count() == 0 and metrics.columns[:2] == ["year", "month"]
+    assert trips.published_objects(spark, f"{root}/nothing-here").count() == 0
