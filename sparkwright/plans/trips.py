@@ -138,8 +138,8 @@ def publish(split: DataFrame, root: str) -> None:
     publish_monthly(split, root, MAIN)
     both = both_station_counts(split).persist()
     try:
-        publish_monthly(counts_of(both, "departure"), root, DEPARTURE)
-        publish_monthly(counts_of(both, "return"), root, RETURN)
+        publish_monthly(counts_of(both, "departure"), root, DEPARTURE, one_file_per_month=True)
+        publish_monthly(counts_of(both, "return"), root, RETURN, one_file_per_month=True)
     finally:
         both.unpersist()
 
@@ -199,13 +199,15 @@ def month_files_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def departure_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = station_counts(month_split(_trips(spark, base_dir)), "departure_name")
-    publish_monthly(counts, store_root(spark, "trips_departure_counts", base_dir), DEPARTURE)
+    publish_monthly(counts, store_root(spark, "trips_departure_counts", base_dir), DEPARTURE,
+                    one_file_per_month=True)
     return counts
 
 
 def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = station_counts(month_split(_trips(spark, base_dir)), "return_name")
-    publish_monthly(counts, store_root(spark, "trips_return_counts", base_dir), RETURN)
+    publish_monthly(counts, store_root(spark, "trips_return_counts", base_dir), RETURN,
+                    one_file_per_month=True)
     return counts
 
 

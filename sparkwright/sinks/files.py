@@ -94,60 +94,71 @@ def month_fingerprints(df: DataFrame, keys: Sequence[str] = ("year", "month")) -
     """Per month: row count and an order-independent content hash of its rows."""
     cols = [F.col(f"`{c}`") for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("content"))
+                                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("content")) \
+        .select(F.col(keys[0]).cast("int").alias("year"), F.col(keys[1]).cast("int").alias("month"),
+                "rows", "content")
 
 
 def publish_monthly(df: DataFrame, root: str, name: str, fmt: str = "csv",
-                    options: dict | None = None, parallelism: int = 8) -> list[str]:
+                    options: dict | None = None, parallelism: int = 8,
+                    one_file_per_month: bool = False) -> list[str]:
     """Publish ``df`` as ``root/M-YYYY/<name>`` for every ``(year, month)`` it holds.
 
     A month is written only when its content differs from what was last
-    published (per-month fingerprints, kept in ``root/_fingerprints/<name>``)
-    or its artifact is missing, so a rerun on unchanged input writes nothing.
+    published (per-month row counts and content hashes, kept as one small
+    table in ``root/_fingerprints/<name>``) or its artifact is missing, so a
+    rerun on unchanged input writes nothing.
     Changed months are written by one Spark job into a staging folder of this
     run, partitioned by period; a month published for the first time is then
     moved into place (a rename), and a month that already has an artifact is
     replaced through Spark's overwrite of that one month. Months not in ``df``
     are left untouched. Returns the periods written.
+
+    ``one_file_per_month`` first gathers each month's rows in one task (a
+    shuffle), which suits small aggregated artifacts; large datasets are
+    written straight from their own partitions, many tasks per month.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
     fs, root_path, jvm = hadoop_fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     prints_path = f"{root}/_fingerprints/{name.replace('.', '_')}"
-    fresh = month_fingerprints(df).persist()
-    try:
-        if fs.exists(Path(prints_path)):
-            old = spark.read.parquet(prints_path).select(
-                F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-                F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
-            compared = fresh.join(old, ["year", "month"], "left")
-        else:
-            compared = fresh.select("*", F.lit(None).alias("old_rows"),
-                                    F.lit(None).alias("old_content"))
-        # One row per month: the comparison is metadata-sized and read in one job.
-        wanted = []
-        for r in compared.collect():
-            same = r.rows == r.old_rows and r.content == r.old_content
-            if not same or not fs.exists(Path(f"{root}/{r.month}-{r.year}/{name}")):
-                wanted.append((int(r.year), int(r.month)))
-        if not wanted:
-            return []
-        months = spark.createDataFrame(wanted, "year INT, month INT")
-        to_write = df.join(F.broadcast(months), ["year", "month"], "left_semi")
-        written = _publish_periods(to_write, root, name, fmt, options, parallelism)
-        month_partitioned_sink(fresh.join(F.broadcast(months), ["year", "month"], "left_semi"),
-                               prints_path)
-        return written
-    finally:
-        fresh.unpersist()
+    fresh = month_fingerprints(df)
+    if fs.exists(Path(prints_path)):
+        old = spark.read.parquet(prints_path).select(
+            "year", "month", F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
+        compared = fresh.join(old, ["year", "month"], "full_outer")
+    else:
+        compared = fresh.select("*", F.lit(None).cast("bigint").alias("old_rows"),
+                                F.lit(None).cast("decimal(38,0)").alias("old_content"))
+    # One row per month: the comparison is metadata-sized and read in one job.
+    wanted, prints = [], []
+    for r in compared.collect():
+        year, month = int(r.year), int(r.month)
+        if r.rows is None:
+            prints.append((year, month, r.old_rows, r.old_content))
+            continue
+        prints.append((year, month, r.rows, r.content))
+        same = r.rows == r.old_rows and r.content == r.old_content
+        if not same or not fs.exists(Path(f"{root}/{month}-{year}/{name}")):
+            wanted.append((year, month))
+    if not wanted:
+        return []
+    months = spark.createDataFrame(wanted, "year INT, month INT")
+    to_write = df.join(F.broadcast(months), ["year", "month"], "left_semi")
+    written = _publish_periods(to_write, root, name, fmt, options, parallelism, one_file_per_month)
+    (spark.createDataFrame(prints, "year INT, month INT, rows BIGINT, content DECIMAL(38,0)")
+     .coalesce(1).write.mode("overwrite").parquet(prints_path))
+    return written
 
 
 def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dict | None,
-                     parallelism: int) -> list[str]:
+                     parallelism: int, one_file_per_month: bool = False) -> list[str]:
     spark = df.sparkSession
     staging = f"{root}/_staging/{uuid.uuid4().hex}/{name}"
     staged = df.withColumn("__period", period_prefix("year", "month")).drop("year", "month")
+    if one_file_per_month:
+        staged = staged.repartition("__period")
     opts = {"header": "true"} if fmt == "csv" else {}
     opts.update(options or {})
     (staged.write.mode("errorifexists").options(**opts).format(fmt)
