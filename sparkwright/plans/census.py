@@ -136,6 +136,30 @@ def occupation_filter(people: DataFrame, min_hours: int = 5, max_mean_age: float
             .withColumn("passes", F.coalesce(F.col("mean_age") < max_mean_age, F.lit(False))))
 
 
+def summary(people: DataFrame, country: str = "United-States", degrees=HIGHER_DEGREES,
+            married=MARRIED) -> DataFrame:
+    """The one-row statistics above, fused into a single scan and aggregate.
+
+    Sex counts, the male mean age, the country share, high earners among the
+    married and the others, and whether every high earner holds a higher
+    degree: each is a conditional aggregate, so one pass computes them all.
+    """
+    high = _high()
+    is_married = F.coalesce(F.col("marital_status").isin(married), F.lit(False))
+    educated = F.coalesce(F.col("education").isin(degrees), F.lit(False))
+    nc = F.col("native_country")
+    out = people.agg(
+        F.count_if(F.col("sex") == "Male").alias("male_rows"),
+        F.count_if(F.col("sex") == "Female").alias("female_rows"),
+        F.avg(F.when(F.col("sex") == "Male", F.col("age"))).alias("male_mean_age"),
+        share(nc == country, nc).alias("country_share"),
+        F.count_if(high & is_married).alias("married_high"),
+        F.count_if(high & ~is_married).alias("other_high"),
+        F.count_if(high).alias("high_earners"),
+        F.count_if(high & educated).alias("educated_high_earners"))
+    return out.withColumn("all_educated", F.col("high_earners") == F.col("educated_high_earners"))
+
+
 def _census(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "census")
 
@@ -192,6 +216,10 @@ def occupation_counts_job(spark, base_dir):
     return occupation_counts(_census(spark, base_dir))
 
 
+def summary_job(spark, base_dir):
+    return summary(_census(spark, base_dir))
+
+
 def occupation_filter_job(spark, base_dir):
     return occupation_filter(_census(spark, base_dir))
 
@@ -285,3 +313,24 @@ OCCUPATION_FILTER_SQL = """
 SELECT occupation, avg(age) AS mean_age, coalesce(avg(age) < 40, false) AS passes
 FROM census WHERE hours_per_week > 5 AND occupation IS NOT NULL GROUP BY occupation
 """
+
+SUMMARY_SQL = """
+SELECT count(*) FILTER (WHERE sex = 'Male') AS male_rows,
+       count(*) FILTER (WHERE sex = 'Female') AS female_rows,
+       avg(age) FILTER (WHERE sex = 'Male') AS male_mean_age,
+       CAST(count(*) FILTER (WHERE native_country = 'United-States') AS DOUBLE)
+         / nullif(count(native_country), 0) AS country_share,
+       count(*) FILTER (WHERE salary = '>50K' AND coalesce(marital_status IN
+         ('Married-civ-spouse', 'Married-spouse-absent', 'Married-AF-spouse'), false)) AS married_high,
+       count(*) FILTER (WHERE salary = '>50K' AND NOT coalesce(marital_status IN
+         ('Married-civ-spouse', 'Married-spouse-absent', 'Married-AF-spouse'), false)) AS other_high,
+       count(*) FILTER (WHERE salary = '>50K') AS high_earners,
+       count(*) FILTER (WHERE salary = '>50K' AND education IN
+         ('Bachelors', 'Prof-school', 'Assoc-acdm', 'Assoc-voc', 'Masters', 'Doctorate'))
+         AS educated_high_earners,
+       count(*) FILTER (WHERE salary = '>50K')
+         = count(*) FILTER (WHERE salary = '>50K' AND education IN
+             ('Bachelors', 'Prof-school', 'Assoc-acdm', 'Assoc-voc', 'Masters', 'Doctorate'))
+         AS all_educated
+FROM census
+"""

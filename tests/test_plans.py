@@ -49,3 +49,10 @@ def test_reviews_sort_is_distributed(spark, sf_dir):
     text = plan_text(reviews.clean(reviews.with_source_position(
         spark.read.parquet(f"{sf_dir}/app_reviews.parquet"))))
     assert "rangepartitioning" in text
+
+
+def test_census_summary_is_one_scan(spark, sf_dir):
+    import re
+
+    text = plan_text(census.summary_job(spark, sf_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1

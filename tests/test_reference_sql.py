@@ -27,6 +27,7 @@ CASES = [
     (census.top_earning_group_job, census.TOP_EARNING_GROUP_SQL),
     (census.occupation_counts_job, census.OCCUPATION_COUNTS_SQL),
     (census.occupation_filter_job, census.OCCUPATION_FILTER_SQL),
+    (census.summary_job, census.SUMMARY_SQL),
     (rooms.load_job, rooms.LOAD_SQL),
     (rooms.constraint_check_job, rooms.CONSTRAINT_CHECK_SQL),
     (rooms.rejected_job, rooms.REJECTED_SQL),
