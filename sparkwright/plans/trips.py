@@ -154,10 +154,10 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     publish(split, root)
     ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
              .where("ready").select("year", "month"))
-    keyed_upsert(manifest(ready, root), f"{root}/_manifest")
+    keyed_upsert(manifest(ready, root), f"{root}/_manifest", one_file_per_key=True)
     main_rows = month_files_scan(spark, root, MAIN, MAIN_DDL)
     metrics = monthly_metrics(main_rows.join(ready, ["year", "month"], "left_semi"))
-    keyed_upsert(metrics, f"{root}/_metrics")
+    keyed_upsert(metrics, f"{root}/_metrics", one_file_per_key=True)
     return read_keyed(spark, f"{root}/_metrics", metrics.schema)
 
 
@@ -214,7 +214,7 @@ def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{store_root(spark, 'trips_metrics', base_dir)}/_metrics"
     metrics = monthly_metrics(month_split(_trips(spark, base_dir)))
-    keyed_upsert(metrics, path)
+    keyed_upsert(metrics, path, one_file_per_key=True)
     return read_keyed(spark, path, metrics.schema)
 
 
@@ -224,7 +224,7 @@ def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
              .where("ready").select("year", "month"))
     rows = manifest(ready, root)
-    keyed_upsert(rows, f"{root}/_manifest")
+    keyed_upsert(rows, f"{root}/_manifest", one_file_per_key=True)
     return read_keyed(spark, f"{root}/_manifest", rows.schema)
 
 

@@ -79,14 +79,17 @@ def month_partitioned_sink(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def keyed_upsert(df: DataFrame, path: str, keys: Sequence[str] = ("year", "month"),
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet", one_file_per_key: bool = False) -> None:
     """Insert or replace the whole item of each key present in ``df``.
 
     The table is created empty and typed on first use, so it can be read even
-    before any key was written.
+    before any key was written. ``one_file_per_key`` gathers each key's rows
+    in one task first, for tables holding a small item per key.
     """
     if fmt == "parquet":
         ensure_table(df.sparkSession, path, df.schema, partition_by=keys)
+    if one_file_per_key:
+        df = df.repartition(*keys)
     month_partitioned_sink(df, path, fmt=fmt, keys=keys)
 
 
