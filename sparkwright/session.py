@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/").rsplit("/", 1)[0]
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="sparkwright-")
     sc.setCheckpointDir(root)
     return root.rstrip("/")
