@@ -2,8 +2,8 @@
 
 Jobs never assume a machine-local folder. Work areas (checkpoints, published
 files, written tables) live under the folder the cluster names in
-``spark.checkpoint.dir``; only when that setting is absent (a laptop or a
-test) is a fresh temporary folder made and registered in its place.
+``spark.checkpoint.dir``; only in local mode without that setting (a laptop or
+a test) is a fresh temporary folder made and registered in its place.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The context's checkpoint folder (``<root>/<application id>``, set from
     ``spark.checkpoint.dir`` or by ``setCheckpointDir``) names the root. Only
-    when neither is set does it make a new temporary folder and register it,
-    which is what happens in local tests.
+    when neither is set, and only in local mode, does it make a new temporary
+    folder and register it (local tests); on a cluster it must be shared storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
