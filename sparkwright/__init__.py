@@ -16,8 +16,8 @@ operators  relational building blocks: top-k, rank filters, rows at the
            maximum, conditional aggregates, percentiles, constraint checks,
            positional windows, multiset reconciliation
 streaming  file-arrival streams, alert rules, change feeds, arrival gates
-plans      the named jobs of each domain (rooms, census, arrays, rentals,
-           reviews, apps, logs, trips)
+plans      the named jobs of each domain (rooms, census, calorie, arrays,
+           rentals, reviews, apps, logs, trips)
 """
 
 __all__ = ["session", "sources", "sinks", "functions", "operators", "streaming", "plans"]
