@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,28 +49,61 @@ def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path)
 
 
-def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
-                    output: str, scope: Sequence[str] = ("log_file",),
-                    key_name: str = "bundle_id") -> DataFrame:
-    """Run a per-file alert stream to completion of the available input; return all alerts."""
+def _trigger(writer, processing_time: str | None):
+    return (writer.trigger(processingTime=processing_time) if processing_time
+            else writer.trigger(availableNow=True))
+
+
+def start_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
+                      output: str, scope: Sequence[str] = ("log_file",),
+                      key_name: str = "bundle_id",
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Start a per-file alert stream writing into ``output``; returns the running query.
+
+    ``processing_time`` (e.g. ``"1 minute"``) keeps it running as a service;
+    without it the query processes what is available and stops.
+    """
     spark = prepared.sparkSession
-    result_schema = evaluate_rules(spark.createDataFrame([], prepared.schema), rules, scope,
-                                   key_name).schema
+    result_schema = file_alert_schema(prepared, rules, scope, key_name)
     _ensure_table(spark, output, result_schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_batch(evaluate_rules(df, rules, scope, key_name), batch_id, output)
 
-    query = (prepared.writeStream.foreachBatch(batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _read_output(spark, output, result_schema).drop("batch_id")
+    writer = prepared.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, processing_time).start()
 
 
-def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
-                      output: str, key_name: str = "bundle_id", watermark: str | None = None,
-                      epoch_col: str = "epoch") -> DataFrame:
-    """Run a global alert stream (state across batches and files); return current alerts.
+def file_alert_schema(prepared: DataFrame, rules: Sequence[AlertRule],
+                      scope: Sequence[str] = ("log_file",), key_name: str = "bundle_id") -> StructType:
+    spark = prepared.sparkSession
+    return evaluate_rules(spark.createDataFrame([], prepared.schema), rules, scope, key_name).schema
+
+
+def read_file_alerts(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """All alerts written so far by a per-file alert stream."""
+    return _read_output(spark, output, schema).drop("batch_id")
+
+
+def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
+                    output: str, scope: Sequence[str] = ("log_file",),
+                    key_name: str = "bundle_id") -> DataFrame:
+    """Run a per-file alert stream to completion of the available input; return all alerts."""
+    start_file_alerts(prepared, rules, checkpoint, output, scope, key_name).awaitTermination()
+    return read_file_alerts(prepared.sparkSession, output,
+                            file_alert_schema(prepared, rules, scope, key_name))
+
+
+def _global_schema(spark: SparkSession, rules: Sequence[AlertRule], key_name: str) -> StructType:
+    empty = spark.createDataFrame([], "rule STRING, key STRING, bucket STRING, lines BIGINT")
+    return alerts_from_counts(empty, rules, (), key_name).schema
+
+
+def start_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
+                        output: str, key_name: str = "bundle_id", watermark: str | None = None,
+                        epoch_col: str = "epoch",
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Start a global alert stream writing counter updates into ``output``.
 
     Without ``watermark`` every bucket's counter is kept, so a line arriving
     any time later still counts (exact). With ``watermark`` (e.g. ``"6 hours"``)
@@ -78,7 +112,8 @@ def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoin
     of that micro-batch, and lines for it arriving afterwards no longer add to
     its alert (Spark drops them or starts a fresh counter). This bounds the
     state for endless streams at the cost of very late lines. ``epoch_col``
-    then names the lines' event time in epoch seconds.
+    then names the lines' event time in epoch seconds. ``processing_time``
+    keeps the query running as a service.
     """
     spark = prepared.sparkSession
     if watermark:
@@ -88,17 +123,32 @@ def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoin
                   .agg(F.count(F.lit(1)).alias("lines")))
     else:
         counts = count_rule_groups(rule_events(prepared, rules))
-    empty = spark.createDataFrame([], "rule STRING, key STRING, bucket STRING, lines BIGINT")
-    result_schema = alerts_from_counts(empty, rules, (), key_name).schema
-    _ensure_table(spark, output, result_schema)
+    _ensure_table(spark, output, _global_schema(spark, rules, key_name))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_batch(alerts_from_counts(df, rules, (), key_name), batch_id, output)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    latest = (_read_output(spark, output, result_schema)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(batch)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, processing_time).start()
+
+
+def read_global_alerts(spark: SparkSession, output: str, rules: Sequence[AlertRule],
+                       key_name: str = "bundle_id") -> DataFrame:
+    """Current alerts of a global alert stream: each group's largest count so far."""
+    latest = (_read_output(spark, output, _global_schema(spark, rules, key_name))
               .groupBy("rule", key_name, "bucket")
               .agg(F.max_by(F.struct("errors", "message"), "errors").alias("top")))
     return latest.select("rule", key_name, "bucket", "top.errors", "top.message")
+
+
+def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,
+                      output: str, key_name: str = "bundle_id", watermark: str | None = None,
+                      epoch_col: str = "epoch") -> DataFrame:
+    """Run a global alert stream to completion of the available input; return current alerts.
+
+    See ``start_global_alerts`` for the watermark trade-off.
+    """
+    start_global_alerts(prepared, rules, checkpoint, output, key_name, watermark,
+                        epoch_col).awaitTermination()
+    return read_global_alerts(prepared.sparkSession, output, rules, key_name)

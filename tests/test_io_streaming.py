@@ -300,3 +300,30 @@ def test_global_alerts_with_watermark_stop_counting_evicted_buckets(spark):
     assert exact_rows[("minute", "2024-01-01 00:00")] == 14
     assert bounded_rows[("minute", "2024-01-01 00:00")] == 13
     assert exact_rows[("minute", "2024-01-01 03:00")] == bounded_rows[("minute", "2024-01-01 03:00")] == 11
+
+
+def test_alert_service_picks_up_new_files(spark):
+    from sparkwright.streaming.alerts import read_global_alerts, start_global_alerts
+
+    root = scratch()
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+
+    def land(name, lines):
+        out = f"{root}/tmp-{name}"
+        spark.createDataFrame(lines, logs.LOG_DDL).coalesce(1).write.option("header", "true").csv(out)
+        os.rename(glob.glob(f"{out}/part-*.csv")[0], f"{landing}/{name}.csv")
+
+    rules = default_log_rules(10)
+    land("a", [_log_line("com.x", 1704067200 + i) for i in range(8)])
+    query = start_global_alerts(logs.prepare(file_arrival_stream(spark, landing, logs.LOG_DDL)),
+                                rules, f"{root}/cp", f"{root}/out", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert read_global_alerts(spark, f"{root}/out", rules).count() == 0
+        land("b", [_log_line("com.x", 1704067230 + i) for i in range(8)])
+        query.processAllAvailable()
+        got = {(r.rule, r.errors) for r in read_global_alerts(spark, f"{root}/out", rules).collect()}
+        assert got == {("minute", 15), ("bundle_hour", 15)}
+    finally:
+        query.stop()
