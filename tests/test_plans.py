@@ -41,6 +41,7 @@ def test_projection_is_pruned(spark, sf_dir):
 def test_limits_are_partial(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan_text(rentals.top_actors_job(spark, sf_dir))
     assert "WindowGroupLimit" in plan_text(rentals.longest_rented_category_job(spark, sf_dir))
+    assert "WindowGroupLimit" in plan_text(rentals.top_category_actors_job(spark, sf_dir))
     youngest = plan_text(rooms.youngest_job(spark, sf_dir))
     assert "TakeOrderedAndProject" in youngest or "WindowGroupLimit" in youngest
 
