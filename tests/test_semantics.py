@@ -185,3 +185,17 @@ def test_trips_jobs_on_an_empty_store(spark, sf_dir):
     metrics = trips.publish_job_run(spark, empty, root)
     assert metrics.count() == 0 and metrics.columns[:2] == ["year", "month"]
     assert trips.published_objects(spark, f"{root}/nothing-here").count() == 0
+
+
+def test_publish_job_twice_gives_same_files_and_tables(spark, small_dir):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-")
+    trips_df = read_table(spark, small_dir, "bike_trips")
+    first = sorted(tuple(r) for r in trips.publish_job_run(spark, trips_df, root).collect())
+    files = sorted((r.path, r.length) for r in trips.published_objects(spark, root).collect())
+    second = sorted(tuple(r) for r in trips.publish_job_run(spark, trips_df, root).collect())
+    again = sorted((r.path, r.length) for r in trips.published_objects(spark, root).collect())
+    assert first == second and files == again and len(files) >= 3
+    manifest = spark.read.parquet(f"{root}/_manifest")
+    assert manifest.count() == len(first)
