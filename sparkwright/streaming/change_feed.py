@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,26 +59,39 @@ def feed_schema(schema: StructType, action: str, is_update: str, rid: str) -> St
     return StructType(schema.fields + extra.fields)
 
 
-def run_change_feed(source: DataFrame, layer: str, target: str, checkpoint: str,
-                    action: str, is_update: str, rid: str) -> DataFrame:
-    """Feed the rows newly added to ``source`` (a stream) into ``target``, with change columns.
+def start_change_feed(source: DataFrame, layer: str, target: str, checkpoint: str,
+                      action: str, is_update: str, rid: str,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Start feeding rows newly added to ``source`` (a stream) into ``target``.
 
-    Returns the whole target table (typed, and empty rather than missing when
-    nothing was ever fed).
+    ``processing_time`` keeps the feed running as a service; without it the
+    query processes what is available and stops.
     """
     spark = source.sparkSession
     columns = source.columns
-    schema = feed_schema(source.schema, action, is_update, rid)
-    ensure_table(spark, target, schema)
+    ensure_table(spark, target, feed_schema(source.schema, action, is_update, rid))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         append_new_rows(with_change_columns(df, layer, action, is_update, rid, columns),
                         target, rid)
 
-    query = (source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(schema).parquet(target)
+    writer = source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def run_change_feed(source: DataFrame, layer: str, target: str, checkpoint: str,
+                    action: str, is_update: str, rid: str) -> DataFrame:
+    """Feed the rows newly added to ``source`` into ``target`` and stop; return the target.
+
+    The target comes back typed, and empty rather than missing when nothing
+    was ever fed.
+    """
+    start_change_feed(source, layer, target, checkpoint, action, is_update,
+                      rid).awaitTermination()
+    schema = feed_schema(source.schema, action, is_update, rid)
+    return source.sparkSession.read.schema(schema).parquet(target)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from sparkwright.functions.notifications import notification_keys
 from sparkwright.functions.paths import split_period_key
+from sparkwright.sinks.files import ensure_table
 
 REQUIRED_FILES = ("main.csv", "departure.csv", "return.csv")
 
@@ -37,16 +40,18 @@ def completeness_gate(arrivals: DataFrame, key_col: str = "object_key",
                              absent.alias("missing"))
 
 
-def run_arrival_gate(notifications: DataFrame, arrivals_path: str, checkpoint: str,
-                     message_col: str = "message", id_col: str = "message_id",
-                     required: Sequence[str] = REQUIRED_FILES) -> DataFrame:
-    """Stream queue messages into an arrivals table, then report every period's state.
+def start_arrival_feed(notifications: DataFrame, arrivals_path: str, checkpoint: str,
+                       message_col: str = "message", id_col: str = "message_id",
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Start streaming queue messages into the arrivals table; returns the running query.
 
     Every record of every message is kept (not only the first of a batch).
     Each micro-batch overwrites its own ``batch_id`` partition, so a replay
     rewrites the same keys; repeated keys are harmless to the gate.
     """
     spark = notifications.sparkSession
+    ensure_table(spark, arrivals_path, StructType.fromDDL("object_key STRING, batch_id BIGINT"),
+                 partition_by=["batch_id"])
 
     def batch(df: DataFrame, batch_id: int) -> None:
         keys = notification_keys(df, message_col, id_col).select("object_key")
@@ -54,7 +59,24 @@ def run_arrival_gate(notifications: DataFrame, arrivals_path: str, checkpoint: s
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(arrivals_path))
 
-    query = (notifications.writeStream.foreachBatch(batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return completeness_gate(spark.read.parquet(arrivals_path), "object_key", required)
+    writer = (notifications.writeStream.foreachBatch(batch)
+              .option("checkpointLocation", checkpoint))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def gate_state(spark: SparkSession, arrivals_path: str,
+               required: Sequence[str] = REQUIRED_FILES) -> DataFrame:
+    """Every period's state from the arrivals recorded so far."""
+    arrivals = spark.read.schema("object_key STRING, batch_id BIGINT").parquet(arrivals_path)
+    return completeness_gate(arrivals, "object_key", required)
+
+
+def run_arrival_gate(notifications: DataFrame, arrivals_path: str, checkpoint: str,
+                     message_col: str = "message", id_col: str = "message_id",
+                     required: Sequence[str] = REQUIRED_FILES) -> DataFrame:
+    """Stream the available queue messages into the arrivals table, then report every period."""
+    start_arrival_feed(notifications, arrivals_path, checkpoint, message_col,
+                       id_col).awaitTermination()
+    return gate_state(notifications.sparkSession, arrivals_path, required)
