@@ -327,3 +327,31 @@ def test_alert_service_picks_up_new_files(spark):
         assert got == {("minute", 15), ("bundle_hour", 15)}
     finally:
         query.stop()
+
+
+def test_arrival_feed_as_a_service(spark):
+    from sparkwright.streaming.gate import gate_state, start_arrival_feed
+
+    root = scratch()
+    queue = f"{root}/queue"
+    schema = "message_id BIGINT, message STRING"
+
+    def send(message_id, keys):
+        body = spark.createDataFrame([(message_id, keys)], "message_id BIGINT, keys ARRAY<STRING>")
+        body = body.select("message_id", F.to_json(F.struct(F.transform(
+            "keys", lambda k: F.struct(body_for_key(k).alias("body"))).alias("Records"))).alias("message"))
+        body.coalesce(1).write.mode("append").json(queue)
+
+    send(1, ["3-2019/main.csv", "3-2019/return.csv"])
+    query = start_arrival_feed(spark.readStream.schema(schema).json(queue), f"{root}/arrivals",
+                               f"{root}/cp", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert [tuple(r) for r in gate_state(spark, f"{root}/arrivals").collect()] == [
+            (2019, 3, False, ["departure.csv"])]
+        send(2, ["3-2019/departure.csv"])
+        query.processAllAvailable()
+        assert [tuple(r) for r in gate_state(spark, f"{root}/arrivals").collect()] == [
+            (2019, 3, True, [])]
+    finally:
+        query.stop()
