@@ -355,3 +355,23 @@ def test_arrival_feed_as_a_service(spark):
             (2019, 3, True, [])]
     finally:
         query.stop()
+
+
+def test_malformed_notifications_yield_nothing(spark):
+    # Made-up queue messages for the test, most of them deliberately broken.
+    good = '{"Records": [{"body": "{\\"Records\\": [{\\"s3\\": {\\"object\\": {\\"key\\": \\"1-2020/main.csv\\"}}}]}"}]}'
+    msgs = spark.createDataFrame([
+        (1, good), (2, "not json"), (3, '{"Records": []}'), (4, '{"Other": 1}'),
+        (5, '{"Records": [{"body": "not json either"}]}'), (6, None),
+        (7, '{"Records": [{"body": "{\\"Records\\": [{\\"s3\\": {}}]}"}]}'),
+    ], "message_id BIGINT, message STRING")
+    assert [tuple(r) for r in notification_keys(msgs).collect()] == [(1, "1-2020/main.csv")]
+
+
+def test_csv_scan_ragged_lines(spark):
+    # Made-up census lines for the test, with missing and extra fields.
+    path = os.path.join(scratch(), "ragged.csv")
+    with open(path, "w") as f:
+        f.write("age,name,hours\n30,Ann\n41,Bo,7,extra\n,,\n")
+    got = [tuple(r) for r in csv_scan(spark, path, "age INT, name STRING, hours INT").collect()]
+    assert got == [(30, "Ann", None), (41, "Bo", 7), (None, None, None)]
