@@ -101,3 +101,19 @@ def multiset_equal_next(cells: DataFrame, key: str = "matrix_id", v: str = "v",
     return (with_next.join(mismatches, key, "left")
             .select(key, (F.coalesce(F.col("__bad"), F.lit(0)) == 0).alias(out)))
 
+
+
+def explode_cells(df: DataFrame, key: str, array_col: str, v: str = "v") -> DataFrame:
+    """A native array column as cells ``(key, pos, v)``, positions from 0; NULL arrays give none."""
+    return df.select(key, F.posexplode(array_col).alias("pos", v)).select(
+        key, F.col("pos").cast("bigint").alias("pos"), v)
+
+
+def assemble_vectors(cells: DataFrame, key: str = "matrix_id", pos: str = "pos", v: str = "v",
+                     out: str = "vector") -> DataFrame:
+    """Cells back to one array per key, ordered by position (the inverse of ``explode_cells``).
+
+    Each key's cells meet in one group, so use it for vectors of bounded length.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(pos).alias("p"), F.col(v).alias("v"))))
+    return cells.groupBy(key).agg(F.transform(ordered, lambda c: c["v"]).alias(out))

@@ -189,3 +189,13 @@ def test_with_ordinal_matches_row_number(spark):
     assert got == [(k, k + 1) for k in range(12)]
     expected = df.withColumn("p", F.row_number().over(Window.orderBy("k")))
     assert sorted(tuple(r) for r in expected.collect()) == got
+
+
+def test_cells_round_trip_and_operators_on_arrays(spark):
+    df = spark.createDataFrame([(1, VECTOR), (2, [6, 2, 0, 3, 0, 0, 5, 7, 0]), (3, None)],
+                               "matrix_id BIGINT, a ARRAY<BIGINT>")
+    cells = ops.explode_cells(df, "matrix_id", "a")
+    back = {r.matrix_id: r.vector for r in ops.assemble_vectors(cells).collect()}
+    assert back == {1: VECTOR, 2: [6, 2, 0, 3, 0, 0, 5, 7, 0]}
+    after = {r.matrix_id: r.max_after_zero for r in ops.max_after_zero(cells).collect()}
+    assert after == {1: None, 2: 5}
