@@ -3,7 +3,9 @@
 from sparkwright.sinks.files import (
     append_rows,
     document_sink,
+    ensure_table,
     keyed_upsert,
+    month_fingerprints,
     month_partitioned_sink,
     publish_monthly,
     replace_empty_table,
@@ -12,6 +14,7 @@ from sparkwright.sinks.files import (
 )
 
 __all__ = [
-    "append_rows", "document_sink", "keyed_upsert", "month_partitioned_sink",
+    "append_rows", "document_sink", "ensure_table", "keyed_upsert", "month_fingerprints",
+    "month_partitioned_sink",
     "publish_monthly", "replace_empty_table", "report_document", "write_table",
 ]
