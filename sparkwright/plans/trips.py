@@ -13,6 +13,7 @@ of part files), so a large month is written by many tasks.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,13 +134,20 @@ def publish(split: DataFrame, root: str) -> None:
     """Write ``main.csv``, ``departure.csv`` and ``return.csv`` for every month in ``split``.
 
     The two count artifacts come from one aggregate, kept for both writes (it
-    holds one row per month and station, not per trip).
+    holds one row per month and station, not per trip); the three artifacts
+    are published concurrently.
     """
-    publish_monthly(split, root, MAIN)
     both = both_station_counts(split).persist()
     try:
-        publish_monthly(counts_of(both, "departure"), root, DEPARTURE, one_file_per_month=True)
-        publish_monthly(counts_of(both, "return"), root, RETURN, one_file_per_month=True)
+        # The three artifacts are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(publish_monthly, split, root, MAIN),
+                    pool.submit(publish_monthly, counts_of(both, "departure"), root, DEPARTURE,
+                                one_file_per_month=True),
+                    pool.submit(publish_monthly, counts_of(both, "return"), root, RETURN,
+                                one_file_per_month=True)]
+            for job in jobs:
+                job.result()
     finally:
         both.unpersist()
 
