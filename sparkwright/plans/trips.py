@@ -160,12 +160,21 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     """
     split = month_split(trips)
     publish(split, root)
+    # One row per released month, listed once and shared by both upserts.
     ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
-             .where("ready").select("year", "month"))
-    keyed_upsert(manifest(ready, root), f"{root}/_manifest", one_file_per_key=True)
-    main_rows = month_files_scan(spark, root, MAIN, MAIN_DDL)
-    metrics = monthly_metrics(main_rows.join(ready, ["year", "month"], "left_semi"))
-    keyed_upsert(metrics, f"{root}/_metrics", one_file_per_key=True)
+             .where("ready").select("year", "month").persist())
+    try:
+        ready.count()
+        main_rows = month_files_scan(spark, root, MAIN, MAIN_DDL)
+        metrics = monthly_metrics(main_rows.join(ready, ["year", "month"], "left_semi"))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(keyed_upsert, manifest(ready, root), f"{root}/_manifest",
+                                one_file_per_key=True),
+                    pool.submit(keyed_upsert, metrics, f"{root}/_metrics", one_file_per_key=True)]
+            for job in jobs:
+                job.result()
+    finally:
+        ready.unpersist()
     return read_keyed(spark, f"{root}/_metrics", metrics.schema)
 
 
