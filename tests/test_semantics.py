@@ -199,3 +199,25 @@ def test_publish_job_twice_gives_same_files_and_tables(spark, small_dir):
     assert first == second and files == again and len(files) >= 3
     manifest = spark.read.parquet(f"{root}/_manifest")
     assert manifest.count() == len(first)
+
+
+def test_rooms_from_json_arrays(spark):
+    import os
+    import tempfile
+
+    # Made-up room and student records for the test.
+    root = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(root, "rooms.json"), "w") as f:
+        f.write('[{"id": 1, "name": "Room #1"}, {"id": 2, "name": "Room #2", "floor": 4}]')
+    with open(os.path.join(root, "students.json"), "w") as f:
+        f.write('[{"id": 10, "name": "Ann", "birthday": "2001-02-03 04:05:06", "room": 1, "sex": "F"},'
+                ' {"id": 11, "name": "Bo", "birthday": "not a date", "room": 2, "sex": "M"},'
+                ' {"id": 12, "birthday": "2001-02-03T04:05:06", "room": 2},'
+                ' {"id": 13, "name": "Cy", "birthday": "2000-01-01T00:00:00", "room": 2, "extra": 1}]')
+    room_df, student_df = rooms.read_json_inputs(spark, f"{root}/rooms.json", f"{root}/students.json")
+    assert room_df.count() == 2
+    loaded = rooms.load(spark, room_df, student_df, f"{root}/tables")
+    assert sorted((r.student_id, str(r.student_birthday)) for r in loaded.collect()) == [
+        (10, "2001-02-03 04:05:06"), (13, "2000-01-01 00:00:00")]
+    rejected = {r.student_id: r.violations for r in spark.read.parquet(f"{root}/tables/rejected_students").collect()}
+    assert rejected == {11: ["null_birthday"], 12: ["null_name"]}
