@@ -99,7 +99,8 @@ def mixed_pieces(rows: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     parts = (packed(rows.where("size > 0")).withColumn("block", F.explode(touched)).withColumn("first_word", first)
              .withColumn("words", F.least((F.col("block") + 1) * block_words - start, "size") - F.col("first_word"))
              .select("source_no", "block", "position", "first_word", "words"))
-    return drawn_blocks(targets, block_words).join(parts, ["source_no", "block"])
+    # The draws come from few rows, which must not pass for a small table to broadcast.
+    return drawn_blocks(targets, block_words).hint("merge").join(parts, ["source_no", "block"])
 
 
 def document_key() -> Column:
