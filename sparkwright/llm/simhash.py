@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     roots = components(linked_fingerprints(distinct, radius)).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    smallest = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "smallest-ids")
     return marked.join(stored(rooted.join(smallest, "root").select("fp", "component_id"), "groups"), "fp")
 
 

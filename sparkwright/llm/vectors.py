@@ -90,7 +90,6 @@ def _join_blocks(min_cosine: float):
                 a = some["place"].to_numpy()
                 linked = (np.stack(some["vector"]) @ theirs.T >= min_cosine) & (a[:, None] != b)
                 np.add.at(links, a, linked @ copies)
-                # To connect them, each vector's first partner and the partners' own are enough.
                 x, y = np.nonzero(linked)
                 pairs.append(np.unique(np.stack([a[x], b[y]]), axis=1))
         a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
@@ -137,7 +136,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     roots = components(found.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")
     rooted = (distinct.select("key", "copies", "least_id").join(links, "key", "left").join(roots, "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component"))
+    least = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component")), "least-ids")
     groups_of = stored(rooted.join(least, "root").select("key", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "vector-groups")
     component = F.when(F.col("key").isNull(), F.col("vec_id")).otherwise(F.col("component"))
     return (marked.select("vec_id", "label", "key").join(groups_of, "key", "left")
