@@ -30,7 +30,7 @@ LONGEST_GRAM = 5
 DISCOUNT = 0.7
 #: Words that count fully; beyond, more text makes the score no surer.
 SURE_WORDS = 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -104,7 +104,7 @@ class Identifier:
         return self.model.languages[best], float(likely[best] / likely.sum())
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _identifier(model: bytes) -> Identifier:
     return Identifier(pickle.loads(model))
 

@@ -103,52 +103,46 @@ def mixed_pieces(rows: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     return drawn_blocks(targets, block_words).hint("merge").join(parts, ["source_no", "block"])
 
 
-def document_key() -> Column:
-    """128 bits that differ for documents with another id, source or text; never null."""
-    nulls = [F.col(c).isNull() for c in ("doc_id", "source", "text")]
-    return F.concat(F.hex(F.xxhash64("doc_id", "source", "text", *nulls)), F.lit("-"), F.hex(F.xxhash64(*nulls, "text", "source", "doc_id")))
-
-
-def _sized(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A numbered row for each document without its text, and the sources with their targets."""
+def _sized(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row for each document without its text, and the sources with their targets."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", "source", size.alias("size"), document_key().alias("key")), "sizes")
+    rows = stored(placed.select("position", "doc_id", "source", size.alias("size")), "sizes")
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     named = targets.withColumnRenamed("source", "named")
-    numbered = with_source_position(rows, "position")
-    return numbered.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named"), targets
+    return rows.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named"), targets
 
 
 def mixture(docs: DataFrame) -> DataFrame:
     """How much of every document the mix takes, against its source's target.
 
     ``size`` counts words (null text: none) and ``taken`` the words taken,
-    repeats counted; every row of ``docs`` comes back, repeated rows each.
+    repeats counted; every row of ``docs``, a Parquet scan, comes back.
     """
-    rows, targets = _sized(docs)
+    rows, targets = _sized(with_source_position(docs.select("doc_id", "source", "text"), "position"))
     taken = mixed_pieces(rows.select("position", "source_no", "size"), targets).groupBy("position").agg(F.sum("words").alias("taken"))
     return (rows.join(taken, "position", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents with the columns of ``docs``.
+    """The mix as documents with the columns of ``docs``, a Parquet scan.
 
     Each pass over a source gives a row for every document that it touches:
     the document as it is where all its words are drawn, else the drawn words
     in their order, joined by spaces. ``n_chars`` follows the text.
     """
-    rows, targets = _sized(docs)
+    placed = with_source_position(docs, "__position")
+    rows, targets = _sized(placed.select(F.col("__position").alias("position"), "doc_id", "source", "text"))
     part = F.struct("first_word", "words")
     passes = (mixed_pieces(rows.select("position", "source_no", "size"), targets).groupBy("position", "pass")
               .agg(F.sum("words").alias("__taken"), F.sort_array(F.collect_list(part)).alias("__parts")))
-    wanted = rows.select("position", "size", F.col("key").alias("__key")).join(passes, "position").drop("position", "pass")
-    # Rows that repeat a whole document share one key, and each has its own passes.
-    texts = docs.withColumn("__key", document_key()).dropDuplicates(["__key"])
+    wanted = stored(rows.select("position", F.col("size").alias("__size")).join(passes, "position")
+                    .select(F.col("position").alias("__position"), "__size", "__taken", "__parts"), "passes")
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
     drawn = F.flatten(F.transform("__parts", lambda p: F.slice(words, p["first_word"].cast("int") + 1, p["words"].cast("int"))))
-    text = F.when(F.col("__taken") == F.col("size"), F.col("text")).otherwise(F.array_join(drawn, " "))
-    mixed = texts.join(wanted, "__key").withColumn("text", text)
+    text = F.when(F.col("__taken") == F.col("__size"), F.col("text")).otherwise(F.array_join(drawn, " "))
+    # Hashing the parts lets the texts stream by unsorted.
+    mixed = placed.join(wanted.hint("shuffle_hash"), "__position").withColumn("text", text)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)

@@ -31,7 +31,7 @@ ROWS_PER_CLASS = 3_000
 BUCKETS = 1 << 16
 #: Documents below this probability of being good are rejected.
 MIN_QUALITY = 0.3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _SYMBOLS = b"#$%&*|<>{}[]\\^~="
 _SHAPE = bytes.maketrans(bytes(range(256)), bytes(
     b"A"[0] if chr(i).isupper() and i < 128 else b"a"[0] if i >= 128 or chr(i).isalpha() else b"0"[0] if chr(i).isdigit() else i
@@ -134,7 +134,7 @@ class Features:
         return (sum(map(self.known.__getitem__, words)) + echoes * float(self.weights[BUCKETS])) / max(1, len(words))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _scorer(weights: bytes) -> Features:
     return Features(np.frombuffer(weights))
 

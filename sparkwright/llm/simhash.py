@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.components import components, local_roots
 from sparkwright.llm.storage import stored
+from sparkwright.operators.ordinal import with_source_position
 from sparkwright.sources import read_table
 
 SHINGLE_WORDS = 3
@@ -131,8 +132,8 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tree_size
     return pairs.groupBy(shard).applyInPandas(_links(radius), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, text_hash, fp, component_id`` of every row of ``docs``.
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, also: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fp, component_id, root`` and the columns ``also`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints at
     most ``radius`` bits apart, itself included. Null and empty texts have
@@ -140,28 +141,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     ``doc_id`` count each; null ids are never a component's smallest unless it
     has no other. Further columns are left out.
     """
-    marked = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                                fingerprint_column(shingle_words)(F.col("text").cast("binary")).alias("fp")),
+    marked = stored(docs.select("doc_id", *also, fingerprint_column(shingle_words)(F.col("text").cast("binary")).alias("fp")),
                     "fingerprints")
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     roots = components(linked_fingerprints(distinct, radius)).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "smallest-ids")
-    return marked.join(stored(rooted.join(smallest, "root").select("fp", "component_id"), "groups"), "fp")
+    return marked.join(stored(rooted.join(smallest, "root").select("fp", "root", "component_id"), "groups"), "fp")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with its columns.
 
-    Of rows that repeat both id and text, one stays.
+    ``docs`` is a Parquet scan. Null ids come last; of equal ids the first row stays.
     """
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id <=> component_id").groupBy("component_id").agg(
-        F.min("text_hash").alias("kept_hash"))
-    hashed = docs.withColumn("__text_hash", F.xxhash64("text"))
-    return (hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["component_id"])
-                        & (hashed["__text_hash"] == kept["kept_hash"]), "left_semi")
-            .dropDuplicates(["doc_id", "__text_hash"]).select(*[hashed[c] for c in docs.columns]))
+    placed = with_source_position(docs, "__position")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "__position")
+    kept = (near_duplicate_groups(placed, also=("__position",)).groupBy("root").agg(F.min(rank).alias("first"))
+            .select("first.__position"))
+    # Hashing the positions lets the texts stream by unsorted.
+    return placed.join(stored(kept, "kept").hint("shuffle_hash"), "__position", "left_semi").select(*docs.columns)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
