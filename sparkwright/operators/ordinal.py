@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.session import checkpoint_root
+
 
 def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
     """``df`` (a Parquet scan) plus the row's 0-based position in its input."""
@@ -21,7 +23,7 @@ def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
         "__file", F.coalesce(F.sum("__n").over(
             Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__off"))
-    return (located.join(F.broadcast(offsets), "__file")
+    return (located.join(offsets, "__file")
             .withColumn(out, (F.col("__off") + F.col("__row")).cast("bigint"))
             .drop("__file", "__row", "__off"))
 
@@ -32,10 +34,14 @@ def with_ordinal(df: DataFrame, order_col: str, out: str = "position", base: int
 
     Rows are range-partitioned on ``order_col``; each range's row count gives
     its offset (one small row per range), and a ``row_number`` inside the
-    range adds the local place. No window spans the whole table.
+    range adds the local place. No window spans the whole table. The rows are
+    checkpointed with their range first: ranges come from a sample, and planned
+    twice they could differ between the offsets and the rows.
     """
     n_ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, order_col).withColumn("__r", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(n_ranges, order_col).withColumn("__r", F.spark_partition_id())
+              .checkpoint())
     per_range = ranged.groupBy("__r").agg(F.min(order_col).alias("__lo"),
                                           F.count(F.lit(1)).alias("__n"))
     offsets = per_range.select("__r", F.coalesce(F.sum("__n").over(

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwright.session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
                     names: Sequence[str] | None = None, ranges: int | None = None) -> DataFrame:
@@ -33,7 +35,9 @@ def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n_ranges, "v").withColumn("r", F.spark_partition_id())
+    # Kept with their range: planned twice, the sampled ranges could differ.
+    checkpoint_root(spark)
+    ranged = distinct.repartitionByRange(n_ranges, "v").withColumn("r", F.spark_partition_id()).checkpoint()
     per_range = ranged.groupBy("r").agg(F.min("v").alias("lo"), F.sum("c").alias("rc"))
     offsets = per_range.select(
         "r", F.coalesce(F.sum("rc").over(
@@ -43,7 +47,7 @@ def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
     ranked = (ranged.join(F.broadcast(offsets), "r")
               .withColumn("end", F.col("off") + F.sum("c").over(within))
               .withColumn("start", F.col("end") - F.col("c")))
-    n = distinct.agg(F.sum("c")).scalar()
+    n = ranged.agg(F.sum("c")).scalar()
     picks = []
     for i, q in enumerate(quantiles):
         h = (n - 1) * F.lit(float(q))

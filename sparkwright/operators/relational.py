@@ -6,8 +6,8 @@
 * ``rank_top_n`` filters a global ``rank()`` window; Spark inserts a
   ``WindowGroupLimit`` before the single-partition exchange so only candidate
   rows of each partition travel.
-* ``rows_at_max`` keeps rank 1 of a global order (ties included) instead of
-  pulling the maximum to the driver.
+* ``rows_at_max`` compares every row with the maximum, ties included, without
+  gathering rows or pulling the maximum to the driver.
 """
 
 from __future__ import annotations
@@ -39,12 +39,7 @@ def rank_top_n(df: DataFrame, order: Sequence[Column | str], n: int,
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:
     """Every row whose ``col`` equals the global maximum (NULLs never match).
 
-    Written as ``rank() == 1`` over a global order: Spark plans a
-    ``WindowGroupLimit`` in every partition first, so only each partition's
-    tied maxima reach the final single-partition step, and ``df`` is computed
-    once (a join to a separately aggregated maximum would evaluate it twice).
+    The maximum is a scalar subquery, so the rows stay in their partitions
+    however many of them tie.
     """
-    window = Window.orderBy(F.desc(col))
-    return (df.where(F.col(col).isNotNull())
-            .withColumn("__rank", F.rank().over(window))
-            .where(F.col("__rank") == 1).drop("__rank"))
+    return df.where(F.col(col) == df.agg(F.max(col)).scalar())

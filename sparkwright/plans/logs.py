@@ -149,7 +149,7 @@ def _stream_dirs(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str
     from sparkwright.session import checkpoint_root
 
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    root = f"{checkpoint_root(spark)}/sparkwright/{job}/v1-{tag}"
+    root = f"{checkpoint_root(spark)}/sparkwright/{job}/v2-{tag}"
     return f"{root}/checkpoint", f"{root}/alerts"
 
 

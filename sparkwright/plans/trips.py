@@ -130,6 +130,11 @@ def arrived_keys(objects: DataFrame) -> DataFrame:
             .distinct())
 
 
+def in_months_of(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """The rows of the months that ``split`` holds; a store may keep older ones."""
+    return rows.join(split.select("year", "month").distinct(), ["year", "month"], "left_semi")
+
+
 def publish(split: DataFrame, root: str) -> None:
     """Write ``main.csv``, ``departure.csv`` and ``return.csv`` for every month in ``split``.
 
@@ -161,8 +166,8 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     split = month_split(trips)
     publish(split, root)
     # One row per released month, listed once and shared by both upserts.
-    ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
-             .where("ready").select("year", "month").persist())
+    ready = in_months_of(completeness_gate(arrived_keys(published_objects(spark, root)))
+                         .where("ready").select("year", "month"), split).persist()
     try:
         ready.count()
         main_rows = month_files_scan(spark, root, MAIN, MAIN_DDL)
@@ -175,7 +180,7 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
                 job.result()
     finally:
         ready.unpersist()
-    return read_keyed(spark, f"{root}/_metrics", metrics.schema)
+    return in_months_of(read_keyed(spark, f"{root}/_metrics", metrics.schema), split)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -201,15 +206,17 @@ def _trips(spark, base_dir):
 def month_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each month's dataset to ``M-YYYY/main.csv`` and return the split rows read back."""
     root = store_root(spark, "trips_month_split", base_dir)
-    publish_monthly(month_split(_trips(spark, base_dir)), root, MAIN)
-    scanned = month_files_scan(spark, root, MAIN, MAIN_DDL)
+    split = month_split(_trips(spark, base_dir))
+    publish_monthly(split, root, MAIN)
+    scanned = in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), split)
     return scanned.select("year", "month", "departure", *TRIP_COLUMNS)
 
 
 def month_files_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = store_root(spark, "trips_month_files_scan", base_dir)
-    publish_monthly(month_split(_trips(spark, base_dir)), root, MAIN)
-    return month_files_scan(spark, root, MAIN, MAIN_DDL).select(
+    split = month_split(_trips(spark, base_dir))
+    publish_monthly(split, root, MAIN)
+    return in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), split).select(
         "year", "month", "departure", "departure_name", "return_name", "distance_m",
         "duration_sec", "avg_speed_kmh", "air_temperature_c")
 
@@ -230,19 +237,21 @@ def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{store_root(spark, 'trips_metrics', base_dir)}/_metrics"
-    metrics = monthly_metrics(month_split(_trips(spark, base_dir)))
+    split = month_split(_trips(spark, base_dir))
+    metrics = monthly_metrics(split)
     keyed_upsert(metrics, path, one_file_per_key=True)
-    return read_keyed(spark, path, metrics.schema)
+    return in_months_of(read_keyed(spark, path, metrics.schema), split)
 
 
 def manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = store_root(spark, "trips_manifest", base_dir)
-    publish(month_split(_trips(spark, base_dir)), root)
-    ready = (completeness_gate(arrived_keys(published_objects(spark, root)))
-             .where("ready").select("year", "month"))
+    split = month_split(_trips(spark, base_dir))
+    publish(split, root)
+    ready = in_months_of(completeness_gate(arrived_keys(published_objects(spark, root)))
+                         .where("ready").select("year", "month"), split)
     rows = manifest(ready, root)
     keyed_upsert(rows, f"{root}/_manifest", one_file_per_key=True)
-    return read_keyed(spark, f"{root}/_manifest", rows.schema)
+    return in_months_of(read_keyed(spark, f"{root}/_manifest", rows.schema), split)
 
 
 def publish_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkwright.functions.csv import CSV_READ, CSV_WRITE
 from sparkwright.functions.paths import period_prefix
 from sparkwright.session import hadoop_fs, path_exists
 
@@ -97,7 +98,7 @@ def month_fingerprints(df: DataFrame, keys: Sequence[str] = ("year", "month")) -
     """Per month: row count and an order-independent content hash of its rows."""
     cols = [F.col(f"`{c}`") for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("content")) \
+                                 F.sum(F.xxhash64(*cols, *[c.isNull() for c in cols]).cast("decimal(38,0)")).alias("content")) \
         .select(F.col(keys[0]).cast("int").alias("year"), F.col(keys[1]).cast("int").alias("month"),
                 "rows", "content")
 
@@ -160,9 +161,9 @@ def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dic
     spark = df.sparkSession
     staging = f"{root}/_staging/{uuid.uuid4().hex}/{name}"
     staged = df.withColumn("__period", period_prefix("year", "month")).drop("year", "month")
-    if one_file_per_month:
-        staged = staged.repartition("__period")
-    opts = {"header": "true"} if fmt == "csv" else {}
+    # Rebalancing merges a month's small parts and splits a large month.
+    staged = staged.repartition("__period") if one_file_per_month else staged.hint("rebalance", "__period")
+    opts = dict(CSV_WRITE) if fmt == "csv" else {}
     opts.update(options or {})
     (staged.write.mode("errorifexists").options(**opts).format(fmt)
      .partitionBy("__period").save(staging))
@@ -183,7 +184,7 @@ def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dic
                 return period
         reader = spark.read.format(fmt).options(**opts)
         if fmt == "csv":
-            reader = reader.schema(staged.drop("__period").schema)
+            reader = reader.options(**CSV_READ).schema(staged.drop("__period").schema)
         (reader.load(folder.toString()).write.mode("overwrite").options(**opts)
          .format(fmt).save(target))
         return period
@@ -196,11 +197,11 @@ def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dic
 
 def report_document(sections: DataFrame, path: str, fmt: str = "json",
                     section_col: str = "report", root_tag: str = "report",
-                    row_tag: str = "entry") -> None:
+                    row_tag: str = "entry", names: Sequence[str] = ()) -> None:
     """Write report entries as one valid JSON or XML document.
 
     JSON: a single object whose keys are the sections, each an array of its
-    entries. XML: ``<root_tag>`` wrapping one ``<row_tag>`` per entry. A
+    entries; ``names`` lists sections to write even if they have none. XML: ``<root_tag>`` wrapping one ``<row_tag>`` per entry. A
     document is a single file, so its entries pass through one writer task;
     use it for report-sized data, not for facts.
     """
@@ -208,6 +209,10 @@ def report_document(sections: DataFrame, path: str, fmt: str = "json",
         fields = [c for c in sections.columns if c != section_col]
         grouped = (sections.groupBy(section_col)
                    .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("entries")))
+        if names:
+            wanted = sections.sparkSession.createDataFrame([(n,) for n in names], f"{section_col} STRING")
+            grouped = wanted.join(grouped, section_col, "left").withColumn(
+                "entries", F.coalesce("entries", F.array().cast(grouped.schema["entries"].dataType)))
         one = grouped.agg(F.map_from_entries(F.collect_list(F.struct(section_col, "entries")))
                           .alias("doc"))
         (one.select(F.to_json("doc").alias("value")).coalesce(1)

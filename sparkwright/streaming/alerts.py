@@ -1,16 +1,15 @@
 """Alert streams over arriving log lines.
 
-* Per-file scope is stateless: the file source hands every file whole to one
-  micro-batch, so counting inside ``foreachBatch`` with the file as a group key
-  is exact, and no state outlives a batch.
-* Global scope keeps one counter per ``(rule, key, bucket)`` in the state
-  store and emits updated counters each batch (update mode). Late lines still
+* Both scopes keep one counter per ``(rule, key, bucket)``, and the per-file
+  scope one for each file, in the state store and emit updated counters each
+  batch (update mode). Lines of one log file may so arrive in several part
+  files and batches. Late lines still
   reach their own bucket, since no watermark discards them; the state grows
   with the number of buckets (time span times keys), not with line volume.
 
 Output rows are written to a table partitioned by ``batch_id`` with dynamic
-partition overwrite, so a replayed batch rewrites its own partition. Global
-counters only grow, so the final alert of a group is its largest count.
+partition overwrite, so a replayed batch rewrites its own partition. Counters
+only grow, so the final alert of a group is its largest count.
 """
 
 from __future__ import annotations
@@ -68,9 +67,11 @@ def start_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoin
     _ensure_table(spark, output, result_schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(evaluate_rules(df, rules, scope, key_name), batch_id, output)
+        _write_batch(alerts_from_counts(df, rules, scope, key_name), batch_id, output)
 
-    writer = prepared.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    counts = count_rule_groups(rule_events(prepared, rules, scope), scope)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(batch)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, processing_time).start()
 
 
@@ -81,8 +82,11 @@ def file_alert_schema(prepared: DataFrame, rules: Sequence[AlertRule],
 
 
 def read_file_alerts(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """All alerts written so far by a per-file alert stream."""
-    return _read_output(spark, output, schema).drop("batch_id")
+    """Current alerts of a per-file alert stream: each group's largest count so far."""
+    groups = [c for c in schema.names if c not in ("errors", "message")]
+    return (_read_output(spark, output, schema).groupBy(*groups)
+            .agg(F.max_by(F.struct("errors", "message"), "errors").alias("top"))
+            .select(*[F.col(f"top.{c}") if c in ("errors", "message") else F.col(c) for c in schema.names]))
 
 
 def run_file_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str,

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkwright.functions.csv import CSV_READ
+from sparkwright.session import hadoop_fs
+from sparkwright.sources.tables import table_path
+
 
 def file_arrival_stream(spark: SparkSession, directory: str, schema: StructType | str,
                         fmt: str = "csv", header: bool = True, path_col: str | None = "log_file",
@@ -20,7 +24,7 @@ def file_arrival_stream(spark: SparkSession, directory: str, schema: StructType
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("recursiveFileLookup", "true"))
     if fmt == "csv":
-        reader = reader.options(header=str(header).lower(), escape='"', enforceSchema="true")
+        reader = reader.options(**{**CSV_READ, "header": str(header).lower(), "enforceSchema": "true"})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(directory)
@@ -31,10 +35,16 @@ def file_arrival_stream(spark: SparkSession, directory: str, schema: StructType
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``<base_dir>/<name>.parquet`` read as a stream of its files."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Table ``<base_dir>/<name>.parquet`` read as a stream of its files.
+
+    A table that is a folder of part files streams from that folder, one that
+    is a single file from the folder around it, by the file's name.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    fs, located, _ = hadoop_fs(spark, path)
+    if not fs.getFileStatus(located).isDirectory():
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), base_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
