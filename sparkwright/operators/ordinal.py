@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from sparkwright.session import checkpoint_root
 
+MOST_BROADCAST_FILES = 100_000
+
 
 def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
     """``df`` (a Parquet scan) plus the row's 0-based position in its input."""
@@ -23,6 +25,9 @@ def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
         "__file", F.coalesce(F.sum("__n").over(
             Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__off"))
+    # A row per file: broadcast while the files are few enough, so the rows need no shuffle.
+    if len(df.inputFiles()) <= MOST_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return (located.join(offsets, "__file")
             .withColumn(out, (F.col("__off") + F.col("__row")).cast("bigint"))
             .drop("__file", "__row", "__off"))
