@@ -49,10 +49,6 @@ class Frequencies:
         logs = np.log(table / table.sum(axis=0))
         self.scores = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
-    def find(self, names: list[str]) -> np.ndarray:
-        """A row for each of ``names`` that is known."""
-        return self.scores[[i for n in names if (i := self.place.get(n)) is not None]]
-
 
 class LanguageModel:
     """Scores of words and n-grams for each of ``languages``, from ``counts[word][language]``."""
@@ -67,12 +63,26 @@ class LanguageModel:
                     grams[gram] = grams[gram] + n if gram in grams else n
             self.levels.append(Frequencies(grams, len(languages)))
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row of scores for each of ``words``; zeros where no part of a word is known."""
+        scores = np.zeros((len(words), len(self.languages)))
+        unseen = range(len(words))
         for steps, level in enumerate(self.levels):
-            found = level.find(_grams(word, LONGEST_GRAM + 1 - steps) if steps else [word])
-            if len(found):
-                return DISCOUNT**steps * found.mean(axis=0)
-        return np.zeros(len(self.languages))
+            known, starts, places, missing = [], [], [], []
+            for i in unseen:
+                names = _grams(words[i], LONGEST_GRAM + 1 - steps) if steps else [words[i]]
+                found = [p for n in names if (p := level.place.get(n)) is not None]
+                if found:
+                    known.append(i)
+                    starts.append(len(places))
+                    places += found
+                else:
+                    missing.append(i)
+            if known:
+                sizes = np.diff([*starts, len(places)])[:, None]
+                scores[known] = DISCOUNT**steps * np.add.reduceat(level.scores[places], starts, axis=0) / sizes
+            unseen = missing
+        return scores
 
 
 class Identifier:
@@ -93,12 +103,14 @@ class Identifier:
             return UNDETERMINED, 0.0
         if len(self.place) > CACHED_WORDS:
             self.forget()
-        for word in [w for w in set(words) if w not in self.place]:
-            if len(self.place) == len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[len(self.place)] = self.model.word_score(word)
-            self.place[word] = len(self.place)
-        mean = self.table[[*map(self.place.__getitem__, words)]].mean(axis=0)
+        new = [*set(words).difference(self.place)]
+        if new:
+            size = len(self.place) + len(new)
+            if size > len(self.table):
+                self.table = np.concatenate([self.table, np.zeros((size, self.table.shape[1]))])
+            self.table[len(self.place) : size] = self.model.word_scores(new)
+            self.place.update(zip(new, range(len(self.place), size)))
+        mean = self.table[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].mean(axis=0)
         likely = np.exp((mean - mean.max()) * min(len(words), SURE_WORDS))
         best = int(mean.argmax())
         return self.model.languages[best], float(likely[best] / likely.sum())
