@@ -20,13 +20,27 @@ def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
     """``df`` (a Parquet scan) plus the row's 0-based position in its input."""
     located = df.select("*", F.col("_metadata.file_path").alias("__file"),
                         F.col("_metadata.row_index").alias("__row"))
-    per_file = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = per_file.select(
-        "__file", F.coalesce(F.sum("__n").over(
-            Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__off"))
+    return _placed(located, len(df.inputFiles()), out)
+
+
+def with_record_position(df: DataFrame, staging: str, out: str = "index") -> DataFrame:
+    """``df`` (a scan of files read whole, such as multi-line CSV) plus each record's 0-based position.
+
+    Such files have no row index. Their records are numbered as they are read
+    and stored once at ``staging``, a new path, so that the numbers stay.
+    """
+    (df.select("*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+     .write.parquet(staging))
+    return _placed(df.sparkSession.read.parquet(staging), len(df.inputFiles()), out)
+
+
+def _placed(located: DataFrame, n_files: int, out: str) -> DataFrame:
+    """Rows numbered within their ``__file`` by ``__row``, from any start, get their place in all files."""
+    per_file = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("__file", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias("__off"))
     # A row per file: broadcast while the files are few enough, so the rows need no shuffle.
-    if len(df.inputFiles()) <= MOST_BROADCAST_FILES:
+    if n_files <= MOST_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return (located.join(offsets, "__file")
             .withColumn(out, (F.col("__off") + F.col("__row")).cast("bigint"))

@@ -17,9 +17,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sinks.files import ensure_table
+from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.change_feed import (
     parquet_stream,
@@ -38,6 +40,18 @@ RAW_COLUMNS = [
 ]
 
 
+EXPORT_DDL = """_id STRING, ios_app_id DECIMAL(38,0), title STRING, developer_name STRING, developer_ios_id DOUBLE,
+ios_store_url STRING, seller_official_website STRING, age_rating STRING, total_average_rating DOUBLE,
+total_number_of_ratings DECIMAL(38,0), average_rating_for_version DOUBLE, number_of_ratings_for_version DECIMAL(38,0),
+original_release_date STRING, current_version_release_date STRING, price_usd DOUBLE, primary_genre STRING,
+all_genres STRING, languages STRING, description STRING"""
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue from its headered CSV export; descriptions may hold line breaks."""
+    return csv_scan(spark, path, EXPORT_DDL, EXPORT_NA_VALUES, multi_line=True)
+
+
 def conform(catalogue: DataFrame) -> DataFrame:
     """Bind the 19 export columns to the raw names by position; a wrong count is an error."""
     if len(catalogue.columns) != len(RAW_COLUMNS):
@@ -87,6 +101,38 @@ def _append_raw(rows: DataFrame, raw_path: str) -> None:
     keyed.drop("__rid").write.mode("append").parquet(raw_path)
 
 
+def catalogue_changes(catalogue: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Rows only in ``catalogue`` (``DELETE``) and only in ``delivery`` (``INSERT``), repeats counted.
+
+    A changed row gives one of each. NULLs are equal to each other.
+    """
+    both = catalogue.withColumn("__n", F.lit(-1)).unionByName(delivery.withColumn("__n", F.lit(1)))
+    surplus = both.groupBy(*delivery.columns).agg(F.sum("__n").cast("int").alias("__n")).where("__n <> 0")
+    return (surplus.withColumn("action", F.when(F.col("__n") > 0, "INSERT").otherwise("DELETE"))
+            .withColumn("__n", F.explode(F.sequence(F.lit(1), F.abs("__n")))).drop("__n"))
+
+
+def take_delivery(spark: SparkSession, delivery: DataFrame, root: str) -> DataFrame:
+    """Bring the catalogue stored under ``root`` up to ``delivery`` and return its changes.
+
+    ``is_update`` marks ids with both deleted and inserted rows. The new
+    version and its changes are complete before ``root/_version`` points to
+    them, so a stopped run leaves the old catalogue in place, and taking the
+    same delivery again gives no changes.
+    """
+    marker, version = f"{root}/_version", f"{root}/{uuid.uuid4().hex}"
+    catalogue = delivery.limit(0)
+    if path_exists(spark, marker):
+        catalogue = spark.read.schema(delivery.schema).parquet(f"{spark.read.text(marker).first()[0]}/catalogue")
+    delivery.write.parquet(f"{version}/catalogue")
+    found = catalogue_changes(catalogue, spark.read.schema(delivery.schema).parquet(f"{version}/catalogue"))
+    found.write.parquet(f"{version}/changes")
+    spark.createDataFrame([(version,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+    changes = spark.read.schema(found.schema).parquet(f"{version}/changes")
+    updates = changes.groupBy(F.col("_id").alias("__id")).agg((F.min("action") < F.max("action")).alias("is_update"))
+    return changes.join(updates, F.col("_id").eqNullSafe(F.col("__id"))).drop("__id")
+
+
 # Runners -----------------------------------------------------------------------
 
 def _root(spark: SparkSession, job: str, base_dir: str) -> str:

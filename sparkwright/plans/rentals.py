@@ -86,7 +86,7 @@ def top_category_actors(film: DataFrame, actor: DataFrame, category: str = "Chil
     counts = (film_cast(films, actor).groupBy("actor_id")
               .agg(F.count(F.lit(1)).alias("films")))
     named = counts.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
-    ranked = rank_top_n(named, [F.desc("films")], n)
+    ranked = rank_top_n(named, "films", n)
     return ranked.select("actor_id", "first_name", "last_name", "films",
                          F.col("rank").cast("int").alias("rank"))
 

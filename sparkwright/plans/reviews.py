@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import strip_emoji
-from sparkwright.operators.ordinal import with_source_position
+from sparkwright.operators.ordinal import with_record_position, with_source_position
 from sparkwright.operators.quality import distinct_with_first_position
 from sparkwright.session import checkpoint_root
 from sparkwright.sinks.files import document_sink
+from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan
 from sparkwright.sources.tables import table_path
 
 REVIEW_COLUMNS = ["review_id", "user_name", "user_image", "content", "score", "thumbs_up_count",
@@ -36,11 +37,20 @@ def clean(positioned: DataFrame, text_col: str = "content", order_col: str = "at
 
 def clean_and_store(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Clean the reviews stored at ``path`` and store them as documents at ``target``."""
-    reviews = with_source_position(spark.read.parquet(path))
+    return _store(with_source_position(spark.read.parquet(path)), target)
+
+
+def clean_export(spark: SparkSession, path: str, staging: str, target: str) -> DataFrame:
+    """The same for a CSV export; its numbered records are kept at ``staging``, a new path."""
+    records = csv_scan(spark, path, ", ".join(f"`{c}` STRING" for c in REVIEW_COLUMNS), EXPORT_NA_VALUES, multi_line=True)
+    return _store(with_record_position(records, staging), target)
+
+
+def _store(reviews: DataFrame, target: str) -> DataFrame:
     cleaned = clean(reviews.select("index", *REVIEW_COLUMNS))
     document_sink(cleaned, target)
     schema = ", ".join(["`index` BIGINT"] + [f"`{c}` STRING" for c in REVIEW_COLUMNS])
-    return spark.read.schema(schema).json(target).orderBy("at", "index")
+    return reviews.sparkSession.read.schema(schema).json(target).orderBy("at", "index")
 
 
 def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:

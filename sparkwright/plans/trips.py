@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_key, period_uri, split_period_key
 from sparkwright.functions.time import parse_iso_timestamp
-from sparkwright.session import checkpoint_root
+from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sinks.files import keyed_upsert, publish_monthly
-from sparkwright.sources.files import file_listing, month_files_scan
+from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan, file_listing, month_files_scan
 from sparkwright.sources.tables import read_table
-from sparkwright.streaming.gate import completeness_gate
+from sparkwright.streaming.gate import completeness_gate, gate_state, start_arrival_feed
 
 FIRST_YEAR, LAST_YEAR = 2016, 2020
 MAIN, DEPARTURE, RETURN = "main.csv", "departure.csv", "return.csv"
@@ -37,6 +37,9 @@ MAIN_DDL = ("departure TIMESTAMP_NTZ, return_time STRING, departure_id BIGINT, "
             "duration_sec DOUBLE, avg_speed_kmh DOUBLE, departure_latitude DOUBLE, "
             "departure_longitude DOUBLE, return_latitude DOUBLE, return_longitude DOUBLE, "
             "air_temperature_c DOUBLE")
+# Headings of the original trips export where they differ from the column names.
+EXPORT_HEADINGS = {"distance_m": "distance (m)", "duration_sec": "duration (sec.)",
+                   "avg_speed_kmh": "avg_speed (km/h)", "air_temperature_c": "Air temperature (degC)"}
 # The published "daily averages" divide month sums by a fixed 30 days.
 DAYS_PER_MONTH = 30
 
@@ -75,6 +78,18 @@ def both_station_counts(split: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def station_balance(split: DataFrame) -> DataFrame:
+    """Departures, returns and returns minus departures per departure month and station.
+
+    Bikes pile up where ``net`` is positive and run out where it is negative.
+    """
+    kinds = both_station_counts(split)
+    departures, returns = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0))
+                           for kind in ("departure", "return")]
+    return kinds.groupBy("year", "month", "station").agg(
+        departures.alias("departures"), returns.alias("returns"), (returns - departures).alias("net"))
+
+
 def counts_of(both: DataFrame, kind: str) -> DataFrame:
     return (both.where(F.col("kind") == kind)
             .select("year", "month", F.col("station").alias(f"{kind}_name"), "count"))
@@ -183,6 +198,53 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     return in_months_of(read_keyed(spark, f"{root}/_metrics", metrics.schema), split)
 
 
+def split_export(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Split the original trips CSV at ``path`` into ``root/M-YYYY/main.csv``, headings kept.
+
+    Returns the split trips as read back, with the library's column names.
+    """
+    trips = csv_scan(spark, path, MAIN_DDL.replace("departure TIMESTAMP_NTZ", "departure STRING"),
+                     EXPORT_NA_VALUES, multi_line=True)
+    split = month_split(trips)
+    publish_monthly(split.withColumnsRenamed(EXPORT_HEADINGS), root, MAIN)
+    return in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), split)
+
+
+def release_on_arrival(notifications: DataFrame, split: DataFrame, root: str) -> DataFrame:
+    """Release each month once storage notifications named its three files.
+
+    Every micro-batch of ``notifications`` (a stream) records its keys, then
+    writes the manifest entry and the metrics of the months that became
+    complete, and the months still waiting to ``root/_waiting``. Metrics are
+    written last and mark a month as released, so a stopped run repeats at most
+    the same replacement. Returns manifest and metrics of the released months.
+    """
+    spark, arrivals = split.sparkSession, f"{root}/_arrivals"
+    manifest_path, metrics_path = f"{root}/_manifest", f"{root}/_metrics"
+    metrics_schema = monthly_metrics(split).schema
+
+    def release() -> None:
+        state = gate_state(spark, arrivals)
+        state.where(~F.col("ready")).write.mode("overwrite").parquet(f"{root}/_waiting")
+        ready = state.where("ready").select("year", "month")
+        if path_exists(spark, metrics_path):
+            ready = ready.join(read_keyed(spark, metrics_path, metrics_schema), ["year", "month"], "left_anti")
+        # A row per month: read here, for the tables it is compared with change below.
+        months = [tuple(r) for r in ready.collect()]
+        if months:
+            new = spark.createDataFrame(months, "year INT, month INT")
+            keyed_upsert(manifest(new, root), manifest_path, one_file_per_key=True)
+            keyed_upsert(monthly_metrics(split.join(F.broadcast(new), ["year", "month"], "left_semi")),
+                         metrics_path, one_file_per_key=True)
+
+    start_arrival_feed(notifications, arrivals, f"{root}/_checkpoint", after_batch=release).awaitTermination()
+    entries = manifest(spark.createDataFrame([], "year INT, month INT"), root)
+    if not path_exists(spark, metrics_path):
+        return entries.join(spark.createDataFrame([], metrics_schema), ["year", "month"])
+    return (read_keyed(spark, manifest_path, entries.schema)
+            .join(read_keyed(spark, metrics_path, metrics_schema), ["year", "month"]))
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A ``(year, month)``-keyed table, keys first; ``schema`` makes an empty table readable."""
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
@@ -235,6 +297,10 @@ def return_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts
 
 
+def station_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_balance(month_split(_trips(spark, base_dir)))
+
+
 def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{store_root(spark, 'trips_metrics', base_dir)}/_metrics"
     split = month_split(_trips(spark, base_dir))
@@ -292,6 +358,14 @@ RETURN_COUNTS_SQL = "WITH " + SPLIT_CTE + """
 SELECT year, month, return_name, count(*) AS count FROM s GROUP BY ALL
 """
 
+STATION_BALANCE_SQL = "WITH " + SPLIT_CTE + """
+SELECT year, month, station, count(*) FILTER (kind = 'd') AS departures,
+       count(*) FILTER (kind = 'r') AS returns, returns - departures AS net
+FROM (SELECT year, month, departure_name AS station, 'd' AS kind FROM s
+      UNION ALL SELECT year, month, return_name, 'r' FROM s)
+GROUP BY year, month, station
+"""
+
 MONTHLY_METRICS_SQL = "WITH " + SPLIT_CTE + """
 SELECT year, month, coalesce(sum(distance_m), 0) / 30 AS distance_day_m,
        coalesce(sum(duration_sec), 0) / 30 AS duration_day,

@@ -8,7 +8,7 @@ required name, so its state per period is constant in size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,9 +42,12 @@ def completeness_gate(arrivals: DataFrame, key_col: str = "object_key",
 
 def start_arrival_feed(notifications: DataFrame, arrivals_path: str, checkpoint: str,
                        message_col: str = "message", id_col: str = "message_id",
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Start streaming queue messages into the arrivals table; returns the running query.
 
+    ``after_batch`` is called once a micro-batch's keys are stored.
+
     Every record of every message is kept (not only the first of a batch).
     Each micro-batch overwrites its own ``batch_id`` partition, so a replay
     rewrites the same keys; repeated keys are harmless to the gate.
@@ -58,6 +61,8 @@ def start_arrival_feed(notifications: DataFrame, arrivals_path: str, checkpoint:
         (keys.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(arrivals_path))
+        if after_batch:
+            after_batch()
 
     writer = (notifications.writeStream.foreachBatch(batch)
               .option("checkpointLocation", checkpoint))

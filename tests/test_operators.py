@@ -11,8 +11,10 @@ from sparkwright.operators.aggregates import having_distinct, implication_check
 from sparkwright.operators.quantiles import exact_quantiles
 from sparkwright.operators.relational import rank_top_n, rows_at_max
 from sparkwright.operators.sets import multiset_equal
+from sparkwright.plans.apps import take_delivery
+from sparkwright.plans.trips import station_balance
 
-VECTOR = [1, 5, 6, 8, 4, 7, 8, 2, 3, 6, 9, 14, 4, 7, 8, 5]
+VECTOR = [7, 3, 20, 4, -2, 8, 5, 20, 0]
 
 
 def vector_cells(spark, values, matrix_id=0):
@@ -23,54 +25,54 @@ def vector_cells(spark, values, matrix_id=0):
 def test_negate_in_range_on_array(spark):
     df = spark.createDataFrame([(VECTOR,)], "a ARRAY<BIGINT>")
     got = df.select(negate_in_range_array("a")).first()[0]
-    assert got == [1, -5, -6, 8, -4, -7, 8, 2, 3, -6, 9, 14, -4, -7, 8, -5]
+    assert got == [-7, 3, 20, -4, -2, 8, -5, 20, 0]
 
 
 def test_zero_first_max_only_first(spark):
     got = ops.zero_first_max(vector_cells(spark, [3, 9, 1, 9])).orderBy("pos").collect()
     assert [r.v_out for r in got] == [3, 0, 1, 9]
     got = ops.zero_first_max(vector_cells(spark, VECTOR)).orderBy("pos").collect()
-    assert [r.v_out for r in got][11] == 0 and sum(r.v_out == 0 for r in got) == 1
+    assert [r.v_out for r in got] == [7, 3, 0, 4, -2, 8, 5, 20, 0]
 
 
 def test_diagonal_product_non_square_and_empty(spark):
-    rows = [(0, i, j, v) for i, row in enumerate([[1, 0, 1], [2, 0, 2], [3, 0, 3], [4, 4, 4]])
+    rows = [(0, i, j, v) for i, row in enumerate([[5, 9], [8, 0], [7, 7]])
             for j, v in enumerate(row)]
     rows += [(1, 0, 0, 0), (1, 0, 1, 5)]
     df = spark.createDataFrame(rows, "matrix_id BIGINT, i BIGINT, j BIGINT, v BIGINT")
     got = {r.matrix_id: r.product for r in ops.diagonal_product(df).collect()}
-    assert got == {0: 3.0, 1: 1.0}
+    assert got == {0: 5.0, 1: 1.0}
     rows = [(2, 0, 0, 2), (2, 1, 1, 3), (2, 2, 2, 0), (2, 1, 0, 7)]
     df = spark.createDataFrame(rows, "matrix_id BIGINT, i BIGINT, j BIGINT, v BIGINT")
     assert ops.diagonal_product(df).first().product == 6.0
 
 
 def test_multiset_equal_next(spark):
-    cells = vector_cells(spark, [1, 2, 2, 4], 0).unionByName(vector_cells(spark, [4, 2, 1, 2], 1)) \
-        .unionByName(vector_cells(spark, [4, 2, 1, 1], 2))
+    cells = vector_cells(spark, [7, 9, 7, 3], 0).unionByName(vector_cells(spark, [3, 7, 7, 9], 1)) \
+        .unionByName(vector_cells(spark, [3, 7, 9, 9], 2))
     got = {r.matrix_id: r.same for r in ops.multiset_equal_next(cells).collect()}
     assert got == {0: True, 1: False}
 
 
 def test_multiset_equal_tables(spark):
-    a = spark.createDataFrame([(1,), (2,), (2,), (4,)], "v INT")
-    b = spark.createDataFrame([(4,), (2,), (1,), (2,)], "v INT")
-    c = spark.createDataFrame([(4,), (2,), (1,)], "v INT")
+    a = spark.createDataFrame([(6,), (8,), (6,), (5,)], "v INT")
+    b = spark.createDataFrame([(8,), (6,), (5,), (6,)], "v INT")
+    c = spark.createDataFrame([(8,), (6,), (5,)], "v INT")
     assert multiset_equal(a, b).first().same is True
     assert multiset_equal(a, c).first().same is False
 
 
 def test_max_after_zero(spark):
-    got = ops.max_after_zero(vector_cells(spark, [6, 2, 0, 3, 0, 0, 5, 7, 0])).first()
-    assert got.max_after_zero == 5
+    got = ops.max_after_zero(vector_cells(spark, [0, 4, 9, 0, 0, 11, 30, 0])).first()
+    assert got.max_after_zero == 11
     none = ops.max_after_zero(vector_cells(spark, [1, 2, 0], 3)).first()
     assert none.max_after_zero is None
 
 
 def test_value_counts_total_not_runs(spark):
-    got = {r.v: r["count"] for r in ops.value_counts(vector_cells(spark, [2, 2, 2, 3, 3, 3, 5, 2]))
+    got = {r.v: r["count"] for r in ops.value_counts(vector_cells(spark, [9, 9, 1, 9, 1, 6]))
            .collect()}
-    assert got == {2: 4, 3: 3, 5: 1}
+    assert got == {9: 3, 1: 2, 6: 1}
 
 
 def test_matrix_rows(spark):
@@ -92,7 +94,7 @@ def test_non_constant_arrays(spark):
 
 def test_rank_top_n_keeps_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 4), (4, 3), (5, 2)], "id INT, n INT")
-    got = rank_top_n(df, [F.desc("n")], 3).orderBy("id").collect()
+    got = rank_top_n(df, "n", 3).orderBy("id").collect()
     assert [(r.id, r["rank"]) for r in got] == [(1, 1), (2, 1), (3, 3)]
 
 
@@ -199,3 +201,27 @@ def test_cells_round_trip_and_operators_on_arrays(spark):
     assert back == {1: VECTOR, 2: [6, 2, 0, 3, 0, 0, 5, 7, 0]}
     after = {r.matrix_id: r.max_after_zero for r in ops.max_after_zero(cells).collect()}
     assert after == {1: None, 2: 5}
+
+
+def test_rank_top_n_counts_null_as_the_smallest(spark):
+    df = spark.createDataFrame([(1, 4), (2, None), (3, None), (4, 9)], "id INT, n INT")
+    assert {(r.id, r.rank) for r in rank_top_n(df, "n", 3).collect()} == {(4, 1), (1, 2), (2, 3), (3, 3)}
+    assert rank_top_n(df.limit(0), "n", 3).count() == 0
+
+
+def test_a_delivery_is_taken_once(spark, tmp_path):
+    rows = "_id STRING, rating INT"
+    first = spark.createDataFrame([("a", 1), ("b", None), ("c", 3), ("c", 3)], rows)
+    second = spark.createDataFrame([("a", 2), ("b", None), ("c", 3), ("d", 4)], rows)
+    assert take_delivery(spark, first, str(tmp_path)).count() == 4
+    changes = take_delivery(spark, second, str(tmp_path)).collect()
+    assert {tuple(r) for r in changes} == {("a", 1, "DELETE", True), ("a", 2, "INSERT", True),
+                                           ("c", 3, "DELETE", False), ("d", 4, "INSERT", False)}
+    assert take_delivery(spark, second, str(tmp_path)).count() == 0
+
+
+def test_station_balance_counts_null_stations_and_round_trips(spark):
+    trips = spark.createDataFrame([(2018, 5, "A", "B"), (2018, 5, "A", "A"), (2018, 5, None, "A")],
+                                  "year INT, month INT, departure_name STRING, return_name STRING")
+    got = {tuple(r)[2:] for r in station_balance(trips).collect()}
+    assert got == {("A", 2, 2, 0), ("B", 0, 1, 1), (None, 1, 0, -1)}
