@@ -6,8 +6,8 @@ zero-padded): ``main.csv`` (the month's trips), ``departure.csv`` and
 are tables keyed by ``(year, month)``; an upsert replaces a month's whole item.
 
 Every step handles all months in one Spark job; nothing loops over months
-with its own scan. Monthly artifacts are a Spark dataset per month (a folder
-of part files), so a large month is written by many tasks.
+with its own scan. ``main.csv`` is a folder of part files, so a large month is
+written by many tasks; the two count artifacts are plain files.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def manifest(ready_periods: DataFrame, root: str) -> DataFrame:
 def published_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every published object under the monthly prefixes: period, artifact and part file."""
     listing = file_listing(spark, root)
-    object_key = F.regexp_extract("path", r"/([0-9]{1,2}-[0-9]{4}/[^/]+)/[^/]+$", 1)
+    object_key = F.regexp_extract("path", r"/([0-9]{1,2}-[0-9]{4}/[^/]+)(?:/[^/]+)?$", 1)
     year, month, artifact = split_period_key(object_key)
     return (listing.select(year.alias("year"), month.alias("month"), artifact.alias("artifact"),
                            "path", "length")

@@ -119,8 +119,9 @@ def publish_monthly(df: DataFrame, root: str, name: str, fmt: str = "csv",
     are left untouched. Returns the periods written.
 
     ``one_file_per_month`` first gathers each month's rows in one task (a
-    shuffle), which suits small aggregated artifacts; large datasets are
-    written straight from their own partitions, many tasks per month.
+    shuffle) and makes ``<name>`` a plain file, which suits small aggregated
+    artifacts; for large datasets ``<name>`` is a folder of part files, written
+    by many tasks per month.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -178,6 +179,11 @@ def _publish_periods(df: DataFrame, root: str, name: str, fmt: str, options: dic
         period, folder = item
         target = f"{root}/{period}/{name}"
         target_path = jvm.org.apache.hadoop.fs.Path(target)
+        if one_file_per_month:
+            [part] = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, target_path, False, True, conf)
+            return period
         if not fs.exists(target_path):
             fs.mkdirs(target_path.getParent())
             if fs.rename(folder, target_path):

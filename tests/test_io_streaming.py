@@ -375,3 +375,13 @@ def test_csv_scan_ragged_lines(spark):
         f.write("age,name,hours\n30,Ann\n41,Bo,7,extra\n,,\n")
     got = [tuple(r) for r in csv_scan(spark, path, "age INT, name STRING, hours INT").collect()]
     assert got == [(30, "Ann", None), (41, "Bo", 7), (None, None, None)]
+
+
+def test_small_monthly_artifacts_are_plain_files_that_reruns_replace(spark, tmp_path):
+    columns = "year INT, month INT, station STRING, count BIGINT"
+    for count in (1, 2):
+        rows = spark.createDataFrame([(2018, 5, "A, b", count), (2018, 5, None, 7), (2019, 12, "C", 3)], columns)
+        publish_monthly(rows, str(tmp_path), "departure.csv", one_file_per_month=True)
+        assert (tmp_path / "5-2018" / "departure.csv").is_file()
+        found = month_files_scan(spark, str(tmp_path), "departure.csv", "station STRING, count BIGINT")
+        assert {tuple(r) for r in found.collect()} == {(2018, 5, "A, b", count), (2018, 5, None, 7), (2019, 12, "C", 3)}
