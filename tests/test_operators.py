@@ -225,3 +225,10 @@ def test_station_balance_counts_null_stations_and_round_trips(spark):
                                   "year INT, month INT, departure_name STRING, return_name STRING")
     got = {tuple(r)[2:] for r in station_balance(trips).collect()}
     assert got == {("A", 2, 2, 0), ("B", 0, 1, 1), (None, 1, 0, -1)}
+
+
+def test_tied_rows_stay_in_their_partitions(spark):
+    tied = spark.range(0, 1000, 1, 4).withColumn("n", F.lit(5))
+    for kept in (rank_top_n(tied, "n", 1), rows_at_max(tied, "n")):
+        assert kept.count() == 1000
+        assert kept.select(F.spark_partition_id()).distinct().count() == 4

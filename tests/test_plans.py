@@ -40,8 +40,10 @@ def test_projection_is_pruned(spark, sf_dir):
 
 def test_limits_are_partial(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan_text(rentals.top_actors_job(spark, sf_dir))
-    assert "WindowGroupLimit" in plan_text(rentals.longest_rented_category_job(spark, sf_dir))
-    assert "WindowGroupLimit" in plan_text(rentals.top_category_actors_job(spark, sf_dir))
+    # The maximum is compared with each row in place, and only the few largest values are ranked.
+    longest = plan_text(rentals.longest_rented_category_job(spark, sf_dir))
+    assert "Window" not in longest and "SinglePartition" in longest
+    assert "TakeOrderedAndProject" in plan_text(rentals.top_category_actors_job(spark, sf_dir))
     youngest = plan_text(rooms.youngest_job(spark, sf_dir))
     assert "TakeOrderedAndProject" in youngest or "WindowGroupLimit" in youngest
 
