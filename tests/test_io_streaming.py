@@ -385,3 +385,25 @@ def test_small_monthly_artifacts_are_plain_files_that_reruns_replace(spark, tmp_
         assert (tmp_path / "5-2018" / "departure.csv").is_file()
         found = month_files_scan(spark, str(tmp_path), "departure.csv", "station STRING, count BIGINT")
         assert {tuple(r) for r in found.collect()} == {(2018, 5, "A, b", count), (2018, 5, None, 7), (2019, 12, "C", 3)}
+
+
+def test_months_are_released_once_over_several_runs(spark, tmp_path):
+    split = spark.createDataFrame([(2018, 5, 300.0, 60.0, None, 9.0), (2018, 6, 30.0, 30.0, 3.0, 3.0)],
+                                  "year INT, month INT, distance_m DOUBLE, duration_sec DOUBLE, "
+                                  "avg_speed_kmh DOUBLE, air_temperature_c DOUBLE")
+    queue, root = tmp_path / "queue", str(tmp_path / "store")
+    queue.mkdir()
+
+    def run(n, *keys):
+        # Made-up notifications, one message for each run.
+        bodies = [{"body": json.dumps({"Records": [{"s3": {"object": {"key": k}}}]})} for k in keys]
+        (queue / f"{n}.json").write_text(json.dumps({"message_id": n, "message": json.dumps({"Records": bodies})}))
+        stream = spark.readStream.schema("message_id BIGINT, message STRING").json(str(queue))
+        return {(r.month, r.distance_day_m, r.speed_day) for r in trips.release_on_arrival(stream, split, root).collect()}
+
+    assert run(1, "5-2018/main.csv", "5-2018/return.csv", "6-2018/main.csv") == set()
+    assert run(2, "5-2018/departure.csv") == {(5, 10.0, 0.0)}
+    written = sorted(glob.glob(f"{root}/_metrics/**/*.parquet", recursive=True))
+    assert run(3, "5-2018/departure.csv") == {(5, 10.0, 0.0)}
+    assert sorted(glob.glob(f"{root}/_metrics/**/*.parquet", recursive=True)) == written
+    assert [r.month for r in spark.read.parquet(f"{root}/_waiting").collect()] == [6]
