@@ -150,7 +150,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     design = labelled.select("text", "toxic").mapInArrow(features, "toxic int, features array<int>").toPandas()
     feature = np.concatenate([np.asarray(x, np.int64) for x in design["features"]])
     row = np.repeat(np.arange(len(design)), design["features"].map(len))
-    weights, bias = fit_logistic(feature, row, ratios[feature], design["toxic"].to_numpy(float), len(ratios))
+    target = design["toxic"].to_numpy(float)
+    # Few toxic rows among many clean ones would pull all scores down, so the rarer class counts more.
+    importance = np.where(target == 1, np.sqrt(clean / toxic), 1.0)
+    weights, bias = fit_logistic(feature, row, ratios[feature], target, len(ratios), importance / importance.mean())
     return ToxicityModel(model.codes, weights * ratios, bias)
 
 
