@@ -24,6 +24,7 @@ from sparkwright.sinks.files import ensure_table
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.change_feed import (
+    append_new_rows,
     parquet_stream,
     row_id,
     run_change_feed,
@@ -90,15 +91,13 @@ def layered_load(spark: SparkSession, catalogue: DataFrame, root: str,
 
 
 def _append_raw(rows: DataFrame, raw_path: str) -> None:
-    """Append catalogue rows that raw does not hold yet (by content)."""
-    keyed = rows.withColumn("__rid", row_id("raw-load", RAW_COLUMNS))
-    spark = rows.sparkSession
-    ensure_table(spark, raw_path, rows.schema)
-    if path_exists(spark, raw_path):
-        present = (spark.read.parquet(raw_path).select(row_id("raw-load", RAW_COLUMNS)
-                                                       .alias("__rid")))
-        keyed = keyed.join(present, "__rid", "left_anti")
-    keyed.drop("__rid").write.mode("append").parquet(raw_path)
+    """Append catalogue rows that raw does not hold yet, each with a hash of its content.
+
+    Later loads read only the hashes; the feeds read only the 19 columns.
+    """
+    keyed = rows.withColumn("CONTENT_HASH", row_id("raw-load", RAW_COLUMNS))
+    ensure_table(rows.sparkSession, raw_path, keyed.schema)
+    append_new_rows(keyed, raw_path, "CONTENT_HASH")
 
 
 def catalogue_changes(catalogue: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -207,24 +207,35 @@ def report_document(sections: DataFrame, path: str, fmt: str = "json",
     """Write report entries as one valid JSON or XML document.
 
     JSON: a single object whose keys are the sections, each an array of its
-    entries; ``names`` lists sections to write even if they have none. XML: ``<root_tag>`` wrapping one ``<row_tag>`` per entry. A
-    document is a single file, so its entries pass through one writer task;
-    use it for report-sized data, not for facts.
+    entries in the order of their fields, one entry a line; ``names`` lists
+    sections to write even if they have none. XML: ``<root_tag>`` wrapping one
+    ``<row_tag>`` per entry. A document is a single file, so one task writes it,
+    line by line; use it for report-sized data, not for facts.
     """
     if fmt == "json":
-        fields = [c for c in sections.columns if c != section_col]
-        grouped = (sections.groupBy(section_col)
-                   .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("entries")))
-        if names:
-            wanted = sections.sparkSession.createDataFrame([(n,) for n in names], f"{section_col} STRING")
-            grouped = wanted.join(grouped, section_col, "left").withColumn(
-                "entries", F.coalesce("entries", F.array().cast(grouped.schema["entries"].dataType)))
-        one = grouped.agg(F.map_from_entries(F.collect_list(F.struct(section_col, "entries")))
-                          .alias("doc"))
-        (one.select(F.to_json("doc").alias("value")).coalesce(1)
-         .write.mode("overwrite").text(path))
+        _json_lines(sections, section_col, names).write.mode("overwrite").text(path)
     elif fmt == "xml":
         (sections.coalesce(1).write.mode("overwrite").format("xml")
          .option("rootTag", root_tag).option("rowTag", row_tag).save(path))
     else:
         raise ValueError(f"unsupported report format: {fmt}")
+
+
+def _json_lines(sections: DataFrame, section_col: str, names: Sequence[str]) -> DataFrame:
+    """The lines of a JSON object of arrays, in order, in one partition."""
+    spark = sections.sparkSession
+    entry = F.struct(*[c for c in sections.columns if c != section_col])
+    entries = sections.select(F.lit(1).alias("part"), F.col(section_col).alias("section"), entry.alias("entry"))
+    heads = (entries.select("part", "section")
+             .union(spark.createDataFrame([(1, n) for n in names], "part INT, section STRING")).distinct())
+    ends = spark.createDataFrame([(0, None), (2, None)], "part INT, section STRING")
+    rows = entries.unionByName(heads.union(ends), allowMissingColumns=True)
+    # NULL entries sort first, so each section's head comes before its entries.
+    order = Window.orderBy("part", "section", "entry")
+    after_start, after_entry = F.lag("part").over(order) == 0, F.lag("entry").over(order).isNotNull()
+    name = F.btrim(F.to_json(F.array("section")), F.lit("[]"))
+    return rows.select(
+        F.when(F.col("part") == 0, "{")
+        .when(F.col("part") == 2, F.when(after_start, "}").otherwise("]}"))
+        .when(F.col("entry").isNull(), F.concat(F.when(after_start, "").otherwise("],"), name, F.lit(":[")))
+        .otherwise(F.concat(F.when(after_entry, ",").otherwise(""), F.to_json("entry"))).alias("value"))

@@ -241,6 +241,22 @@ def test_report_documents_parse(spark, sf_dir):
     assert len(parsed.getElementsByTagName("entry")) == sum(counts.values())
 
 
+def test_json_report_keeps_sections_without_entries_and_odd_texts(spark):
+    from sparkwright.sinks.files import report_document
+
+    def written(rows, names):
+        path = f"{scratch()}/doc.json"
+        report_document(spark.createDataFrame(rows, "report STRING, position INT, note STRING"), path, names=names)
+        [part] = glob.glob(f"{path}/part-*")
+        return json.load(open(part))
+
+    # Made-up notes with signs that JSON escapes.
+    rows = [('b"]', 2, "x"), ('b"]', 1, 'a "quoted"\nline'), ('b"]', 2, "x")]
+    assert written(rows, ["a", "c"]) == {
+        "a": [], 'b"]': [{"position": 1, "note": 'a "quoted"\nline'}, *[{"position": 2, "note": "x"}] * 2], "c": []}
+    assert written([], []) == {}
+
+
 def test_json_array_scan_ignores_extra_and_nulls_missing(spark):
     from sparkwright.sources.files import json_array_scan
 
