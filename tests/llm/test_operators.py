@@ -157,7 +157,10 @@ def test_training_order_round_trip(spark):
 def test_empty_tables(spark):
     docs = make(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    for result in (quality.quality(docs), toxicity.toxicity(docs, labels), simhash.near_duplicates(docs), mixing.mixture(docs),
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (fertility.MODEL_FILE, training_order.RANKS_FILE)]
+    for result in (fertility.judged(docs, vocabularies),
+                   training_order.write_shards(docs, new_folder(spark, "test-order"), vocabularies[1]),
+                   quality.quality(docs), toxicity.toxicity(docs, labels), simhash.near_duplicates(docs), mixing.mixture(docs),
                    language.languages(docs), pieces.encoded(docs, pieces.default_model_path()),
                    warc.archived_pages(spark.createDataFrame([], "page_id long, url string, html string")),
                    vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))):
