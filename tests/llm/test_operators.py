@@ -154,6 +154,17 @@ def test_training_order_round_trip(spark):
         assert ids[-1] == end and coder.decode(ids[:-1].tolist()) == (texts[r.doc_id] or "")
 
 
+def test_repeated_rows_and_null_ids_come_back_each(spark):
+    rows = [(i, t, "en", "s", "extra") for i, t in enumerate(ODD_TEXTS)] * 2 + [(None, words(1, 40), None, None, None)] * 2
+    docs = stored(spark.createDataFrame(rows, DOCS), "test-docs")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (None, 1), (2, None)], "doc_id long, toxic int")
+    model = pieces.default_model_path()
+    for result in (quality.quality(docs), toxicity.toxicity(docs, labels), simhash.near_duplicates(docs), mixing.mixture(docs),
+                   language.languages(docs), fertility.judged(docs, [model]), pieces.encoded(docs, model)):
+        ids = [r.doc_id for r in result.collect()]
+        assert sorted(ids, key=str) == sorted([r[0] for r in rows], key=str)
+
+
 def test_empty_tables(spark):
     docs = make(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
