@@ -29,6 +29,8 @@ GOOD, BAD, NOTHING = 1, 0, 2
 #: Bound of the training sample, for good and bad documents each.
 ROWS_PER_CLASS = 3_000
 BUCKETS = 1 << 16
+#: Share of good documents that a labeller votes bad, to start from.
+FALSE_ALARMS = 0.001
 #: Documents below this probability of being good are rejected.
 MIN_QUALITY = 0.3
 CACHED_WORDS = 200_000
@@ -87,20 +89,23 @@ def votes(text: bytes) -> int:
 def posterior(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability that documents with each row of votes are good, by expectation maximisation.
 
-    Each labeller has one accuracy on good and one on bad documents. They start
-    out alike: a good document seldom fails a check, and a bad one fails some.
+    Documents are good or of one kind of junk for each labeller, with the defect
+    that it looks for. Each kind has its own rates of bad votes, so one defect is
+    not outvoted by labellers that only miss theirs. ``FALSE_ALARMS`` and the
+    other starting rates count as much as some documents do.
     """
-    good, bad = patterns == GOOD, patterns == BAD
-    right_good, right_bad, share = np.full(patterns.shape[1], 0.98), np.full(patterns.shape[1], 0.3), 0.9
+    good, bad, n = patterns == GOOD, patterns == BAD, patterns.shape[1]
+    start = np.vstack([np.full(n, FALSE_ALARMS), np.where(np.eye(n), 0.95, 0.1)])
+    weight = np.vstack([np.full(n, 1 / FALSE_ALARMS), np.where(np.eye(n), 1000, 10)])
+    rates, shares = start, np.append(0.9, np.full(n, 0.1 / n))
     for _ in range(rounds):
-        like_good = np.log(share) + good @ np.log(right_good) + bad @ np.log(1 - right_good)
-        like_bad = np.log(1 - share) + good @ np.log(1 - right_bad) + bad @ np.log(right_bad)
-        likely = 1 / (1 + np.exp(np.clip(like_bad - like_good, -500, 500)))
-        a, b = likely * counts, (1 - likely) * counts
-        right_good = (a @ good + 9) / (a @ (good | bad) + 10)
-        right_bad = (b @ bad + 1) / (b @ (good | bad) + 5)
-        share = (a.sum() + 4) / (counts.sum() + 5)
-    return likely
+        like = np.log(shares) + bad @ np.log(rates).T + good @ np.log(1 - rates).T
+        likely = np.exp(like - like.max(1, keepdims=True))
+        likely /= likely.sum(1, keepdims=True)
+        docs = (likely * counts[:, None]).T
+        rates = (docs @ bad + weight * start) / (docs @ (good | bad) + weight)
+        shares = (docs.sum(1) + 1) / (counts.sum() + n + 1)
+    return likely[:, 0]
 
 
 class Features:

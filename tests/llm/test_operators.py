@@ -128,6 +128,20 @@ def test_quality_rejects_junk(spark):
     assert rows["kept"][:200].all() and not rows["kept"][200:230].any() and len(rows) == len(texts)
 
 
+def test_quality_rejects_each_kind_of_junk(spark):
+    # Made-up junk: every text has one defect only.
+    bank = [a + b for a in "lorem ipsum dolor amet elit magna aliqua quis nisi tempor".split() for b in ("", "is", "um", "et", "or")]
+    plain = [words(i, 80, bank) + "." for i in range(1000)]
+    junk = {"echoes": [" ".join(w for w in t.split()[:20] for _ in range(4)) for t in plain[:40]],
+            "symbols": [" ".join(w + "&&&" for w in t.split()) for t in plain[40:80]],
+            "tables": [t.replace(" ", " | ") for t in plain[80:120]],
+            "capitals": [t.upper() for t in plain[120:160]]}
+    rows = quality.quality(make(spark, [*plain, *sum(junk.values(), [])])).toPandas().sort_values("doc_id")
+    kept = rows["kept"].to_numpy()
+    assert kept[:1000].all()
+    assert {k: int(kept[1000 + 40 * i : 1040 + 40 * i].sum()) for i, k in enumerate(junk)} == dict.fromkeys(junk, 0)
+
+
 def test_fertility_base_measures(spark):
     again = "one two three four five six seven eight"
     folder = os.environ["TOKENIZER_DIR"]
