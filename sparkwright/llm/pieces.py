@@ -25,7 +25,7 @@ from sparkwright.sources import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 MARKS = SPACE + "\n"
-#: In front of a word that follows no space; a noncharacter, which texts do not hold.
+#: In front of a word that follows no space; a noncharacter, which few texts hold.
 NO_SPACE = "\uffff"
 NO_PAIR = np.iinfo(np.int32).max
 #: Words kept by a worker before its cache starts anew (a bound on memory, not on input).
@@ -215,7 +215,7 @@ class PieceEncoder:
             return []
         if self.only_spaces_change:
             words = text.replace("\n", " \n").split(" ")
-            if "" not in words and SPACE not in text:
+            if "" not in words and SPACE not in text and NO_SPACE not in text:
                 return words
             text = SPACE + text.replace(" ", SPACE)
         else:

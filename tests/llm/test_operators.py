@@ -30,7 +30,8 @@ def words(seed, n, bank="lorem ipsum dolor sit amet elit sed do tempor magna ali
 
 
 def test_ids_and_texts_equal_the_library(spark):
-    texts = ODD_TEXTS + [" " * 40 + "x", "aaaaaaa " * 30, "the▁▁ cat", "\n\n a"]
+    texts = ODD_TEXTS + [" " * 40 + "x", "aaaaaaa " * 30, "the▁▁ cat", "\n\n a",
+                         "a \uffffb", "\uffffa b", "a\n\uffff b\uffff", "\uffff"]
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model_path())
     for row in pieces.encoded(make(spark, texts), pieces.default_model_path()).collect():
         ids = library.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
