@@ -2,9 +2,10 @@
 
 Public vocabularies are fitted to natural text. On text unlike it they need
 more tokens for each character, fall back to single bytes, or give a token
-stream of unusually low or high entropy. Each script has bands for these
-measures; a document outside a band in any vocabulary is rejected. Plain rules
-on length and repetition come first.
+stream of unusually low or high entropy. Each vocabulary has bands for these
+measures in each language and script, set from their spread over all documents;
+fixed limits of the script hold besides. A document outside a band in any
+vocabulary is rejected. Plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.pieces import MODEL_FILE, blocks
+from sparkwright.llm.storage import stored
 from sparkwright.sources import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,11 +32,17 @@ MOST_REPEATED = 0.3
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 CACHED_WORDS = 400_000
+#: Bands end so many times the middle half's width beyond it.
+FENCE = 3.0
+#: The middle half counts as this wide at least, since some measures hardly vary.
+LEAST_WIDTH = 0.02
+#: Documents that a language or script needs for bands of its own.
+LEAST_DOCUMENTS = 50
 
 
 @dataclass(frozen=True)
 class Band:
-    """Limits of one script. Entropy is in bits and held against that of as many different tokens."""
+    """Fixed limits of one script. Entropy is in bits and held against that of as many different tokens."""
 
     least_chars: float  # per token
     most_chars: float
@@ -136,7 +144,8 @@ class Rules:
         document, places = np.repeat(np.arange(len(texts)), lengths), self.places(split)
         base = [base_measures(t, words) for t, words in zip(texts, split)]
         chars = np.array([b[1] for b in base], float) + lengths  # with the space in front of each word
-        bands = [BANDS[script(t)] for t in texts]
+        scripts = [script(t) for t in texts]
+        bands = [BANDS[s] for s in scripts]
         inside = np.ones(len(texts), bool)
         measured = []
         for v in self.vocabularies:
@@ -147,15 +156,16 @@ class Rules:
                        for b, c, s, e in zip(bands, per_token, share, entropy)]
             measured.append((per_token, share, entropy))
         per_token, share, entropy = (np.stack(m) for m in zip(*measured))
-        return [(*b, failed := b[0] < MIN_WORDS or b[4] > MOST_REPEATED * b[0], bool(not failed and ok), float(c), float(s), float(e))
-                for b, ok, c, s, e in zip(base, inside, per_token.min(0), share.max(0), entropy.min(0))]
+        every = np.stack([x for m in measured for x in m], axis=1).tolist()
+        return [(*b, failed := b[0] < MIN_WORDS or b[4] > MOST_REPEATED * b[0], bool(not failed and ok), float(c), float(s), float(e), name, m)
+                for b, ok, c, s, e, name, m in zip(base, inside, per_token.min(0), share.max(0), entropy.min(0), scripts, every)]
 
 
 RESULT = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, base_failed: boolean, "
-          "kept: boolean, chars_per_token: double, byte_share: double, token_entropy: double>")
+          "kept: boolean, chars_per_token: double, byte_share: double, token_entropy: double, script: string, measures: array<double>>")
 _FIELDS = [("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
            ("n_repeat_words", pa.int64()), ("base_failed", pa.bool_()), ("kept", pa.bool_()), ("chars_per_token", pa.float64()),
-           ("byte_share", pa.float64()), ("token_entropy", pa.float64())]
+           ("byte_share", pa.float64()), ("token_entropy", pa.float64()), ("script", pa.string()), ("measures", pa.list_(pa.float64()))]
 
 
 def base_measures(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]:
@@ -199,8 +209,26 @@ def _rules(files: tuple[tuple[str, bytes], ...]) -> Rules:
     return Rules(files)
 
 
+def spread_bands(measured: DataFrame, n_measures: int) -> DataFrame:
+    """``script, lang, bands``: the lowest and highest usual value of each of the ``measures``.
+
+    Languages with few documents have the bands of their script, and null where it has few, too.
+    """
+    def band(i: int):
+        ends = F.percentile_approx(F.col("measures")[i], [0.25, 0.75], 1000)
+        width = FENCE * F.greatest(ends[1] - ends[0], F.lit(LEAST_WIDTH))
+        return F.struct((ends[0] - width).alias("low"), (ends[1] + width).alias("high"))
+
+    def bands(*keys: str, name: str) -> DataFrame:
+        found = measured.where("not base_failed").groupBy(*keys).agg(F.count("*").alias("n"), F.array(*map(band, range(n_measures))).alias("found"))
+        return found.select(*keys, F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("found")).alias(name))
+
+    return (bands("script", "lang", name="own").join(bands("script", name="shared"), "script")
+            .select("script", "lang", F.coalesce("own", "shared").alias("bands")))
+
+
 def judged(docs: DataFrame, vocabulary_paths: list[str]) -> DataFrame:
-    """``doc_id`` and the columns of ``RESULT`` for every row of ``docs``.
+    """``doc_id`` and the measures and verdict of every row of ``docs``.
 
     ``chars_per_token``, ``byte_share`` and ``token_entropy`` are the worst over
     the vocabularies. Null texts are empty; they have no words and fail.
@@ -217,7 +245,16 @@ def judged(docs: DataFrame, vocabulary_paths: list[str]) -> DataFrame:
         columns = [*zip(*rows)] if rows else [()] * len(_FIELDS)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, _FIELDS)], [n for n, _ in _FIELDS])
 
-    return docs.select("doc_id", judge(F.col("text")).alias("found")).select("doc_id", "found.*")
+    measured = stored(docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), judge(F.col("text")).alias("found"))
+                      .select("doc_id", "lang", "found.*"), "fertility")
+    bands = stored(spread_bands(measured, 3 * len(files)), "fertility-bands")
+    usual = F.lit(True)
+    for i in range(0, 3 * len(files), 3):
+        chars, share, entropy = (F.col("measures")[i + k] for k in range(3))
+        usual &= (chars.between(F.col("bands")[i]["low"], F.col("bands")[i]["high"])
+                  & (share <= F.col("bands")[i + 1]["high"]) & (entropy >= F.col("bands")[i + 2]["low"]))
+    return (measured.join(bands, ["script", "lang"], "left").withColumn("kept", F.col("kept") & F.coalesce(usual, F.lit(True)))
+            .select("doc_id", *[name for name, _ in _FIELDS[:-2]]))
 
 
 def fertility_job(spark: SparkSession, sf_dir: str) -> DataFrame:

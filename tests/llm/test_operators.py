@@ -153,6 +153,17 @@ def test_fertility_base_measures(spark):
     assert rows["base_failed"].tolist() == [True, True, True, False]
 
 
+def test_fertility_rejects_symbols_stuck_to_words(spark):
+    # Made-up junk: ordinary words with symbols at their ends.
+    bank = "the house water people number would other which their about many then these some could time look write more day".split()
+    plain = [words(i, 40, bank) for i in range(300)]
+    junk = [" ".join(w + "&$%#*"[k % 5] * 3 for k, w in enumerate(t.split())) for t in plain[:30]]
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (fertility.MODEL_FILE, fertility.RANKS_FILE)]
+    for langs in (["en"] * 330, [None if i % 2 else f"l{i}" for i in range(330)]):
+        rows = fertility.judged(make(spark, plain + junk, langs), vocabularies).toPandas().sort_values("doc_id")
+        assert not rows["base_failed"].any() and rows["kept"].to_numpy()[:300].all() and not rows["kept"].to_numpy()[300:].any()
+
+
 def test_training_order_round_trip(spark):
     for n in (1, 2, 3, 17, 1000):
         assert sorted(training_order.feistel(np.arange(n), n)) == list(range(n))
