@@ -58,9 +58,10 @@ def word_ids(text: bytes) -> tuple[np.ndarray, pa.Array]:
 
 def _neighbours(ids: np.ndarray, step: int) -> np.ndarray:
     """The word behind each position, once positions are sorted by their word and the next ones in direction ``step``."""
-    second = np.roll(ids, -step).astype(np.int64)
-    pair = np.unique(ids * (np.int64(ids.max()) + 1) + second, return_inverse=True)[1]
-    return np.roll(ids, step)[np.argsort(pair * (np.int64(ids.max()) + 1) + np.roll(ids, -2 * step), kind="stable")]
+    place = order = np.arange(len(ids))
+    for ahead in (2, 1, 0):
+        order = order[np.sort(np.roll(ids, -ahead * step)[order] * np.int64(len(ids)) + place) % len(ids)]
+    return np.roll(ids, step)[order]
 
 
 class PhraseIndex:
@@ -82,21 +83,22 @@ class PhraseIndex:
     def extended(self, found: dict, side: str) -> dict:
         """All phrases with one more word on ``side``."""
         other = "left" if side == "right" else "right"
+        if "last" in found:  # where they begin on the side that grew last is looked up only now, for those still wanted
+            found = found | {found["last"]: np.searchsorted(self.sorted[found["last"]], found[found["last"]])}
         begin = np.cumsum(found["size"]) - found["size"]
         row = np.repeat(np.arange(len(begin)), found["size"])
         word = self.side[side][np.arange(len(row)) + (found[side] - begin)[row]]
         key, size = np.unique(row * self.words + word, return_counts=True)
         row, word = key // self.words, key % self.words
         smaller = np.cumsum(size) - size - begin[row]
-        start = np.searchsorted(self.sorted[side], word * len(self.side[side]) + found[side][row])
         phrase = found["phrase"][row]
-        longer = {side: start, other: found[other][row] + smaller, "size": size,
+        longer = {side: word * len(self.side[side]) + found[side][row], other: found[other][row] + smaller, "size": size,
                   "phrase": np.column_stack([phrase, word] if side == "right" else [word, phrase])}
-        return _only(longer, word > 0)
+        return _only(longer, word > 0) | {"last": side}
 
 
 def _only(found: dict, keep: np.ndarray) -> dict:
-    return {name: values[keep] for name, values in found.items()}
+    return {name: values if name == "last" else values[keep] for name, values in found.items()}
 
 
 def _hashes(phrases: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
@@ -125,9 +127,11 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in texts.items():
             ids, words = word_ids(b"\n".join(some))
             if len(words):
+                seed = xxhash.xxh64_intdigest(lang)
+                hashes = np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": [lang], "n_words": [np.count_nonzero(ids)], "words": pa.array([words.to_pylist()], pa.list_(pa.binary())),
-                    "before": [_neighbours(ids, 1).tobytes()], "after": [_neighbours(ids, -1).tobytes()]})
+                    "lang": [lang], "n_words": [np.count_nonzero(ids)], "words": pa.ListArray.from_arrays([0, len(words)], words),
+                    "hashes": [hashes.tobytes()], "before": [_neighbours(ids, 1).tobytes()], "after": [_neighbours(ids, -1).tobytes()]})
         texts.clear()
 
     for batch in batches:
@@ -144,8 +148,7 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _phrases(row: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterator[tuple[dict, np.ndarray]]:
     """The phrases of one index by length, and their hashes; the last length is not yet checked against a bitmap."""
     index = PhraseIndex(np.frombuffer(row["before"], np.int32), np.frombuffer(row["after"], np.int32))
-    seed = xxhash.xxh64_intdigest(row["lang"])
-    word_hashes = np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in row["words"])], np.uint64)
+    word_hashes = np.frombuffer(row["hashes"], np.uint64)
     found = index.single()
     for length in range(1, most_words + 1):
         if length > 1:
@@ -175,7 +178,7 @@ def _bitmap(indexes: DataFrame, bitmaps: list[np.ndarray], min_count: int, map_b
             for i in range(0, len(hashes), 1 << 16):
                 yield pa.RecordBatch.from_arrays([hashes[i : i + (1 << 16)].view(np.int64), found["size"][i : i + (1 << 16)]], ["hash", "n"])
 
-    frequent = indexes.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    frequent = indexes.drop("words").mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     last = (1 << map_bits) - 1
     bits = frequent.select(F.explode(F.array(F.col("hash").bitwiseAND(last), F.shiftrightunsigned("hash", 32).bitwiseAND(last))).alias("bit"))
     groups = (bits.groupBy(F.shiftright("bit", 6).alias("place"))
@@ -189,7 +192,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: i
     """``lang, phrase, a`` of all phrases of up to ``most_words`` (4 at most) words that occur ``min_count`` times, and ``lang, n`` of all words."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     indexes = stored(docs.select(lang, F.col("text").cast("binary").alias("text")).mapInArrow(
-        _indexed, "lang string, n_words long, words array<binary>, before binary, after binary"), "phrase-indexes")
+        _indexed, "lang string, n_words long, words array<binary>, hashes binary, before binary, after binary"), "phrase-indexes")
     bitmaps: list[np.ndarray] = []
     while len(bitmaps) < most_words - 1:
         bitmaps.append(_bitmap(indexes, bitmaps, min_count, map_bits))
