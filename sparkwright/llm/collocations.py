@@ -14,7 +14,8 @@ phrase pass, never lose a frequent one. The final counts are by text, not hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm.storage import stored
+from sparkwright.llm.storage import new_folder, open_folder, stored
 from sparkwright.sources import read_table
 
 MOST_WORDS = 4
@@ -32,10 +33,13 @@ MIN_COUNT = 30
 ABSORBED_PERCENT = 80
 BEST = 2000
 #: Bytes of text in one index, at about.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: Bits of the map of phrases that may be frequent, as a power of two.
 MAP_BITS = 27
 
+INDEX = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary())),
+                   ("hashes", pa.binary()), ("before", pa.binary()), ("after", pa.binary())])
+
 BREAKS = b".,;:!?\n\v\f\r"
 #: Every byte as it counts: A-Z in lower case, breaks as a line break, a tab as a space.
 BYTES = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")), np.uint8)
@@ -102,60 +106,99 @@ def _only(found: dict, keep: np.ndarray) -> dict:
 
 
 def _hashes(phrases: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+    """32 bits for each phrase: short to shuffle, and phrases that share them can only pass together."""
     out = np.zeros(len(phrases), np.uint64)
     for column in phrases.T:
         out = (out ^ word_hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
-    return out
+    return out >> np.uint64(32)
 
 
 def _may_be_frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """Whether both bits of each hash are set."""
-    bits = np.uint64(len(bitmap) * 64 - 1)
-    hit = np.ones(len(hashes), bool)
-    for place in (hashes & bits, (hashes >> np.uint64(32)) & bits):
-        hit &= (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return hit
+    """Whether the bit of each hash is set."""
+    place = hashes & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An index for every shard of a language's texts."""
-    texts: dict[str, list[bytes]] = {}
-    held = 0
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+    """Each language, its texts as word ids, the words and their hashes, for about as much text as one index takes."""
+    held: dict[str, list[bytes]] = {}
+    size = 0
 
-    def indexes() -> Iterator[pa.RecordBatch]:
-        for lang, some in texts.items():
+    def shards() -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+        for lang, some in held.items():
             ids, words = word_ids(b"\n".join(some))
             if len(words):
                 seed = xxhash.xxh64_intdigest(lang)
-                hashes = np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [lang], "n_words": [np.count_nonzero(ids)], "words": pa.ListArray.from_arrays([0, len(words)], words),
-                    "hashes": [hashes.tobytes()], "before": [_neighbours(ids, 1).tobytes()], "after": [_neighbours(ids, -1).tobytes()]})
-        texts.clear()
+                yield lang, ids, words, np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
+        held.clear()
 
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             value = text.as_py() or b""
-            texts.setdefault(lang, []).append(value)
-            held += len(value)
-            if held >= SHARD_BYTES:
-                yield from indexes()
-                held = 0
-    yield from indexes()
-
-
-def _phrases(row: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterator[tuple[dict, np.ndarray]]:
-    """The phrases of one index by length, and their hashes; the last length is not yet checked against a bitmap."""
-    index = PhraseIndex(np.frombuffer(row["before"], np.int32), np.frombuffer(row["after"], np.int32))
-    word_hashes = np.frombuffer(row["hashes"], np.uint64)
-    found = index.single()
-    for length in range(1, most_words + 1):
-        if length > 1:
-            side = "right" if length % 2 == 0 else "left"
-            found = index.extended(found, side)
-            new_part = found["phrase"][:, 1:] if side == "right" else found["phrase"][:, :-1]
-            found = _only(found, _may_be_frequent(_hashes(new_part, word_hashes), bitmaps[length - 2]))
+            held.setdefault(lang, []).append(value)
+            size += len(value)
+            if size >= SHARD_BYTES:
+                yield from shards()
+                size = 0
+    yield from shards()
+
+
+def write_indexes(docs: DataFrame, folder: str, frequent: np.ndarray) -> DataFrame:
+    """Write the indexes of ``docs(lang, text)`` to files, one for each task; returns ``file, lang, n_words`` of each.
+
+    Words that are not ``frequent`` end a piece of text, as no phrase to find
+    holds them; ``n_words`` counts them too. An index is read back as a whole
+    and by one task, so it needs no place in a table's rows.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_folder(folder)
+        name, out = f"{uuid.uuid4().hex}.arrow", None
+        for lang, ids, words, hashes in _shards(batches):
+            keep = _may_be_frequent(_hashes(np.arange(len(hashes))[:, None], hashes), frequent)
+            keep[0] = False
+            n_words, ids = np.count_nonzero(ids), (np.cumsum(keep, dtype=np.int32) * keep)[ids]
+            ids = np.append(ids[(ids > 0) | (np.roll(ids, 1) > 0)], np.int32(0))
+            words = words.filter(pa.array(keep[1:]))
+            if out is None:
+                stream = store.open_output_stream(f"{base}/{name}", compression=None)
+                out = pa.ipc.new_file(stream, INDEX, options=pa.ipc.IpcWriteOptions(compression="zstd"))
+            arrays = np.append(hashes[:1], hashes[keep]), _neighbours(ids, 1), _neighbours(ids, -1)
+            out.write_batch(pa.RecordBatch.from_arrays(
+                [pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], words), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], schema=INDEX))
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([lang]), pa.array([n_words])], ["file", "lang", "n_words"])
+        if out:
+            out.close()
+            stream.close()
+
+    return stored(docs.mapInArrow(write, "file string, lang string, n_words long"), "phrase-indexes")
+
+
+def read_indexes(files: Iterator[pa.RecordBatch], folder: str, with_words: bool) -> Iterator[dict]:
+    """The indexes of the listed files, one at a time."""
+    store, base = open_folder(folder)
+    fields = [i for i, name in enumerate(INDEX.names) if with_words or name != "words"]
+    for batch in files:
+        for name in batch["file"].to_pylist():
+            with store.open_input_file(f"{base}/{name}") as stream:
+                found = pa.ipc.open_file(stream, options=pa.ipc.IpcReadOptions(included_fields=fields))
+                for i in range(found.num_record_batches):
+                    index = found.get_batch(i)
+                    yield {column: index[column][0] for column in index.schema.names}
+
+
+def _phrases(index: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterator[tuple[dict, np.ndarray]]:
+    """The phrases of an index by length, and their hashes; bitmap i tells which of i + 1 words may be frequent."""
+    order = PhraseIndex(*(np.frombuffer(index[side].as_buffer(), np.int32) for side in ("before", "after")))
+    word_hashes = np.frombuffer(index["hashes"].as_buffer(), np.uint64)
+    found = order.single()
+    yield found, _hashes(found["phrase"], word_hashes)
+    for length in range(2, most_words + 1):
+        side = "right" if length % 2 == 0 else "left"
+        found = order.extended(found, side)
+        new_part = found["phrase"][:, 1:] if side == "right" else found["phrase"][:, :-1]
+        found = _only(found, _may_be_frequent(_hashes(new_part, word_hashes), bitmaps[length - 2]))
         hashes = _hashes(found["phrase"], word_hashes)
         if length <= len(bitmaps):
             keep = _may_be_frequent(hashes, bitmaps[length - 1])
@@ -163,24 +206,16 @@ def _phrases(row: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterator[
         yield found, hashes
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(len(batch)):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
-def _bitmap(indexes: DataFrame, bitmaps: list[np.ndarray], min_count: int, map_bits: int) -> np.ndarray:
-    """The bitmap of phrases one word longer than those of the last of ``bitmaps``."""
+def _bitmap(rows: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], min_count: int, map_bits: int) -> np.ndarray:
+    """A bitmap of the hashes that ``counts`` finds at least ``min_count`` times in all of ``rows``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            *_, (found, hashes) = _phrases(row, bitmaps, len(bitmaps) + 1)
+        for hashes, n in counts(batches):
             for i in range(0, len(hashes), 1 << 16):
-                yield pa.RecordBatch.from_arrays([hashes[i : i + (1 << 16)].view(np.int64), found["size"][i : i + (1 << 16)]], ["hash", "n"])
+                yield pa.RecordBatch.from_arrays([hashes[i : i + (1 << 16)].view(np.int64), n[i : i + (1 << 16)]], ["hash", "n"])
 
-    frequent = indexes.drop("words").mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    last = (1 << map_bits) - 1
-    bits = frequent.select(F.explode(F.array(F.col("hash").bitwiseAND(last), F.shiftrightunsigned("hash", 32).bitwiseAND(last))).alias("bit"))
+    frequent = rows.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bits = frequent.select(F.col("hash").bitwiseAND((1 << map_bits) - 1).alias("bit"))
     groups = (bits.groupBy(F.shiftright("bit", 6).alias("place"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (map_bits - 6), np.uint64)
@@ -190,24 +225,36 @@ def _bitmap(indexes: DataFrame, bitmaps: list[np.ndarray], min_count: int, map_b
 
 def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: int = MIN_COUNT, map_bits: int = MAP_BITS) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, a`` of all phrases of up to ``most_words`` (4 at most) words that occur ``min_count`` times, and ``lang, n`` of all words."""
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    indexes = stored(docs.select(lang, F.col("text").cast("binary").alias("text")).mapInArrow(
-        _indexed, "lang string, n_words long, words array<binary>, hashes binary, before binary, after binary"), "phrase-indexes")
-    bitmaps: list[np.ndarray] = []
+    folder = new_folder(docs.sparkSession, "phrase-index-files")
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, ids, _, hashes in _shards(batches):
+            yield _hashes(np.arange(1, len(hashes))[:, None], hashes), np.bincount(ids, minlength=len(hashes))[1:]
+
+    bitmaps = [_bitmap(texts, words, min_count, map_bits)]
+    indexes = write_indexes(texts, folder, bitmaps[0])
+    names = indexes.select("file").distinct()
+    files = names.repartition(max(1, names.count()))
+
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for index in read_indexes(batches, folder, with_words=False):
+            *_, (found, hashes) = _phrases(index, bitmaps, len(bitmaps) + 1)
+            yield hashes, found["size"]
+
     while len(bitmaps) < most_words - 1:
-        bitmaps.append(_bitmap(indexes, bitmaps, min_count, map_bits))
+        bitmaps.append(_bitmap(files, longest, min_count, map_bits))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            words = pa.array(row["words"], pa.binary())
-            for found, _ in _phrases(row, bitmaps, most_words):
+        for index in read_indexes(batches, folder, with_words=True):
+            for found, _ in _phrases(index, bitmaps, most_words):
                 for i in range(0, len(found["size"]), 1 << 16):
-                    parts = [words.take(pa.array(column - 1)) for column in found["phrase"][i : i + (1 << 16)].T]
+                    parts = [index["words"].values.take(pa.array(column - 1)) for column in found["phrase"][i : i + (1 << 16)].T]
                     phrase = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.repeat(row["lang"], len(phrase)), phrase, pa.array(found["size"][i : i + (1 << 16)])],
+                    yield pa.RecordBatch.from_arrays([pa.repeat(index["lang"].as_py(), len(phrase)), phrase, pa.array(found["size"][i : i + (1 << 16)])],
                                                      ["lang", "phrase", "a"])
 
-    phrases = (indexes.mapInArrow(named, "lang string, phrase string, a long")
+    phrases = (files.mapInArrow(named, "lang string, phrase string, a long")
                .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
     return stored(phrases, "phrases"), indexes.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
