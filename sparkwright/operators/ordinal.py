@@ -24,14 +24,13 @@ def with_source_position(df: DataFrame, out: str = "index") -> DataFrame:
 
 
 def with_record_position(df: DataFrame, staging: str, out: str = "index") -> DataFrame:
-    """``df`` (a scan of files read whole, such as multi-line CSV) plus each record's 0-based position.
+    """``df`` (a CSV scan with ``positions``) plus each record's 0-based position in its input.
 
-    Such files have no row index. Their records are numbered as they are read
-    and stored once at ``staging``, a new path, so that the numbers stay.
+    The records are stored once at ``staging``, a new path, as they are counted first.
     """
-    (df.select("*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__row"))
-     .write.parquet(staging))
-    return _placed(df.sparkSession.read.parquet(staging), len(df.inputFiles()), out)
+    df.write.parquet(staging)
+    stored = df.sparkSession.read.schema(df.schema).parquet(staging)
+    return _placed(stored, stored.select("__file").distinct().count(), out)
 
 
 def _placed(located: DataFrame, n_files: int, out: str) -> DataFrame:

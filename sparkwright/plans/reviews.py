@@ -42,7 +42,8 @@ def clean_and_store(spark: SparkSession, path: str, target: str) -> DataFrame:
 
 def clean_export(spark: SparkSession, path: str, staging: str, target: str) -> DataFrame:
     """The same for a CSV export; its numbered records are kept at ``staging``, a new path."""
-    records = csv_scan(spark, path, ", ".join(f"`{c}` STRING" for c in REVIEW_COLUMNS), EXPORT_NA_VALUES, multi_line=True)
+    records = csv_scan(spark, path, ", ".join(f"`{c}` STRING" for c in REVIEW_COLUMNS), EXPORT_NA_VALUES,
+                       multi_line=True, positions=True)
     return _store(with_record_position(records, staging), target)
 
 

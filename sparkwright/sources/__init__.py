@@ -8,9 +8,11 @@ from sparkwright.sources.files import (
     month_files_scan,
     numeric_text_scan,
 )
+from sparkwright.sources.csv_types import csv_profile, load_exports, typed_csv_scan
 from sparkwright.sources.jdbc import jdbc_scan
 
 __all__ = [
     "read_table", "read_tables", "csv_scan", "file_listing", "json_array_scan",
     "month_files_scan", "numeric_text_scan", "jdbc_scan",
+    "csv_profile", "load_exports", "typed_csv_scan",
 ]
