@@ -43,6 +43,21 @@ def max_after_zero(cells: DataFrame, key: str = "matrix_id", pos: str = "pos",
     return cells.select(key).distinct().join(best, key, "left")
 
 
+def cross_pairs(cells: DataFrame, most: int, key: str = "matrix_id", pos: str = "pos", v: str = "v") -> DataFrame:
+    """All ordered pairs of a short vector's cells, each with itself too: ``left_pos, right_pos, left_v, right_v``.
+
+    A vector has at most ``most`` cells, one each at positions from 0; any other
+    position is an error. So a vector fits in one row, and its pairs are made
+    within that row, without a join.
+    """
+    place = F.when((F.col(pos) >= 0) & (F.col(pos) < most), F.col(pos)).otherwise(
+        F.raise_error(F.concat(F.lit(f"a vector has over {most} cells: position "), F.col(pos).cast("string"))).cast(cells.schema[pos].dataType))
+    vectors = cells.groupBy(key).agg(F.collect_list(F.struct(place.alias("pos"), F.col(v).alias("v"))).alias("cells"))
+    pairs = F.flatten(F.transform("cells", lambda a: F.transform("cells", lambda b: F.struct(
+        a["pos"].alias("left_pos"), b["pos"].alias("right_pos"), a["v"].alias("left_v"), b["v"].alias("right_v")))))
+    return vectors.select(key, F.inline(pairs))
+
+
 def value_counts(cells: DataFrame, v: str = "v") -> DataFrame:
     """Each distinct value with its total number of occurrences."""
     return cells.groupBy(v).agg(F.count(F.lit(1)).alias("count"))

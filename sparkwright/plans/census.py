@@ -81,17 +81,19 @@ def high_earners_by_marriage(people: DataFrame, married=MARRIED) -> DataFrame:
 
 
 def max_hours(people: DataFrame) -> DataFrame:
-    """Largest weekly hours, how many work them, how many of those earn ``>50K``.
+    """Largest weekly hours, how many work them, how many of those earn ``>50K``: always one row.
 
     Rows are first counted per hours value (a tiny aggregate), then the top
-    value is picked from it: one scan, no second pass for the maximum.
+    value is picked from it: one scan, no second pass for the maximum. If no
+    hours are known, the counts are 0 and the other columns NULL.
     """
     per_hours = (people.where(F.col("hours_per_week").isNotNull())
-                 .groupBy("hours_per_week")
+                 .groupBy(F.col("hours_per_week").alias("max_hours"))
                  .agg(F.count(F.lit(1)).alias("workers"), F.count_if(_high()).alias("high_earners")))
-    top = per_hours.orderBy(F.desc("hours_per_week")).limit(1)
-    return top.select(F.col("hours_per_week").alias("max_hours"), "workers", "high_earners",
-                      (F.col("high_earners") / F.col("workers")).alias("share"))
+    top = per_hours.agg(F.max(F.struct("max_hours", "workers", "high_earners")).alias("top"))
+    return top.select("top.max_hours", F.coalesce("top.workers", F.lit(0)).alias("workers"),
+                      F.coalesce("top.high_earners", F.lit(0)).alias("high_earners"),
+                      (F.col("top.high_earners") / F.col("top.workers")).alias("share"))
 
 
 def hours_by_country(people: DataFrame) -> DataFrame:
@@ -271,11 +273,10 @@ FROM census
 """
 
 MAX_HOURS_SQL = """
-SELECT hours_per_week AS max_hours, count(*) AS workers,
+SELECT max(hours_per_week) AS max_hours, count(*) AS workers,
        count(*) FILTER (WHERE salary = '>50K') AS high_earners,
-       count(*) FILTER (WHERE salary = '>50K') / count(*) AS share
+       count(*) FILTER (WHERE salary = '>50K') / nullif(count(*), 0) AS share
 FROM census WHERE hours_per_week = (SELECT max(hours_per_week) FROM census)
-GROUP BY hours_per_week
 """
 
 HOURS_BY_COUNTRY_SQL = """

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.functions.time import parse_iso_timestamp
+from sparkwright.operators.arrays import cross_pairs
 from sparkwright.plans import apps, census, logs, rentals, rooms, trips
 from sparkwright.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows
@@ -221,3 +224,22 @@ def test_rooms_from_json_arrays(spark):
         (10, "2001-02-03 04:05:06"), (13, "2000-01-01 00:00:00")]
     rejected = {r.student_id: r.violations for r in spark.read.parquet(f"{root}/tables/rejected_students").collect()}
     assert rejected == {11: ["null_birthday"], 12: ["null_name"]}
+
+
+def test_a_date_ends_with_its_seconds(spark):
+    texts = ["2017-01-01 00:00:00", "2017-01-01T00:00:00", "2017-01-01 00:00:00\n", "\n2017-01-01 00:00:00", "2017-13-01 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_timestamp("t").isNotNull().alias("valid")).collect()
+    assert [r.valid for r in rows] == [True, True, False, False, False]
+
+
+def test_largest_hours_are_one_row_without_any_hours(spark):
+    for rows in ([], [(None, ">50K")]):
+        people = spark.createDataFrame(rows, "hours_per_week int, salary string")
+        assert [tuple(r) for r in census.max_hours(people).collect()] == [(None, 0, 0, None)]
+
+
+def test_pairs_of_a_long_vector_are_an_error(spark):
+    cells = spark.createDataFrame([(1, 0, 5), (1, 2, 7)], "matrix_id long, pos long, v long")
+    assert {tuple(r) for r in cross_pairs(cells, 3).collect()} == {(1, 0, 0, 5, 5), (1, 0, 2, 5, 7), (1, 2, 0, 7, 5), (1, 2, 2, 7, 7)}
+    with pytest.raises(Exception, match="over 2 cells"):
+        cross_pairs(cells, 2).collect()
