@@ -13,6 +13,7 @@ each) or global (all files together).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.time import epoch_minute_label
 from sparkwright.sources.tables import read_table
+from sparkwright.streaming.line_rules import LineRule, Streak, run_line_rules
 from sparkwright.streaming.rules import AlertRule, default_log_rules, evaluate_rules
 
 # The 24 columns of a log line, in file order.
@@ -185,3 +187,36 @@ def bundle_hour_alerts_global_job(spark: SparkSession, base_dir: str) -> DataFra
     alerts = run_global_alerts(_prepared_stream(spark, base_dir), [default_log_rules()[1]],
                                checkpoint, output)
     return alerts.select("bundle_id", "bucket", "errors")
+
+
+def error_streaks(lines: DataFrame, root: str, least: int = 3) -> DataFrame:
+    """Sessions that failed at least ``least`` times in a row, over a stream of raw log lines.
+
+    A line is an error unless its severity is exactly 'Success'; at equal times
+    successes come first. State and alerts are kept under ``root``.
+    """
+    error = (~F.col("severity").eqNullSafe("Success")).cast("bigint")
+    rule = LineRule("error_streak", F.col("session_id"), F.col("date"), error, functools.partial(Streak, least))
+    return run_line_rules(lines, [rule], root).select(
+        F.col("key").alias("session_id"), "started", "ended", F.col("lines").alias("errors"))
+
+
+def session_error_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaks of at least three errors in ``app_logs`` read as a stream."""
+    from sparkwright.streaming.sources import table_stream
+
+    root = _stream_dirs(spark, "logs_session_error_streaks", base_dir)[0].removesuffix("/checkpoint")
+    return error_streaks(table_stream(spark, base_dir, "app_logs"), root)
+
+
+SESSION_ERROR_STREAKS_SQL = """
+WITH l AS (
+  SELECT session_id, date, severity IS DISTINCT FROM 'Success' AS error, row_number() OVER () AS id
+  FROM app_logs WHERE session_id IS NOT NULL AND date IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY date, error, id)
+            - row_number() OVER (PARTITION BY session_id, error ORDER BY date, error, id) AS run
+  FROM l)
+SELECT session_id, min(date) AS started, max(date) AS ended, count(*) AS errors
+FROM n WHERE error GROUP BY session_id, run HAVING count(*) >= 3
+"""

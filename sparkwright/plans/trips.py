@@ -12,7 +12,10 @@ written by many tasks; the two count artifacts are plain files.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import operator
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sinks.files import keyed_upsert, publish_monthly
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan, file_listing, month_files_scan
 from sparkwright.sources.tables import read_table
-from sparkwright.streaming.gate import completeness_gate, gate_state, start_arrival_feed
+from sparkwright.streaming.gate import completeness_gate, start_gate
 
 FIRST_YEAR, LAST_YEAR = 2016, 2020
 MAIN, DEPARTURE, RETURN = "main.csv", "departure.csv", "return.csv"
@@ -44,13 +47,18 @@ EXPORT_HEADINGS = {"distance_m": "distance (m)", "duration_sec": "duration (sec.
 DAYS_PER_MONTH = 30
 
 
-def month_split(trips: DataFrame, first_year: int = FIRST_YEAR,
-                last_year: int = LAST_YEAR) -> DataFrame:
-    """Trips with a parseable departure in ``first_year..last_year``, with year and month."""
+def month_split(trips: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
+                months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """Trips with a parseable departure in ``first_year..last_year``, with year and month.
+
+    ``months``, pairs of year and month, keeps only theirs, and the scan skips the rest.
+    """
     text = F.col("departure")
     # ISO text sorts like time, so this range test is exact for valid texts and
     # reaches the Parquet scan as a pushed filter (row groups can be skipped).
     in_years = (text >= f"{first_year:04d}") & (text < f"{last_year + 1:04d}")
+    if months is not None:
+        in_years = functools.reduce(operator.or_, (text.startswith(f"{y:04d}-{m:02d}-") for y, m in months), F.lit(False)) & in_years
     parsed = (trips.where(in_years)
               .withColumn("departure", parse_iso_timestamp(text))
               .where(F.col("departure").isNotNull()))
@@ -210,23 +218,26 @@ def split_export(spark: SparkSession, path: str, root: str) -> DataFrame:
     return in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), split)
 
 
-def release_on_arrival(notifications: DataFrame, split: DataFrame, root: str) -> DataFrame:
+def release_on_arrival(notifications: DataFrame, split: DataFrame, root: str,
+                       of_months: Callable[[list[tuple[int, int]]], DataFrame] | None = None) -> DataFrame:
     """Release each month once storage notifications named its three files.
 
-    Every micro-batch of ``notifications`` (a stream) records its keys, then
-    writes the manifest entry and the metrics of the months that became
-    complete, and the months still waiting to ``root/_waiting``. Metrics are
+    The stream of ``notifications`` keeps which files arrived for each month. A
+    micro-batch writes the manifest entry and the metrics of the months that it
+    completes, and the months still waiting to ``root/_waiting``. Metrics are
     written last and mark a month as released, so a stopped run repeats at most
-    the same replacement. Returns manifest and metrics of the released months.
+    the same replacement. ``of_months`` gives the trips of some months where
+    that takes less than searching all of ``split``. Returns manifest and
+    metrics of the released months.
     """
-    spark, arrivals = split.sparkSession, f"{root}/_arrivals"
+    spark, gate_path = split.sparkSession, f"{root}/_gate"
     manifest_path, metrics_path = f"{root}/_manifest", f"{root}/_metrics"
     metrics_schema = monthly_metrics(split).schema
 
-    def release() -> None:
-        state = gate_state(spark, arrivals)
-        state.where(~F.col("ready")).write.mode("overwrite").parquet(f"{root}/_waiting")
-        ready = state.where("ready").select("year", "month")
+    def release(changed: DataFrame) -> None:
+        gate = spark.read.schema(changed.schema).parquet(gate_path)
+        gate.where(~F.col("ready")).write.mode("overwrite").parquet(f"{root}/_waiting")
+        ready = changed.where("ready").select("year", "month")
         if path_exists(spark, metrics_path):
             ready = ready.join(read_keyed(spark, metrics_path, metrics_schema), ["year", "month"], "left_anti")
         # A row per month: read here, for the tables it is compared with change below.
@@ -234,10 +245,10 @@ def release_on_arrival(notifications: DataFrame, split: DataFrame, root: str) ->
         if months:
             new = spark.createDataFrame(months, "year INT, month INT")
             keyed_upsert(manifest(new, root), manifest_path, one_file_per_key=True)
-            keyed_upsert(monthly_metrics(split.join(F.broadcast(new), ["year", "month"], "left_semi")),
-                         metrics_path, one_file_per_key=True)
+            trips = of_months(months) if of_months else split.join(F.broadcast(new), ["year", "month"], "left_semi")
+            keyed_upsert(monthly_metrics(trips), metrics_path, one_file_per_key=True)
 
-    start_arrival_feed(notifications, arrivals, f"{root}/_checkpoint", after_batch=release).awaitTermination()
+    start_gate(notifications, gate_path, f"{root}/_checkpoint", on_change=release).awaitTermination()
     entries = manifest(spark.createDataFrame([], "year INT, month INT"), root)
     if not path_exists(spark, metrics_path):
         return entries.join(spark.createDataFrame([], metrics_schema), ["year", "month"])

@@ -16,12 +16,14 @@ from sparkwright.streaming.alerts import (
     start_file_alerts,
     start_global_alerts,
 )
+from sparkwright.streaming.line_rules import LineRule, Streak, run_line_rules, start_line_rules
 from sparkwright.streaming.change_feed import run_change_feed, start_change_feed
 from sparkwright.streaming.gate import (
     completeness_gate,
     gate_state,
     run_arrival_gate,
     start_arrival_feed,
+    start_gate,
 )
 
 __all__ = [
@@ -29,5 +31,5 @@ __all__ = [
     "table_stream", "read_file_alerts", "read_global_alerts", "run_file_alerts",
     "run_global_alerts", "start_file_alerts", "start_global_alerts", "run_change_feed",
     "start_change_feed", "completeness_gate", "gate_state", "run_arrival_gate",
-    "start_arrival_feed",
+    "start_arrival_feed", "start_gate", "LineRule", "Streak", "run_line_rules", "start_line_rules",
 ]

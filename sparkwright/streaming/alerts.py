@@ -156,3 +156,34 @@ def run_global_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoin
     start_global_alerts(prepared, rules, checkpoint, output, key_name, watermark,
                         epoch_col).awaitTermination()
     return read_global_alerts(prepared.sparkSession, output, rules, key_name)
+
+
+def start_closing_alerts(prepared: DataFrame, rules: Sequence[AlertRule], checkpoint: str, output: str,
+                         lateness: str = "6 hours", scope: Sequence[str] = (), key_name: str = "bundle_id",
+                         epoch_col: str = "epoch", processing_time: str | None = None) -> StreamingQuery:
+    """Start an alert stream that writes each alert once, when its bucket closes.
+
+    A bucket closes when lines have arrived that are ``lateness`` younger than
+    its end. Its counter then leaves the state, and still later lines of it
+    don't count. ``epoch_col`` holds the lines' time in epoch seconds.
+    """
+    spark = prepared.sparkSession
+    longest = max(r.bucket_seconds or 0 for r in rules)
+    length = F.element_at(F.create_map(*(F.lit(x) for r in rules for x in (r.name, r.bucket_seconds))), F.col("rule"))
+    ends = F.timestamp_seconds(F.unix_timestamp("bucket_start") + length)
+    # Time is measured at the ends of buckets, which lie ahead of the lines by up to the longest bucket.
+    events = (rule_events(prepared, rules, scope, F.col(epoch_col)).withColumn("bucket_end", ends)
+              .withWatermark("bucket_end", f"{lateness} {longest} seconds"))
+    counts = events.groupBy(*scope, "rule", "key", "bucket", "bucket_end").agg(F.count(F.lit(1)).alias("lines"))
+    _ensure_table(spark, output, file_alert_schema(prepared, rules, scope, key_name))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        _write_batch(alerts_from_counts(df, rules, scope, key_name), batch_id, output)
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, processing_time).start()
+
+
+def read_closed_alerts(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The alerts of all closed buckets, as they were written."""
+    return _read_output(spark, output, schema).select(*schema.names)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.notifications import notification_keys
 from sparkwright.functions.paths import split_period_key
-from sparkwright.sinks.files import ensure_table
+from sparkwright.sinks.files import ensure_table, keyed_upsert
 
 REQUIRED_FILES = ("main.csv", "departure.csv", "return.csv")
 
@@ -85,3 +85,27 @@ def run_arrival_gate(notifications: DataFrame, arrivals_path: str, checkpoint: s
     start_arrival_feed(notifications, arrivals_path, checkpoint, message_col,
                        id_col).awaitTermination()
     return gate_state(notifications.sparkSession, arrivals_path, required)
+
+
+def start_gate(notifications: DataFrame, gate_path: str, checkpoint: str, message_col: str = "message",
+               id_col: str = "message_id", required: Sequence[str] = REQUIRED_FILES, processing_time: str | None = None,
+               on_change: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    """Start a gate whose state stays in the stream: which names arrived for each period.
+
+    A micro-batch reads its own messages only. The periods that they name are
+    replaced in the table ``gate_path`` (``year, month, ready, missing``) and
+    then given to ``on_change``. A batch that runs again after a restart starts
+    from the same state and does both again.
+    """
+    spark = notifications.sparkSession
+    periods = completeness_gate(notification_keys(notifications, message_col, id_col), "object_key", required)
+    ensure_table(spark, gate_path, periods.schema, partition_by=["year", "month"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        changed = spark.createDataFrame(df.collect(), periods.schema)  # a row for each period that the batch names
+        keyed_upsert(changed, gate_path, one_file_per_key=True)
+        if on_change:
+            on_change(changed)
+
+    writer = periods.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
