@@ -12,9 +12,11 @@ from sparkwright.llm.storage import stored
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges(a, b)``; equal roots, one component.
 
-    Each round maps every node to the smallest node next to it (or itself) and
+    Each round maps every node to the first node next to it (or itself) and
     keeps the edges between different images, so the graph shrinks until no
-    edge is left. The maps, chained, lead to the roots. Nodes with many edges
+    edge is left. First is the smallest hash: in that order even the nodes of a
+    long chain lie at random, and a round about halves them, whatever their ids.
+    The maps, chained, lead to the roots. Nodes with many edges
     are aggregated before the shuffle, and joins meet stored tables, whose
     large partitions Spark can split.
     """
@@ -22,8 +24,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where("a <> b"), "edges")
     while not edges.isEmpty():
         both = edges.select("a", "b").union(edges.select("b", "a"))
-        nearest = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-                         .select("node", F.least("node", "b").alias("root")), "nearest")
+        nearest = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(F.xxhash64("b").alias("place"), F.col("b").alias("node"))).alias("first"))
+                         .select("node", F.least("first", F.struct(F.xxhash64("node").alias("place"), "node")).getField("node").alias("root")), "nearest")
         maps.append(nearest)
         left = nearest.select(F.col("node").alias("a"), F.col("root").alias("new_a"))
         right = nearest.select(F.col("node").alias("b"), F.col("root").alias("new_b"))
