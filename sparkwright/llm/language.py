@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import pickle
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,7 +33,9 @@ DISCOUNT = 0.7
 SURE_WORDS = 20
 CACHED_WORDS = 300_000
 UNDETERMINED = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters only: digits, and numerals such as "½" that count as word characters, are none.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def _grams(word: str, n: int) -> list[str]:

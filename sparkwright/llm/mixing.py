@@ -25,8 +25,9 @@ SHARD_BLOCKS = 8192
 SEED = 20
 #: Rows numbered together; their totals are then added up for each source.
 STRETCH = 10_000
-#: Two primes; one of them divides no given number of blocks.
-STEPS = (2_147_483_647, 2_147_483_629)
+TURNS = 4
+#: Enough for any place: up to 250 blocks there are no more places to pass through, and chance leaves 1 in 10**25 with more.
+MOST_MOVES = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
@@ -65,11 +66,23 @@ def packed(rows: DataFrame) -> DataFrame:
             .join(bases, ["source_no", "stretch"]).withColumn("start", F.col("base") + F.col("inside")).drop("base", "inside", "stretch"))
 
 
-def _permuted(index: Column, n: Column, *key: Column) -> Column:
-    """``index`` below ``n`` moved to another place below ``n``, one to one for each key."""
-    step = F.when(n % STEPS[0] != 0, F.lit(STEPS[0])).otherwise(F.lit(STEPS[1]))
-    wide = index.cast("decimal(19,0)") * step.cast("decimal(10,0)") + F.pmod(F.xxhash64(*key), n).cast("decimal(19,0)")
-    return (wide % n.cast("decimal(19,0)")).cast("long")
+def permuted(index: Column, n: Column, *key: Column) -> Column:
+    """``index`` below ``n`` moved to another place below ``n``, one to one for each key, as if by chance.
+
+    A Feistel network permutes the smallest square of at least ``n`` places.
+    Those beyond ``n`` are fewer than three times its side; a place that lands
+    there is moved again until it is below ``n``.
+    """
+    side = F.ceil(F.sqrt(n.cast("double"))).cast("long")
+
+    def moved(place: Column) -> Column:
+        left, right = F.floor(place / side), place % side
+        for turn in range(TURNS):
+            left, right = right, (left + F.pmod(F.xxhash64(F.lit(turn), right, *key), side)) % side
+        return left * side + right
+
+    again = F.sequence(F.lit(1), F.lit(MOST_MOVES))
+    return F.aggregate(again, moved(index), lambda place, _: F.when(place < n, place).otherwise(moved(place)))
 
 
 def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = SEED) -> DataFrame:
@@ -83,7 +96,7 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_block
     draw = F.explode(F.sequence("first", F.least(F.col("first") + STRETCH, "draws") - 1))
     return (runs.withColumn("draw", draw).withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
             .select("source_no", "pass",
-                    _permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), "source_no", "pass").alias("block"),
+                    permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), "source_no", "pass").alias("block"),
                     F.pmod(F.xxhash64(F.lit(seed), "source_no", "draw"), "shards").alias("shard")))
 
 

@@ -3,7 +3,7 @@
 A keyed Feistel permutation gives every document's token sequence its slot in
 the training order, without sorting or storing the order. Ranges of slots go to
 shards. A shard holds its sequences end to end, as rows of a fixed number of
-16-bit ids, so a reader goes through it in order and can start at any row.
+ids, so a reader goes through it in order and can start at any row.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ ROW_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 KEY = 8
 ROUNDS = 4
+_LONG_SPACE = re.compile(r"\s{4096}")
 INDEX = "doc_id long, slot long, shard long, first_token long, n_tokens long"
 
 
@@ -53,6 +55,11 @@ def feistel(index: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def id_bytes(n_ids: int) -> int:
+    """Bytes for each of ``n_ids`` different ids."""
+    return 2 if n_ids <= 1 << 16 else 4
+
+
 @functools.lru_cache(maxsize=1)
 def _coder(ranks: bytes):
     """The encoder of a rank file, and its free id, which ends every sequence."""
@@ -62,6 +69,13 @@ def _coder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), len(table)
 
 
+def token_ids(coder, text: str) -> np.ndarray:
+    """The ids of ``text``. A longer run of white space is cut, as the pattern can't match it at once."""
+    ends = [m.end() for m in _LONG_SPACE.finditer(text)]
+    parts = [coder.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip([0, *ends], [*ends, len(text)])]
+    return np.concatenate(parts)
+
+
 def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = KEY, row_tokens: int = ROW_TOKENS,
                  shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write the token ids of ``docs``, a Parquet scan, to shards under ``folder``.
@@ -74,6 +88,8 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = KEY,
     with open(ranks_path, "rb") as f:
         ranks = f.read()
     size = docs.count()
+    # The end mark is the first free id.
+    width = id_bytes(ranks.count(b"\n") + 1)
 
     @F.arrow_udf("long")
     def slot(index: pa.Array) -> pa.Array:
@@ -86,7 +102,7 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = KEY,
 
         def close() -> None:
             if out:
-                out.write(np.full(-written % row_tokens, end, "<u2").tobytes())
+                out.write(np.full(-written % row_tokens, end, f"<u{width}").tobytes())
                 out.close()
                 # A task that runs again replaces the shard by the same bytes.
                 store.move(f"{base}/{name}", f"{base}/{shard:08d}.bin")
@@ -98,7 +114,7 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = KEY,
                     close()
                     shard, name, written = s, f"{uuid.uuid4().hex}.part", 0
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
-                ids = np.append(coder.encode_to_numpy(text or "", disallowed_special=()), end).astype("<u2")
+                ids = np.append(token_ids(coder, text or ""), end).astype(f"<u{width}")
                 out.write(ids.tobytes())
                 rows.append((doc_id, place, s, written, len(ids)))
                 written += len(ids)
@@ -110,16 +126,17 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, key: int = KEY,
     placed = (with_source_position(docs.select("doc_id", "text"), "position").withColumn("slot", slot("position"))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences)).select("doc_id", "text", "slot", "shard"))
     shards = max(1, -(-size // shard_sequences))
-    return stored(placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").mapInArrow(write, INDEX), "sequence-index")
+    return stored(placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot").mapInArrow(write, INDEX), "sequence-index")
 
 
-def read_rows(folder: str, shard: int, first_row: int = 0, row_tokens: int = ROW_TOKENS) -> Iterator[np.ndarray]:
-    """The rows of a shard in training order, from any row on."""
+def read_rows(folder: str, shard: int, first_row: int = 0, row_tokens: int = ROW_TOKENS,
+              width: int = 2) -> Iterator[np.ndarray]:
+    """The rows of a shard in training order, from any row on. Ids have the ``width`` that ``id_bytes`` gives."""
     store, base = open_folder(folder)
     with store.open_input_file(f"{base}/{shard:08d}.bin") as f:
-        f.seek(2 * row_tokens * first_row)
-        while row := f.read(2 * row_tokens):
-            yield np.frombuffer(row, "<u2")
+        f.seek(width * row_tokens * first_row)
+        while row := f.read(width * row_tokens):
+            yield np.frombuffer(row, f"<u{width}")
 
 
 def training_order_job(spark: SparkSession, sf_dir: str) -> DataFrame:
