@@ -118,7 +118,8 @@ def start_line_rules(lines: DataFrame, rules: Sequence[LineRule], root: str, pro
     spark = lines.sparkSession
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+        # A bucket's rows meet before the write, so that it gets few files; large buckets are split again.
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(f"{root}/lines"))
         stored = spark.read.schema(LINES).parquet(f"{root}/lines")
         changed = [r.bucket for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]  # BUCKETS at most
@@ -126,7 +127,7 @@ def start_line_rules(lines: DataFrame, rules: Sequence[LineRule], root: str, pro
             alerts = play(stored.where(F.col("bucket").isin(changed)), rules).withColumn("bucket", F.pmod(F.hash("rule", "key"), F.lit(BUCKETS)))
             # An empty row for each bucket: one whose last alert is gone must be replaced too.
             empty = spark.createDataFrame([(None,) * 5 + (b,) for b in changed], ALERTS + ", bucket INT")
-            (alerts.union(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (alerts.union(empty).hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(f"{root}/alerts"))
 
     writer = rule_lines(lines, rules).writeStream.foreachBatch(batch).option("checkpointLocation", f"{root}/checkpoint")
