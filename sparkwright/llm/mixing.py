@@ -92,7 +92,9 @@ def drawn_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_block
     per_source = (targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("draws", draws)
                   .withColumn("shards", F.ceil(F.sum("draws").over(Window.partitionBy()) / shard_blocks)).where("draws > 0"))
     firsts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(STRETCH).cast("long")))
-    runs = per_source.withColumn("first", firsts).repartition("source_no", "first")
+    # A few small rows that become many: with a number of its own, Spark doesn't gather them in one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = per_source.withColumn("first", firsts).repartition(tasks, "source_no", "first")
     draw = F.explode(F.sequence("first", F.least(F.col("first") + STRETCH, "draws") - 1))
     return (runs.withColumn("draw", draw).withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
             .select("source_no", "pass",
