@@ -36,8 +36,9 @@ CACHED_WORDS = 400_000
 FENCE = 3.0
 #: The middle half counts as this wide at least, since some measures hardly vary.
 LEAST_WIDTH = 0.02
-#: Documents that a language or script needs for bands of its own.
-LEAST_DOCUMENTS = 50
+#: So many documents count as much as what is known without them: a script's bands
+#: are twice as wide with so many, and a language's lie halfway to its script's.
+FIRM_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -212,19 +213,23 @@ def _rules(files: tuple[tuple[str, bytes], ...]) -> Rules:
 def spread_bands(measured: DataFrame, n_measures: int) -> DataFrame:
     """``script, lang, bands``: the lowest and highest usual value of each of the ``measures``.
 
-    Languages with few documents have the bands of their script, and null where it has few, too.
+    The fewer documents a language has, the closer its bands are to those of its
+    script; the fewer a script has, the wider they are.
     """
-    def band(i: int):
+    def band(i: int, widening):
         ends = F.percentile_approx(F.col("measures")[i], [0.25, 0.75], 1000)
-        width = FENCE * F.greatest(ends[1] - ends[0], F.lit(LEAST_WIDTH))
+        width = FENCE * F.greatest(ends[1] - ends[0], F.lit(LEAST_WIDTH)) * widening
         return F.struct((ends[0] - width).alias("low"), (ends[1] + width).alias("high"))
 
-    def bands(*keys: str, name: str) -> DataFrame:
-        found = measured.where("not base_failed").groupBy(*keys).agg(F.count("*").alias("n"), F.array(*map(band, range(n_measures))).alias("found"))
-        return found.select(*keys, F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("found")).alias(name))
+    good, n = measured.where("not base_failed"), F.count("*")
+    own = good.groupBy("script", "lang").agg(n.alias("n"), F.array(*[band(i, 1) for i in range(n_measures)]).alias("own"))
+    shared = good.groupBy("script").agg(F.array(*[band(i, 1 + FIRM_DOCUMENTS / n) for i in range(n_measures)]).alias("shared"))
+    weight = F.col("n") / (F.col("n") + FIRM_DOCUMENTS)
 
-    return (bands("script", "lang", name="own").join(bands("script", name="shared"), "script")
-            .select("script", "lang", F.coalesce("own", "shared").alias("bands")))
+    def blend(a, b):
+        return F.struct(*[(weight * a[end] + (1 - weight) * b[end]).alias(end) for end in ("low", "high")])
+
+    return own.join(shared, "script").select("script", "lang", F.zip_with("own", "shared", blend).alias("bands"))
 
 
 def judged(docs: DataFrame, vocabulary_paths: list[str]) -> DataFrame:

@@ -16,16 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.storage import stored
 from sparkwright.llm.training import class_sample
 from sparkwright.sources import read_table
 
-#: Bounds of the training sample and of the model.
+#: Bounds of the training sample and of the model, for each language.
 DOCS_PER_LANGUAGE = 2_000
-KNOWN_WORDS = 60_000
+KNOWN_WORDS = 30_000
 LONGEST_GRAM = 5
 #: Weight of an n-gram score for each step back from whole words.
 DISCOUNT = 0.7
@@ -124,8 +124,12 @@ def _identifier(model: bytes) -> Identifier:
     return Identifier(pickle.loads(model))
 
 
-def fit(labelled: DataFrame) -> LanguageModel:
-    """Fit on ``labelled(text, lang)``, a bounded sample; ``lang`` has no nulls."""
+def fit(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> LanguageModel:
+    """Fit on ``labelled(text, lang)``, a bounded sample; ``lang`` has no nulls.
+
+    The model knows each language's ``known_words`` most frequent words, however
+    little text a language has beside the others.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -137,9 +141,12 @@ def fit(labelled: DataFrame) -> LanguageModel:
                                           pa.array([seen[k] for k in keys], pa.int64())], ["lang", "word", "n"])
 
     languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
-    words = (labelled.select("text", "lang").mapInArrow(count, "lang string, word string, n long").groupBy("word")
+    counts = (labelled.select("text", "lang").mapInArrow(count, "lang string, word string, n long")
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    words = (counts.withColumn("place", place).groupBy("word")
              .agg(*[F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)],
-                  F.sum("n").alias("total")).orderBy(F.desc("total"), "word").limit(KNOWN_WORDS).drop("total"))
+                  F.min("place").alias("place")).where(F.col("place") <= known_words).drop("place").orderBy("word"))
     rows = words.toPandas() if languages else None
     return LanguageModel(languages, dict(zip(rows["word"], rows.drop(columns="word").to_numpy(float))) if languages else {})
 

@@ -158,7 +158,7 @@ def quality_column(docs: DataFrame, rows_per_class: int = ROWS_PER_CLASS):
     labels = docs.sparkSession.createDataFrame([(int(v), float(p), int(p >= 0.5)) for v, p in zip(counts["votes"], likely)],
                                                "votes int, good double, class int")
     chosen = stored(class_sample(voted.join(F.broadcast(labels), "votes"), "class", rows_per_class, "doc_id")
-                    .select("doc_id", "good"), "quality-labels")
+                    .groupBy("doc_id").agg(F.avg("good").alias("good")), "quality-labels")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,12 +21,11 @@ from sparkwright.llm.training import class_sample, fit_logistic
 from sparkwright.sources import read_table
 
 ORDERS = (3, 4, 5)
-#: Bounds of the training sample and of the model.
+#: Bounds of the training sample, and so of the model.
 TOXIC_ROWS = 1_500
 CLEAN_ROWS = 4_500
-FEATURES = 20_000
 #: Squared deviations (chi-squared, one degree of freedom) that make an n-gram a feature.
-MIN_DEVIATION = 15
+MIN_DEVIATION = 25
 THRESHOLD = 0.7
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -132,7 +131,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     counts = (labelled.select("text", "toxic").mapInArrow(count, "code long, clean int, toxic int").groupBy("code")
               .agg(F.sum("clean").cast("double").alias("clean"), F.sum("toxic").cast("double").alias("toxic"))
               .where(a + b >= 3).withColumn("deviation", deviation).where(F.col("deviation") >= MIN_DEVIATION)
-              .orderBy(F.desc("deviation"), "code").limit(FEATURES).toPandas())
+              .toPandas())
     codes = counts["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     ratios = np.log((counts["toxic"] + 1) / (toxic + 2) / ((counts["clean"] + 1) / (clean + 2))).to_numpy()[order]
@@ -151,8 +150,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     feature = np.concatenate([np.asarray(x, np.int64) for x in design["features"]])
     row = np.repeat(np.arange(len(design)), design["features"].map(len))
     target = design["toxic"].to_numpy(float)
-    # Few toxic rows among many clean ones would pull all scores down, so the rarer class counts more.
-    importance = np.where(target == 1, np.sqrt(clean / toxic), 1.0)
+    # Few toxic rows among many clean ones would pull all scores down, so both classes count the same.
+    importance = np.where(target == 1, clean / toxic, 1.0)
     weights, bias = fit_logistic(feature, row, ratios[feature], target, len(ratios), importance / importance.mean())
     return ToxicityModel(model.codes, weights * ratios, bias)
 
@@ -163,8 +162,9 @@ def _held_out():
 
 def fit_on(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS) -> ToxicityModel:
     """Fit on documents with a label outside the held-out third: about so many
-    toxic and clean ones, or all where there are fewer."""
-    known = labels.where("toxic in (0, 1)").where(~_held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    toxic and clean ones, or all where there are fewer. A document with several
+    labels is toxic if one of them says so."""
+    known = labels.where("toxic in (0, 1)").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = stored(class_sample(known, "toxic", {0: clean_rows, 1: toxic_rows}, "doc_id"), "toxicity-labels")
     return fit(stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-sample"))
 
@@ -180,13 +180,20 @@ def score_column(model: ToxicityModel):
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs``."""
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``.
+
+    Null texts count as empty. Repeated rows are scored each time, and an empty
+    table gives no rows.
+    """
     return (docs.select("doc_id", _held_out().alias("held_out"), score_column(fit_on(docs, labels))(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier does not call toxic."""
+    """The rows of ``docs`` that the classifier does not call toxic, repeated rows each time.
+
+    Null texts count as empty, and an empty table stays empty.
+    """
     return docs.where(score_column(fit_on(docs, labels))(F.col("text")) < THRESHOLD)
 
 

@@ -1,12 +1,13 @@
-"""Permuted blocks, very long white space, wide token ids and texts without letters. All texts are made up."""
+"""Bounds of the fitted models, permuted blocks, very long white space, wide token ids and texts without letters. All texts are made up."""
 
 import base64
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.llm import language, mixing, training_order
+from sparkwright.llm import fertility, language, mixing, toxicity, training_order
 from sparkwright.llm.storage import new_folder, stored
 
 
@@ -44,3 +45,27 @@ def test_numerals_are_no_letters(spark):
     docs += [(100 + i, t, None) for i, t in enumerate(["½", "²", "① Ⅷ", "12 _", "½x"])]
     rows = language.languages(spark.createDataFrame(docs, "doc_id long, text string, lang string")).where("doc_id >= 100").orderBy("doc_id").collect()
     assert [r.lang_pred == "und" for r in rows] == [True, True, True, True, False]
+
+
+def test_rare_language_keeps_its_words(spark):
+    often = [(" ".join(f"word{chr(97 + i)}{chr(97 + j)}" for j in range(20)), "en") for i in range(20)]
+    model = language.fit(spark.createDataFrame([*often, ("saluton mondo", "eo")], "text string, lang string"), known_words=5)
+    known = model.levels[0].place
+    assert len(known) == 7 and {"saluton", "mondo"} <= set(known)
+
+
+def test_bands_of_a_language_approach_their_own_with_its_documents(spark):
+    def low(n):
+        rows = [("latin", "en", False, [5 + i % 3 / 10]) for i in range(900)] + [("latin", "eo", False, [9.0])] * n
+        bands = fertility.spread_bands(spark.createDataFrame(rows, "script string, lang string, base_failed boolean, measures array<double>"), 1)
+        return bands.where("lang = 'eo'").first()["bands"][0]["low"]
+
+    lows = [low(n) for n in (1, 10, 49, 50, 51, 200)]
+    assert lows == sorted(lows) and lows[4] - lows[2] < 0.1 and lows[0] < 5.1 and lows[-1] > 8.5
+    assert lows[1] == pytest.approx((8.94 + 4.4) / 2, abs=0.05)  # halfway from the script's to its own
+
+
+def test_repeated_ids_do_not_multiply_the_toxicity_sample(spark):
+    docs = spark.createDataFrame([(i % 4, "kind words") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 4, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int")
+    assert toxicity.toxicity(docs, labels).count() == 40
