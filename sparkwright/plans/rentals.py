@@ -13,7 +13,7 @@ when its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.relational import rank_top_n, rows_at_max
@@ -141,6 +141,33 @@ def longest_rented_category(rental: DataFrame, inventory: DataFrame, film: DataF
     return rows_at_max(groups, "rent_seconds").select("title", "city", "name", "rent_seconds")
 
 
+def also_rented(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 5) -> DataFrame:
+    """For each film the ``k`` films whose customers overlap most with its own.
+
+    ``score`` is the number of customers who rented both over those who rented
+    at least one. Each pair is counted once and turned round afterwards; the
+    join makes pairs of the films of one customer only, and adaptive execution
+    splits customers with very many.
+    """
+    copies = inventory.select("inventory_id", "film_id")
+    rented = rental.select("inventory_id", "customer_id").distinct().join(copies, "inventory_id").select("customer_id", "film_id").distinct()
+    other = rented.withColumnRenamed("film_id", "other_film_id")
+    shared = (rented.join(other, "customer_id").where("film_id < other_film_id").groupBy("film_id", "other_film_id")
+              .agg(F.count("*").alias("shared_customers")))
+    customers = rented.groupBy("film_id").agg(F.count("*").alias("customers"))
+    of_other = customers.select(F.col("film_id").alias("other_film_id"), F.col("customers").alias("other_customers"))
+    either = F.col("customers") + F.col("other_customers") - F.col("shared_customers")
+    scored = (shared.join(customers, "film_id").join(of_other, "other_film_id")
+              .select("film_id", "other_film_id", "shared_customers", (F.col("shared_customers") / either).alias("score")))
+    turned = scored.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "shared_customers", "score")
+    place = F.row_number().over(Window.partitionBy("film_id").orderBy(F.desc("score"), "other_film_id"))
+    best = scored.unionByName(turned).withColumn("place", place).where(F.col("place") <= k)
+    titles = film.select("film_id", "title")
+    return (best.join(titles, "film_id", "left")
+            .join(titles.select(F.col("film_id").alias("other_film_id"), F.col("title").alias("other_title")), "other_film_id", "left")
+            .select("film_id", "place", "title", "other_film_id", "other_title", "shared_customers", "score"))
+
+
 def _title_filter(pattern: str):
     """A regex filter; a plain ``^prefix`` becomes ``startswith``, which reaches the scan."""
     import re
@@ -192,6 +219,10 @@ def longest_rented_category_job(spark: SparkSession, base_dir: str) -> DataFrame
                                    _t(spark, base_dir, "film"), _t(spark, base_dir, "renter"))
 
 
+def also_rented_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return also_rented(_t(spark, base_dir, "rental"), _t(spark, base_dir, "inventory"), _t(spark, base_dir, "film"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns ---------------
 
 FILMS_PER_CATEGORY_SQL = """
@@ -272,3 +303,16 @@ WITH groups AS (
   GROUP BY f.title, c.city, f.category)
 SELECT * FROM groups WHERE rent_seconds = (SELECT max(rent_seconds) FROM groups)
 """
+
+ALSO_RENTED_SQL = """
+WITH r AS (SELECT DISTINCT customer_id, film_id FROM rental JOIN inventory USING (inventory_id)),
+n AS (SELECT film_id, count(*) AS n FROM r GROUP BY film_id),
+p AS (SELECT a.film_id, b.film_id AS other, count(*) AS shared
+      FROM r a JOIN r b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY ALL),
+s AS (SELECT p.*, shared / (x.n + y.n - shared) AS score
+      FROM p JOIN n x ON x.film_id = p.film_id JOIN n y ON y.film_id = p.other),
+b AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY score DESC, other) AS place FROM s)
+SELECT b.film_id, CAST(place AS INTEGER) AS place, f.title, other AS other_film_id, o.title AS other_title,
+       shared AS shared_customers, score
+FROM b LEFT JOIN film f ON f.film_id = b.film_id LEFT JOIN film o ON o.film_id = other WHERE place <= 5
+"""

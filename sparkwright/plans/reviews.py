@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import strip_emoji
@@ -18,7 +18,7 @@ from sparkwright.operators.quality import distinct_with_first_position
 from sparkwright.session import checkpoint_root
 from sparkwright.sinks.files import document_sink
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan
-from sparkwright.sources.tables import table_path
+from sparkwright.sources.tables import read_table, table_path
 
 REVIEW_COLUMNS = ["review_id", "user_name", "user_image", "content", "score", "thumbs_up_count",
                   "review_created_version", "at", "reply_content", "replied_at"]
@@ -62,6 +62,39 @@ def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_and_store(spark, table_path(base_dir, "app_reviews"), target)
 
 
+def release_report(reviews: DataFrame) -> DataFrame:
+    """Reviews, scores and the change of the mean score for each app release.
+
+    A release is a version of three whole numbers. Reviews with the same id are
+    copies and count once. The only ordering over all rows is that of the
+    releases, of which an app has few.
+    """
+    version = F.col("review_created_version")
+    once = (reviews.select("review_id", "review_created_version", "score")
+            .where(version.rlike(r"\A[0-9]+\.[0-9]+\.[0-9]+\z")).distinct())
+    release = F.regexp_replace(version, r"(\A|\.)0+(?=[0-9])", "$1")
+    # Without leading zeros the longer number is the larger one, however long.
+    order = F.transform(F.split("release", r"\."), lambda part: F.struct(F.length(part), part))
+    means = once.groupBy(release.alias("release")).agg(
+        F.count("*").alias("reviews"), F.count("score").alias("rated"), F.avg("score").alias("mean_score"))
+    before = F.lag("mean_score").over(Window.orderBy(order))
+    return means.withColumn("score_change", F.col("mean_score") - before)
+
+
+def release_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return release_report(read_table(spark, base_dir, "app_reviews"))
+
+
+RELEASE_REPORT_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM app_reviews
+           WHERE regexp_full_match(review_created_version, '[0-9]+\.[0-9]+\.[0-9]+')),
+v AS (SELECT list_transform(string_split(review_created_version, '.'), lambda x: CAST(x AS HUGEINT)) AS parts, score FROM d),
+m AS (SELECT parts, count(*) AS reviews, count(score) AS rated, avg(score) AS mean_score FROM v GROUP BY parts)
+SELECT array_to_string(parts, '.') AS release, reviews, rated, mean_score,
+       mean_score - lag(mean_score) OVER (ORDER BY parts) AS score_change
+FROM m
+"""
+
 CLEAN_SQL = r"""
 WITH numbered AS (
   SELECT *, CAST(row_number() OVER () - 1 AS BIGINT) AS idx FROM app_reviews),

@@ -18,12 +18,13 @@ import operator
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_key, period_uri, split_period_key
 from sparkwright.functions.time import parse_iso_timestamp
+from sparkwright.operators.sets import multiplicity_differences
 from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sinks.files import keyed_upsert, publish_monthly
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan, file_listing, month_files_scan
@@ -98,6 +99,25 @@ def station_balance(split: DataFrame) -> DataFrame:
         departures.alias("departures"), returns.alias("returns"), (returns - departures).alias("net"))
 
 
+def rebalancing_plan(split: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to serve the whole day.
+
+    A trip takes a bike at its departure and brings one at its return, each on
+    its own day. Events are first counted per second, so a station's day has at
+    most 86,400 rows, however many trips it has.
+    """
+    events = F.array(F.struct(F.col("departure_name").alias("station"), F.col("departure").alias("at"), F.lit(True).alias("taken")),
+                     F.struct(F.col("return_name").alias("station"), parse_iso_timestamp("return_time").alias("at"), F.lit(False).alias("taken")))
+    seconds = (split.select(F.explode(events).alias("e")).where("e.station is not null and e.at is not null")
+               .groupBy("e.station", "e.at").agg(F.count_if("e.taken").alias("departures"), F.count_if(~F.col("e.taken")).alias("returns"))
+               .withColumn("day", F.col("at").cast("date")))
+    since_midnight = Window.partitionBy("day", "station").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    excess = F.sum(F.col("departures") - F.col("returns")).over(since_midnight)
+    return seconds.withColumn("excess", excess).groupBy("day", "station").agg(
+        F.sum("departures").alias("departures"), F.sum("returns").alias("returns"),
+        F.greatest(F.max("excess"), F.lit(0)).alias("bikes_needed"), F.greatest(-F.min("excess"), F.lit(0)).alias("docks_needed"))
+
+
 def counts_of(both: DataFrame, kind: str) -> DataFrame:
     return (both.where(F.col("kind") == kind)
             .select("year", "month", F.col("station").alias(f"{kind}_name"), "count"))
@@ -206,6 +226,15 @@ def publish_job_run(spark: SparkSession, trips: DataFrame, root: str) -> DataFra
     return in_months_of(read_keyed(spark, f"{root}/_metrics", metrics.schema), split)
 
 
+def publish_audit(split: DataFrame, root: str) -> DataFrame:
+    """Trips that the monthly files under ``root`` hold more or less often than ``split``.
+
+    One row per distinct trip, with its number in both; none if nothing was lost or repeated.
+    """
+    files = month_files_scan(split.sparkSession, root, MAIN, MAIN_DDL)
+    return multiplicity_differences(split, files, "source_rows", "file_rows")
+
+
 def split_export(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Split the original trips CSV at ``path`` into ``root/M-YYYY/main.csv``, headings kept.
 
@@ -312,6 +341,10 @@ def station_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_balance(month_split(_trips(spark, base_dir)))
 
 
+def rebalancing_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rebalancing_plan(month_split(_trips(spark, base_dir)))
+
+
 def monthly_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{store_root(spark, 'trips_metrics', base_dir)}/_metrics"
     split = month_split(_trips(spark, base_dir))
@@ -386,3 +419,16 @@ FROM s GROUP BY year, month
 """
 
 PUBLISH_JOB_SQL = MONTHLY_METRICS_SQL
+
+REBALANCING_PLAN_SQL = "WITH " + SPLIT_CTE + """,
+e AS (SELECT departure_name AS station, departure AS t, 1 AS n FROM s
+      UNION ALL
+      SELECT return_name, CASE WHEN regexp_full_match(return_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                               THEN try_cast(return_time AS TIMESTAMP) END, -1 FROM s),
+x AS (SELECT CAST(t AS DATE) AS day, station, n,
+             sum(n) OVER (PARTITION BY CAST(t AS DATE), station ORDER BY t RANGE UNBOUNDED PRECEDING) AS excess
+      FROM e WHERE station IS NOT NULL AND t IS NOT NULL)
+SELECT day, station, count(*) FILTER (n = 1) AS departures, count(*) FILTER (n = -1) AS returns,
+       greatest(max(excess), 0) AS bikes_needed, greatest(-min(excess), 0) AS docks_needed
+FROM x GROUP BY day, station
+"""

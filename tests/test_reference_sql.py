@@ -48,6 +48,9 @@ CASES = [
     (trips.publish_job, trips.PUBLISH_JOB_SQL),
     (calorie.baseline_profile_job, calorie.BASELINE_PROFILE_SQL),
     (reviews.clean_job, reviews.CLEAN_SQL),
+    (reviews.release_report_job, reviews.RELEASE_REPORT_SQL),
+    (rentals.also_rented_job, rentals.ALSO_RENTED_SQL),
+    (trips.rebalancing_plan_job, trips.REBALANCING_PLAN_SQL),
     (arrays.embedding_non_constant_rows_job, arrays.EMBEDDING_NON_CONSTANT_ROWS_SQL),
 ]
 
