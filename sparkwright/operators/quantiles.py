@@ -61,3 +61,41 @@ def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
         lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
         out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(names[i]))
     return picked.select(*out)
+
+
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: Sequence[float],
+                      names: Sequence[str] | None = None, ranges: int | None = None) -> DataFrame:
+    """``keys`` and the interpolated quantiles of the non-NULL ``col`` values of each group.
+
+    Exact like ``percentile``, but without a buffer that holds a group: a large
+    group lies in several ranges of (group, value), each of which knows how many
+    of the group's values come before it. NULL keys form groups.
+    """
+    names = list(names or [f"q{i}" for i in range(len(quantiles))])
+    spark = df.sparkSession
+    at = [f"__k{i}" for i in range(len(keys))]
+    values = df.select(*[F.col(k).alias(a) for k, a in zip(keys, at)], F.col(col).cast("double").alias("v")).where("v is not null")
+    n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Kept with their range: planned twice, the sampled ranges could differ.
+    checkpoint_root(spark)
+    ranged = (values.groupBy(*at, "v").agg(F.count("*").alias("c")).repartitionByRange(n_ranges, *at, "v")
+              .withColumn("r", F.spark_partition_id()).checkpoint())
+    # One row for each group and range, at most as many as groups and ranges together.
+    of_group = Window.partitionBy(*at)
+    before = of_group.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranged.groupBy("r", *at).agg(F.sum("c").alias("n"))
+             .select(F.col("r").alias("part"), *[F.col(a).alias(f"{a}_") for a in at],
+                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(of_group).alias("n")))
+    same = F.col("r") == F.col("part")
+    for a in at:
+        same &= F.col(a).eqNullSafe(F.col(f"{a}_"))
+    within = Window.partitionBy("r", *at).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranged.withColumn("upto", F.sum("c").over(within)).join(parts, same)
+              .withColumn("end", F.col("before") + F.col("upto")).withColumn("start", F.col("end") - F.col("c")))
+    picks, out = [F.max("n").alias("n")], []
+    for i, q in enumerate(quantiles):
+        h = (F.col("n") - 1) * F.lit(float(q))
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            picks.append(F.max(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("v"))).alias(f"{side}{i}"))
+        out.append((F.col(f"lo{i}") + (h - F.floor(h)) * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(names[i]))
+    return ranked.groupBy(*at).agg(*picks).select(*[F.col(a).alias(k) for a, k in zip(at, keys)], *out)

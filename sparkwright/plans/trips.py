@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from sparkwright.functions.paths import period_key, period_uri, split_period_key
 from sparkwright.functions.time import parse_iso_timestamp
+from sparkwright.operators.aggregates import describe_large_groups
 from sparkwright.operators.sets import multiplicity_differences
 from sparkwright.session import checkpoint_root, path_exists
 from sparkwright.sinks.files import keyed_upsert, publish_monthly
@@ -341,6 +342,11 @@ def station_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_balance(month_split(_trips(spark, base_dir)))
 
 
+def duration_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and extremes of the trip duration for each departure station."""
+    return describe_large_groups(month_split(_trips(spark, base_dir)), ["departure_name"], "duration_sec")
+
+
 def rebalancing_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rebalancing_plan(month_split(_trips(spark, base_dir)))
 
@@ -432,3 +438,10 @@ SELECT day, station, count(*) FILTER (n = 1) AS departures, count(*) FILTER (n =
        greatest(max(excess), 0) AS bikes_needed, greatest(-min(excess), 0) AS docks_needed
 FROM x GROUP BY day, station
 """
+
+DURATION_PROFILE_SQL = "WITH " + SPLIT_CTE + """
+SELECT departure_name, count(duration_sec) AS count, avg(duration_sec) AS mean, stddev_samp(duration_sec) AS std,
+       min(duration_sec) AS min, quantile_cont(duration_sec, 0.25) AS p25, quantile_cont(duration_sec, 0.5) AS p50,
+       quantile_cont(duration_sec, 0.75) AS p75, max(duration_sec) AS max
+FROM s GROUP BY departure_name
+"""

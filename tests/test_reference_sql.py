@@ -51,6 +51,7 @@ CASES = [
     (reviews.release_report_job, reviews.RELEASE_REPORT_SQL),
     (rentals.also_rented_job, rentals.ALSO_RENTED_SQL),
     (trips.rebalancing_plan_job, trips.REBALANCING_PLAN_SQL),
+    (trips.duration_profile_job, trips.DURATION_PROFILE_SQL),
     (arrays.embedding_non_constant_rows_job, arrays.EMBEDDING_NON_CONSTANT_ROWS_SQL),
 ]
 
