@@ -65,3 +65,14 @@ def test_types_fit_every_record(spark, tmp_path):
     assert got == [(i + 1, name, kind, 1000, 1000 - sum(x not in files.EXPORT_NA_VALUES for x in v)) for i, (name, (v, kind)) in enumerate(columns.items())]
     first = table.orderBy("whole").where("whole is not null").first()
     assert first.whole == -2 and first.real == 2.5 and first.flag is False and table.count() == 1000
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_parsed_once_however_often_fields_are_named(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\n1,x\n2,y\n")
+    rows = files.csv_scan(spark, str(tmp_path / "in.csv"), "a int, b string", multi_line=True).where("a > 1 and b > 'x' and length(b) = 1")
+    assert [tuple(r) for r in rows.collect()] == [(2, "y")]
+    assert _plan(rows).count("from_csv") == 1
