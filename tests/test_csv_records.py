@@ -76,3 +76,15 @@ def test_records_are_parsed_once_however_often_fields_are_named(spark, tmp_path)
     rows = files.csv_scan(spark, str(tmp_path / "in.csv"), "a int, b string", multi_line=True).where("a > 1 and b > 'x' and length(b) = 1")
     assert [tuple(r) for r in rows.collect()] == [(2, "y")]
     assert _plan(rows).count("from_csv") == 1
+
+
+def test_months_come_from_the_end_of_the_path(spark, tmp_path):
+    root = tmp_path / "3-1999" / "store"
+    for folder in ("1-2017/x.csv", "02-2017", "13-2017"):
+        (root / folder).mkdir(parents=True)
+    (root / "1-2017" / "x.csv" / "x.csv").write_text("a\n1\n")
+    (root / "02-2017" / "x.csv").write_text("a\n2\n")
+    (root / "13-2017" / "x.csv").write_text("a\n3\n")
+    rows = files.month_files_scan(spark, str(root), "x.csv", "a int")
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[2]) == [(2017, 1, 1), (2017, 2, 2), (None, None, 3)]
+    assert "regexp_extract" not in _plan(rows)
