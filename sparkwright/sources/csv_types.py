@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan
@@ -25,15 +25,19 @@ def csv_profile(spark: SparkSession, path: str, na_values: Sequence[str] = EXPOR
     names = spark.read.options(header="true", escape='"', multiLine="true").csv(path).columns
     values = csv_scan(spark, path, ", ".join(f"c{i} STRING" for i in range(len(names))), na_values, multi_line=True)
 
-    def column(i: int, name: str) -> Column:
-        c = F.col(f"c{i}")
-        whole, number = F.every(c.rlike(_WHOLE)), F.every(c.rlike(_NUMBER))
-        kind = (F.when(F.count(c) == 0, "DOUBLE").when(whole, F.when(F.count(c) == F.count(c.try_cast("bigint")), "BIGINT").otherwise("STRING"))
-                .when(number, "DOUBLE").when(F.every(c.isin(*_BOOLEAN)), "BOOLEAN").otherwise("STRING"))
-        return F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), kind.alias("type"),
-                        F.count("*").alias("records"), (F.count("*") - F.count(c)).alias("missing"))
-
-    return values.agg(F.array(*(column(i, name) for i, name in enumerate(names))).alias("columns")).select(F.inline("columns"))
+    # One row for each field: expressions for every column side by side would outgrow what the JVM compiles.
+    c = F.col("value")
+    whole, number = F.every(c.rlike(_WHOLE)), F.every(c.rlike(_NUMBER))
+    # A failed cast costs an exception, so only whole numbers are tried.
+    fitting = F.count(F.when(c.rlike(_WHOLE), c.try_cast("bigint")))
+    kind = (F.when(F.count(c) == 0, "DOUBLE").when(whole, F.when(F.count(c) == fitting, "BIGINT").otherwise("STRING"))
+            .when(number, "DOUBLE").when(F.every(c.isin(*_BOOLEAN)), "BOOLEAN").otherwise("STRING"))
+    found = (values.select(F.posexplode(F.array(*values.columns)).alias("place", "value")).groupBy((F.col("place") + 1).alias("position"))
+             .agg(kind.alias("type"), F.count("*").alias("records"), (F.count("*") - F.count(c)).alias("missing")))
+    columns = spark.createDataFrame(list(enumerate(names, 1)), "position INT, column_name STRING")
+    return columns.join(found, "position", "left").select(
+        "position", "column_name", F.coalesce("type", F.lit("DOUBLE")).alias("type"),
+        *[F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("records", "missing")])
 
 
 def typed_csv_scan(spark: SparkSession, path: str, na_values: Sequence[str] = EXPORT_NA_VALUES) -> tuple[DataFrame, DataFrame]:

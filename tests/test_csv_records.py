@@ -8,7 +8,7 @@ import pytest
 from sparkwright.functions.csv import CSV_READ, CSV_WRITE
 from sparkwright.sources import files
 from sparkwright.sources.csv_records import csv_records
-from sparkwright.sources.csv_types import typed_csv_scan
+from sparkwright.sources.csv_types import csv_profile, typed_csv_scan
 
 # Made-up fields with everything that CSV has to quote.
 FIELDS = ["a", "", None, 'say "hi"', "two\nlines", "\n", '"\n"', "x,y", " spaced ", "tab\t", "back\\slash", "é日本😀", "CR\rin\r\nfield",
@@ -78,6 +78,20 @@ def test_records_are_parsed_once_however_often_fields_are_named(spark, tmp_path)
     assert _plan(rows).count("from_csv") == 1
 
 
+def test_profile_of_wide_files_needs_no_more_expressions(spark, tmp_path):
+    names = [f"c{i}" for i in range(40)]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(names), ",".join(["1"] * 39 + ["x"]), ",".join(["2"] * 38 + ["", "9"])]))
+    profile = csv_profile(spark, str(tmp_path / "in.csv"))
+    assert [tuple(r) for r in profile.orderBy("position").collect()] == [
+        *[(i + 1, name, "BIGINT", 2, 0) for i, name in enumerate(names[:38])], (39, "c38", "BIGINT", 2, 1), (40, "c39", "STRING", 2, 0)]
+    assert _plan(profile).count("RLIKE") < len(names)
+
+
+def test_profile_of_files_without_records(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\n")
+    assert [tuple(r) for r in csv_profile(spark, str(tmp_path / "in.csv")).orderBy("position").collect()] == [(1, "a", "DOUBLE", 0, 0), (2, "b", "DOUBLE", 0, 0)]
+
+
 def test_months_come_from_the_end_of_the_path(spark, tmp_path):
     root = tmp_path / "3-1999" / "store"
     for folder in ("1-2017/x.csv", "02-2017", "13-2017"):
