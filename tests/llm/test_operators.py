@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from sparkwright.llm import fertility, language, mixing, pieces, quality, simhash, toxicity, training_order, vectors, warc
+from sparkwright.llm import fertility, language, mixing, pieces, quality, simhash, storage, toxicity, training_order, vectors, warc
 from sparkwright.llm.components import components
 from sparkwright.llm.storage import new_folder, stored
 
@@ -106,6 +106,19 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {i: (len(near.get(i, [])), least[i]) for i in got}
 
 
+def test_vectors_within_reach_of_many_cells_are_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 50)
+    written = []
+    monkeypatch.setattr(vectors, "stored", lambda df, name: written.append(storage.stored(df, name)) or written[-1])
+    monkeypatch.setattr(vectors, "new_folder", lambda _, name: f"{tmp_path}/{name}")
+    # Without clusters nearly every vector is within reach of every cell.
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.random.default_rng(5).normal(size=(1000, 32)))]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert found.where("n_links = 0 and kept").count() == 1000
+    assert spark.read.parquet(f"{tmp_path}/distinct-vectors").select("cell").distinct().count() > 5
+    assert sum(df.count() for df in written) + spark.read.parquet(f"{tmp_path}/distinct-vectors").count() < 4000
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [words(i, 60) + (" awfulslur nastyword" if i % 4 == 0 else "") for i in range(600)] + [None]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
