@@ -35,7 +35,17 @@ CACHED_WORDS = 300_000
 UNDETERMINED = "und"
 #: Letters only: digits, and numerals such as "½" that count as word characters, are none.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(rf"[^{_NUMERALS}]+")
+
+
+def _words(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    words = _WORD.findall((text or "").lower())
+    if "".join(words).isalpha():
+        return words
+    # The large set of numerals is slow to search, so only words that hold some are.
+    return [part for word in words for part in ([word] if word.isalpha() else _LETTERS.findall(word))]
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -101,7 +111,7 @@ class Identifier:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without letters."""
-        words = _WORD.findall((text or "").lower())
+        words = _words(text)
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self.place) > CACHED_WORDS:
@@ -135,7 +145,7 @@ def fit(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> LanguageModel:
         seen: Counter = Counter()
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.update((lang, w) for w in _WORD.findall((text or "").lower()))
+                seen.update((lang, w) for w in _words(text))
         keys = list(seen)
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
                                           pa.array([seen[k] for k in keys], pa.int64())], ["lang", "word", "n"])

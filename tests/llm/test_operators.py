@@ -6,6 +6,7 @@ All texts, pages and vectors are made up for the tests.
 import base64
 import hashlib
 import os
+import timeit
 
 import numpy as np
 import pytest
@@ -128,6 +129,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert (held["predicted"] == [int(i % 4 == 0 and i < 600) for i in held.index]).mean() > 0.97
 
 
+def test_words_of_letters_are_split_without_searching_numerals():
+    assert language._words("A½b ²x Ⅷ ①② é9Ü_z") == ["a", "b", "x", "é", "ü", "z"] and language._words(None) == []
+    text = words(1, 20_000)
+    quick, slow = (min(timeit.repeat(lambda: split(text), number=1, repeat=5)) for split in (language._words, language._LETTERS.findall))
+    assert 3 * quick < slow
+
+
 def test_language_on_held_out_texts(spark):
     banks = {"aa": "kato mira solen vanta".split(), "bb": "grundt schaft weiler zuch".split()}
     langs = ["aa" if i % 2 else "bb" for i in range(200)] + [None, None]
