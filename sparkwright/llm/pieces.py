@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ MARKS = SPACE + "\n"
 NO_SPACE = "\uffff"
 NO_PAIR = np.iinfo(np.int32).max
 #: Words kept by a worker before its cache starts anew (a bound on memory, not on input).
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
+#: Text encoded at a time, at about: enough for long arrays, and little memory beside a batch of rows.
+BLOCK_BYTES = 500_000
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Changed by every normaliser but the one that only marks spaces.
 _PROBE = "a  ﬁ Ａ\t é "
@@ -245,35 +248,35 @@ def blocks(texts: list, chars: int = 2_000_000) -> Iterator[list]:
         yield block
 
 
-def encode_decode(model_path: str):
-    """A column function: a text's ids with begin and end, and the text they decode to.
+def small_batches(batch: pa.RecordBatch, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch(doc_id, text)`` with at least ``size`` bytes of text together, but for the last ones."""
+    block = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+    for first, end in zip(cuts, cuts[1:]):
+        yield batch.slice(first, end - first)
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A null text is an
-    empty one: its ids are begin and end, its decoded text is empty.
+
+def encoded(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id, ids, decoded`` of every document's whole text, rows and order of ``docs``.
+
+    ``ids`` holds little-endian unsigned 32-bit integers, begin and end
+    included, and ``decoded`` the text they decode to. A null text is an empty
+    one: its ids are begin and end, its decoded text is empty. Repeated rows are
+    encoded each; other columns are left out; no rows, no rows.
     """
     with open(model_path, "rb") as f:
         model = f.read()
 
-    @F.arrow_udf("struct<ids: binary, decoded: string>")
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(model)
         begin, end = (np.array([i], "<u4").tobytes() for i in (enc.begin, enc.end))
-        ids, decoded = [], []
-        for block in blocks(texts.to_pylist()):
-            packed = [begin + p + end for p in enc.encode(block)]
-            ids += packed
-            decoded += [enc.library.decode(np.frombuffer(p, "<u4").tolist()) for p in packed]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
-
-    return coded
+        for batch in batches:
+            for rows in small_batches(batch):  # each goes on its way before the next one is encoded
+                ids = [begin + p + end for p in enc.encode([t or "" for t in rows["text"].to_pylist()])]
+                decoded = [enc.library.decode(np.frombuffer(p, "<u4").tolist()) for p in ids]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
-
-def encoded(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, ids, decoded`` of every document's whole text, rows and order of ``docs``.
-
-    Repeated rows are encoded each; other columns are left out; no rows, no rows.
-    """
-    return docs.select("doc_id", encode_decode(model_path)(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")
 
 
 def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:

@@ -139,11 +139,6 @@ class Features:
         return (sum(map(self.known.__getitem__, words)) + echoes * float(self.weights[BUCKETS])) / max(1, len(words))
 
 
-@functools.lru_cache(maxsize=1)
-def _scorer(weights: bytes) -> Features:
-    return Features(np.frombuffer(weights))
-
-
 def quality_column(docs: DataFrame, rows_per_class: int = ROWS_PER_CLASS):
     """A column function, fitted on ``docs``, from a binary UTF-8 text to its probability of being good."""
 
@@ -179,9 +174,11 @@ def quality_column(docs: DataFrame, rows_per_class: int = ROWS_PER_CLASS):
     packed = weights.tobytes()
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        total = np.array([_scorer(packed).score(t.as_py() or b"") for t in texts]) + bias
-        return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Features(np.frombuffer(packed))  # its words go with the task, not with the worker that later steps use
+        for texts in batches:
+            total = np.array([scorer.score(t.as_py() or b"") for t in texts]) + bias
+            yield pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())
 
     return score
 

@@ -9,9 +9,11 @@ import os
 import timeit
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from sparkwright.llm import fertility, language, mixing, pieces, quality, simhash, storage, toxicity, training_order, vectors, warc
 from sparkwright.llm.components import components
 from sparkwright.llm.storage import new_folder, stored
@@ -40,6 +42,23 @@ def test_ids_and_texts_equal_the_library(spark):
         assert row.decoded == library.decode(ids)
 
 
+def test_long_texts_are_encoded_in_small_batches(spark):
+    """A batch of long documents is never held as a whole, neither on its way to a worker nor in it."""
+    docs = make(spark, ["word " * 40_000] * 60 + [None, ""])  # 12 MB
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        assert corpus_pipeline.encode(spark, docs, "").count() == 62
+        sizes = docs.coalesce(1).select("text").mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
+        assert max(r.size for r in sizes.collect()) < 5_000_000
+    finally:
+        spark.conf.set(setting, before)
+    rows = pa.record_batch({"doc_id": range(6), "text": ["a" * 50, None, "b" * 70, "", "c" * 500, "d"]})
+    parts = list(pieces.small_batches(rows, 100))
+    assert pa.Table.from_batches(parts).to_pylist() == rows.to_pylist() and [len(p) for p in parts] == [2, 2, 2]
+    assert [len(p) for p in pieces.small_batches(rows.slice(0, 0))] == [0]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = ODD_TEXTS + [words(i % 12, 400) + f" end{i}" for i in range(60)]
     docs = make(spark, texts)
