@@ -9,12 +9,15 @@ the counts of the longer ones. Counts are summed across shards.
 A phrase is at most as frequent as its parts, so each length is counted over
 all shards before the next, and only phrases whose parts may be frequent are
 extended. Which may be is a bitmap of fixed size over hashes: it can let a rare
-phrase pass, never lose a frequent one. The final counts are by text, not hash.
+phrase pass, never lose a frequent one. The final counts are by text, not hash, and
+only of phrases that may be frequent, since texts take far more room than
+sorted hashes.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +39,10 @@ BEST = 2000
 SHARD_BYTES = 8_000_000
 #: Bits of the map of phrases that may be frequent, as a power of two.
 MAP_BITS = 27
+#: Hashes are added up in so many ranges, as a power of two.
+RANGE_BITS = 11
+#: Counts of a task that are packed together, at about.
+PACKED_TOGETHER = 1_000_000
 
 INDEX = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary())),
                    ("hashes", pa.binary()), ("before", pa.binary()), ("after", pa.binary())])
@@ -114,6 +121,10 @@ def _hashes(phrases: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return out >> np.uint64(32)
 
 
+def _opened(bitmap: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bitmap), np.uint64)
+
+
 def _may_be_frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash is set."""
     place = hashes & np.uint64(len(bitmap) * 64 - 1)
@@ -144,7 +155,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
     yield from shards()
 
 
-def write_indexes(docs: DataFrame, folder: str, frequent: np.ndarray) -> DataFrame:
+def write_indexes(docs: DataFrame, folder: str, frequent: bytes) -> DataFrame:
     """Write the indexes of ``docs(lang, text)`` to files, one for each task; returns ``file, lang, n_words`` of each.
 
     Words that are not ``frequent`` end a piece of text, as no phrase to find
@@ -154,9 +165,9 @@ def write_indexes(docs: DataFrame, folder: str, frequent: np.ndarray) -> DataFra
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_folder(folder)
-        name, out = f"{uuid.uuid4().hex}.arrow", None
+        name, out, bitmap = f"{uuid.uuid4().hex}.arrow", None, _opened(frequent)
         for lang, ids, words, hashes in _shards(batches):
-            keep = _may_be_frequent(_hashes(np.arange(len(hashes))[:, None], hashes), frequent)
+            keep = _may_be_frequent(_hashes(np.arange(len(hashes))[:, None], hashes), bitmap)
             keep[0] = False
             n_words, ids = np.count_nonzero(ids), (np.cumsum(keep, dtype=np.int32) * keep)[ids]
             ids = np.append(ids[(ids > 0) | (np.roll(ids, 1) > 0)], np.int32(0))
@@ -206,21 +217,58 @@ def _phrases(index: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterato
         yield found, hashes
 
 
-def _bitmap(rows: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], min_count: int, map_bits: int) -> np.ndarray:
-    """A bitmap of the hashes that ``counts`` finds at least ``min_count`` times in all of ``rows``."""
+def _bytes_by_place(values: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on: the zeros of small numbers lie together and compress away."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, n in counts(batches):
-            for i in range(0, len(hashes), 1 << 16):
-                yield pa.RecordBatch.from_arrays([hashes[i : i + (1 << 16)].view(np.int64), n[i : i + (1 << 16)]], ["hash", "n"])
 
-    frequent = rows.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def packed_counts(hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """``range, hashes, counts``: 32-bit hashes with their counts, sorted and stored by their gaps, a row for each range of hashes."""
+    order = np.argsort(hashes)
+    hashes, n = hashes[order], n[order]
+    ranges, first = np.unique(hashes >> np.uint64(32 - RANGE_BITS), return_index=True)
+    ends = [*first[1:].tolist(), len(hashes)]
+    rows = [(_bytes_by_place(np.diff(hashes[i:j], prepend=np.uint64(0))), _bytes_by_place(n[i:j])) for i, j in zip(first.tolist(), ends)]
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *(pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1))],
+                                      ["range", "hashes", "counts"])
+
+
+def summed_counts(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash in rows of ``packed_counts`` once, with the sum of its counts."""
+    hashes = np.concatenate([np.cumsum(_numbers(x), dtype=np.int64) for x in packed["hashes"].to_pylist()])
+    found, place = np.unique(hashes, return_inverse=True)
+    return found, np.bincount(place, np.concatenate([_numbers(x) for x in packed["counts"].to_pylist()])).astype(np.int64)
+
+
+def _bitmap(rows: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], min_count: int, map_bits: int) -> bytes:
+    """A bitmap of the hashes that ``counts`` finds at least ``min_count`` times in all of ``rows``, compressed, as every executor gets it."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for found in counts(batches):
+            held.append(found)
+            size += len(found[0])
+            if size >= PACKED_TOGETHER:
+                yield packed_counts(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+        if size:
+            yield packed_counts(*map(np.concatenate, zip(*held)))
+
+    def often(packed: pa.Table) -> pa.Table:
+        hashes, n = summed_counts(packed)
+        return pa.table({"hash": hashes[n >= min_count]})
+
+    frequent = rows.mapInArrow(counted, "range int, hashes binary, counts binary").groupBy("range").applyInArrow(often, "hash long")
     bits = frequent.select(F.col("hash").bitwiseAND((1 << map_bits) - 1).alias("bit"))
     groups = (bits.groupBy(F.shiftright("bit", 6).alias("place"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (map_bits - 6), np.uint64)
     bitmap[groups["place"].to_numpy()] = groups["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    return zlib.compress(bitmap, 1)
 
 
 def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: int = MIN_COUNT, map_bits: int = MAP_BITS) -> tuple[DataFrame, DataFrame]:
@@ -238,16 +286,18 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: i
     files = names.repartition(max(1, names.count()))
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        opened = [*map(_opened, bitmaps)]
         for index in read_indexes(batches, folder, with_words=False):
-            *_, (found, hashes) = _phrases(index, bitmaps, len(bitmaps) + 1)
+            *_, (found, hashes) = _phrases(index, opened, len(opened) + 1)
             yield hashes, found["size"]
 
-    while len(bitmaps) < most_words - 1:
+    while len(bitmaps) < most_words:
         bitmaps.append(_bitmap(files, longest, min_count, map_bits))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = [*map(_opened, bitmaps)]
         for index in read_indexes(batches, folder, with_words=True):
-            for found, _ in _phrases(index, bitmaps, most_words):
+            for found, _ in _phrases(index, opened, most_words):
                 for i in range(0, len(found["size"]), 1 << 16):
                     parts = [index["words"].values.take(pa.array(column - 1)) for column in found["phrase"][i : i + (1 << 16)].T]
                     phrase = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())

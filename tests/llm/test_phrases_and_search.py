@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkwright.llm import collocations, hard_negatives, search
@@ -53,6 +54,18 @@ def test_collocations_of_shorter_phrases_only(spark):
     assert {r.phrase for r in collocations.collocations(docs, most_words=3, min_count=5).collect()} == {"a b c", "b c"}
 
 
+def test_counts_of_phrases_take_little_room():
+    random = np.random.default_rng(3)
+    parts = [(random.integers(0, 1 << 32, 400_000).astype(np.uint64), random.geometric(0.9, 400_000)) for _ in range(2)]
+    rows = pa.Table.from_batches([collocations.packed_counts(*part) for part in parts])
+    hashes, n = map(np.concatenate, zip(*parts))
+    want, place = np.unique(hashes, return_inverse=True)
+    found, total = collocations.summed_counts(rows)
+    assert (found == want.astype(np.int64)).all() and (total == np.bincount(place, n)).all()
+    size = sum(len(pa.compress(b"".join(rows[name].to_pylist()), "lz4", asbytes=True)) for name in ("hashes", "counts"))
+    assert size < 4 * len(hashes)  # a row of a table for each takes more than 8 bytes
+
+
 def vectors():
     """Close groups, spread and repeated vectors of many lengths, ones that can't compare, and an extra column."""
     random = np.random.default_rng(2)
