@@ -10,8 +10,8 @@ A phrase is at most as frequent as its parts, so each length is counted over
 all shards before the next, and only phrases whose parts may be frequent are
 extended. Which may be is a bitmap of fixed size over hashes: it can let a rare
 phrase pass, never lose a frequent one. The final counts are by text, not hash, and
-only of phrases that may be frequent, since texts take far more room than
-sorted hashes.
+only of phrases that may be frequent. These travel sorted: a phrase follows its
+own beginning there, so that its last word is all that is new.
 """
 
 from __future__ import annotations
@@ -41,11 +41,13 @@ SHARD_BYTES = 8_000_000
 MAP_BITS = 27
 #: Hashes are added up in so many ranges, as a power of two.
 RANGE_BITS = 11
+#: Texts are counted in so many ranges, as a power of two.
+TEXT_RANGE_BITS = 9
 #: Counts of a task that are packed together, at about.
 PACKED_TOGETHER = 1_000_000
 
 INDEX = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary())),
-                   ("hashes", pa.binary()), ("before", pa.binary()), ("after", pa.binary())])
+                   ("before", pa.binary()), ("after", pa.binary())])
 
 BREAKS = b".,;:!?\n\v\f\r"
 #: Every byte as it counts: A-Z in lower case, breaks as a line break, a tab as a space.
@@ -112,6 +114,12 @@ def _only(found: dict, keep: np.ndarray) -> dict:
     return {name: values if name == "last" else values[keep] for name, values in found.items()}
 
 
+def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
+    """A hash for each word by id, and 0 for the id 0."""
+    seed = xxhash.xxh64_intdigest(lang)
+    return np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in words.to_numpy(zero_copy_only=False).tolist())], np.uint64)
+
+
 def _hashes(phrases: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     """32 bits for each phrase: short to shuffle, and phrases that share them can only pass together."""
     out = np.zeros(len(phrases), np.uint64)
@@ -140,8 +148,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
         for lang, some in held.items():
             ids, words = word_ids(b"\n".join(some))
             if len(words):
-                seed = xxhash.xxh64_intdigest(lang)
-                yield lang, ids, words, np.array([0, *(xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
+                yield lang, ids, words, _word_hashes(lang, words)
         held.clear()
 
     for batch in batches:
@@ -175,9 +182,8 @@ def write_indexes(docs: DataFrame, folder: str, frequent: bytes) -> DataFrame:
             if out is None:
                 stream = store.open_output_stream(f"{base}/{name}", compression=None)
                 out = pa.ipc.new_file(stream, INDEX, options=pa.ipc.IpcWriteOptions(compression="zstd"))
-            arrays = np.append(hashes[:1], hashes[keep]), _neighbours(ids, 1), _neighbours(ids, -1)
-            out.write_batch(pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], words), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], schema=INDEX))
+            sides = [pa.array([_bytes_by_place(_neighbours(ids, step))], pa.binary()) for step in (1, -1)]
+            out.write_batch(pa.RecordBatch.from_arrays([pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], words), *sides], schema=INDEX))
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([lang]), pa.array([n_words])], ["file", "lang", "n_words"])
         if out:
             out.close()
@@ -186,23 +192,21 @@ def write_indexes(docs: DataFrame, folder: str, frequent: bytes) -> DataFrame:
     return stored(docs.mapInArrow(write, "file string, lang string, n_words long"), "phrase-indexes")
 
 
-def read_indexes(files: Iterator[pa.RecordBatch], folder: str, with_words: bool) -> Iterator[dict]:
-    """The indexes of the listed files, one at a time."""
+def read_indexes(files: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[str, pa.Array, PhraseIndex]]:
+    """The languages, words and indexes in the listed files, one at a time."""
     store, base = open_folder(folder)
-    fields = [i for i, name in enumerate(INDEX.names) if with_words or name != "words"]
     for batch in files:
         for name in batch["file"].to_pylist():
             with store.open_input_file(f"{base}/{name}") as stream:
-                found = pa.ipc.open_file(stream, options=pa.ipc.IpcReadOptions(included_fields=fields))
+                found = pa.ipc.open_file(stream)
                 for i in range(found.num_record_batches):
                     index = found.get_batch(i)
-                    yield {column: index[column][0] for column in index.schema.names}
+                    sides = (_numbers(index[side][0].as_buffer()).view(np.int32) for side in ("before", "after"))
+                    yield index["lang"][0].as_py(), index["words"][0].values, PhraseIndex(*sides)
 
 
-def _phrases(index: dict, bitmaps: list[np.ndarray], most_words: int) -> Iterator[tuple[dict, np.ndarray]]:
+def _phrases(order: PhraseIndex, word_hashes: np.ndarray, bitmaps: list[np.ndarray], most_words: int) -> Iterator[tuple[dict, np.ndarray]]:
     """The phrases of an index by length, and their hashes; bitmap i tells which of i + 1 words may be frequent."""
-    order = PhraseIndex(*(np.frombuffer(index[side].as_buffer(), np.int32) for side in ("before", "after")))
-    word_hashes = np.frombuffer(index["hashes"].as_buffer(), np.uint64)
     found = order.single()
     yield found, _hashes(found["phrase"], word_hashes)
     for length in range(2, most_words + 1):
@@ -244,6 +248,52 @@ def summed_counts(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return found, np.bincount(place, np.concatenate([_numbers(x) for x in packed["counts"].to_pylist()])).astype(np.int64)
 
 
+def packed_phrases(lang: str, parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """``range, lang, size, phrases``: the phrases of some indexes with their counts, a row for each range of phrases that begin alike.
+
+    ``parts`` has the words of each index, its phrases as ids of these, with 0
+    after the last word, and their counts. The beginnings of a phrase are
+    phrases of its index too. Sorted, they come right before it, so of more than
+    two words only the last one is stored.
+    """
+    words = pa.concat_arrays([words for words, _, _ in parts]).dictionary_encode()
+    ids = np.split(words.indices.to_numpy() + 1, np.cumsum([len(words) for words, _, _ in parts])[:-1])
+    phrases = np.concatenate([np.append(0, new)[old] for new, (_, old, _) in zip(ids, parts)])
+    ranges = _hashes(phrases[:, :2], _word_hashes(lang, words.dictionary)) >> np.uint64(32 - TEXT_RANGE_BITS)
+    halves = phrases[:, ::2] << 32 | phrases[:, 1::2]
+    order = np.lexsort((halves[:, 1], halves[:, 0], ranges))
+    phrases, ranges = phrases[order], ranges[order]
+    first = np.flatnonzero(np.diff(halves[order], axis=0, prepend=-1).any(axis=1))
+    phrases, ranges, n = phrases[first], ranges[first], np.add.reduceat(np.concatenate([n for _, _, n in parts])[order], first)
+    length = np.count_nonzero(phrases, axis=1)
+    new = words.dictionary.take(pa.array(phrases[np.arange(len(phrases)), length - 1] - 1))
+    pairs = pc.binary_join_element_wise(words.dictionary.take(pa.array(phrases[:, 0] - 1)), new, b" ")
+    new = pc.if_else(pa.array(length == 2), pairs, new)
+    found, starts = np.unique(ranges, return_index=True)
+    ends = np.append(starts[1:], len(ranges))
+    texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(ranges)).astype(np.int32), new), b"\n")
+    rows = [zlib.compress(length[i:j].astype(np.uint8).tobytes() + _bytes_by_place(n[i:j]) + text.as_py(), 4) for i, j, text in zip(starts, ends, texts)]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.repeat(lang, len(rows)), pa.array((ends - starts).astype(np.int32)), pa.array(rows, pa.binary())],
+                                      ["range", "lang", "size", "phrases"])
+
+
+def summed_phrases(packed: pa.Table) -> pa.Table:
+    """``lang, phrase, a``: each phrase in rows of ``packed_phrases`` once, with the sum of its counts."""
+    sizes = packed["size"].to_pylist()
+    rows = [zlib.decompress(row) for row in packed["phrases"].to_pylist()]
+    length = np.concatenate([np.frombuffer(row, np.uint8, size) for row, size in zip(rows, sizes)])
+    n = np.concatenate([_numbers(row[size : 5 * size]) for row, size in zip(rows, sizes)]).astype(np.int64)
+    phrase = pa.array(b"\n".join(row[5 * size :] for row, size in zip(rows, sizes)).split(b"\n"), pa.binary())
+    for words in range(3, MOST_WORDS + 1):
+        longer = np.flatnonzero(length == words)
+        beginning = np.maximum.accumulate(np.where(length == words - 1, np.arange(len(length)), 0))[longer]
+        whole = pc.binary_join_element_wise(phrase.take(pa.array(beginning)), phrase.take(pa.array(longer)), b" ")
+        phrase = pc.replace_with_mask(phrase, pa.array(length == words), whole)
+    lang = packed["lang"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+    found = pa.table({"lang": lang, "phrase": phrase.cast(pa.string()), "n": n}).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return found.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "a"])
+
+
 def _bitmap(rows: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], min_count: int, map_bits: int) -> bytes:
     """A bitmap of the hashes that ``counts`` finds at least ``min_count`` times in all of ``rows``, compressed, as every executor gets it."""
 
@@ -287,8 +337,8 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: i
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         opened = [*map(_opened, bitmaps)]
-        for index in read_indexes(batches, folder, with_words=False):
-            *_, (found, hashes) = _phrases(index, opened, len(opened) + 1)
+        for lang, words, index in read_indexes(batches, folder):
+            *_, (found, hashes) = _phrases(index, _word_hashes(lang, words), opened, len(opened) + 1)
             yield hashes, found["size"]
 
     while len(bitmaps) < most_words:
@@ -296,16 +346,24 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, min_count: i
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = [*map(_opened, bitmaps)]
-        for index in read_indexes(batches, folder, with_words=True):
-            for found, _ in _phrases(index, opened, most_words):
-                for i in range(0, len(found["size"]), 1 << 16):
-                    parts = [index["words"].values.take(pa.array(column - 1)) for column in found["phrase"][i : i + (1 << 16)].T]
-                    phrase = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.repeat(index["lang"].as_py(), len(phrase)), phrase, pa.array(found["size"][i : i + (1 << 16)])],
-                                                     ["lang", "phrase", "a"])
-
-    phrases = (files.mapInArrow(named, "lang string, phrase string, a long")
-               .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
+        held: dict[str, list[tuple[pa.Array, np.ndarray, np.ndarray]]] = {}
+        size = 0
+        for lang, words, index in read_indexes(batches, folder):
+            found = [some for some, _ in _phrases(index, _word_hashes(lang, words), opened, most_words)]
+            phrases = np.concatenate([np.pad(some["phrase"].astype(np.int32), ((0, 0), (0, MOST_WORDS - some["phrase"].shape[1]))) for some in found])
+            held.setdefault(lang, []).append((words, phrases, np.concatenate([some["size"] for some in found])))
+            size += len(phrases)
+            if size >= PACKED_TOGETHER:
+                yield from (packed_phrases(*some) for some in held.items())
+                held, size = {}, 0
+        yield from (packed_phrases(*some) for some in held.items())
+
+    def often(packed: pa.Table) -> pa.Table:
+        found = summed_phrases(packed)
+        return found.filter(pc.greater_equal(found["a"], min_count))
+
+    phrases = (files.mapInArrow(named, "range int, lang string, size int, phrases binary")
+               .groupBy("range").applyInArrow(often, "lang string, phrase string, a long"))
     return stored(phrases, "phrases"), indexes.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 

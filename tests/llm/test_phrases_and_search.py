@@ -54,6 +54,13 @@ def test_collocations_of_shorter_phrases_only(spark):
     assert {r.phrase for r in collocations.collocations(docs, most_words=3, min_count=5).collect()} == {"a b c", "b c"}
 
 
+def test_languages_of_rare_words_only(spark):
+    rare = [("seldom heard words", "fr"), ("never twice", None)]
+    assert collocations.collocations(spark.createDataFrame(rare, "text string, lang string"), min_count=5).isEmpty()
+    docs = spark.createDataFrame([("a b", "en")] * 5 + rare, "text string, lang string").coalesce(1)
+    assert [(r.lang, r.phrase, r.a) for r in collocations.collocations(docs, min_count=5).collect()] == [("en", "a b", 5)]
+
+
 def test_counts_of_phrases_take_little_room():
     random = np.random.default_rng(3)
     parts = [(random.integers(0, 1 << 32, 400_000).astype(np.uint64), random.geometric(0.9, 400_000)) for _ in range(2)]
@@ -66,6 +73,25 @@ def test_counts_of_phrases_take_little_room():
     assert size < 4 * len(hashes)  # a row of a table for each takes more than 8 bytes
 
 
+def test_texts_of_phrases_take_little_room():
+    random = np.random.default_rng(7)
+    bank = np.array([b"%x" % i for i in random.permutation(1 << 16)[:3000]], object)
+    parts, want, plain = [], Counter(), 0
+    for _ in range(2):
+        own = random.permutation(bank)[:2500]
+        longest = np.minimum(random.geometric(0.002, (30_000, 4)), len(own))
+        found = Counter(tuple(map(int, phrase[:k])) for phrase in longest for k in range(1, 5))
+        phrases = np.array([[*phrase, 0, 0, 0][:4] for phrase in found])
+        parts.append((pa.array(own, pa.binary()), phrases, np.array([*found.values()])))
+        texts = {b" ".join(own[i - 1] for i in phrase).decode(): n for phrase, n in found.items()}
+        want.update(texts)
+        plain += sum(map(len, texts))
+    rows = pa.Table.from_batches([collocations.packed_phrases(lang, some) for lang, some in (("en", parts[:1]), ("en", parts[1:]), ("fr", parts))])
+    got = {(r["lang"], r["phrase"]): r["a"] for r in collocations.summed_phrases(rows).to_pylist()}
+    assert got == {(lang, phrase): n for lang in ("en", "fr") for phrase, n in want.items()}
+    assert sum(map(len, rows["phrases"].to_pylist())) < plain  # both languages together take less than half of their texts
+
+
 def vectors():
     """Close groups, spread and repeated vectors of many lengths, ones that can't compare, and an extra column."""
     random = np.random.default_rng(2)
