op7_language_id: look up and score words in bulk

Symptom: Identifying languages spends nearly all its CPU time in Python, on single words and small arrays.
Evidence: On 0.51 GB of documents Python took 771 of 812 CPU seconds a GB. Every text searched the worker's table twice for its words and scored its few new words alone; the fit added up n-gram counts one small array at a time.
Fix: One lookup finds a word or gives it the next row of the table. New words of several texts, about 5,000 words together, are scored in one step, and n-gram counts are summed a column at a time. Languages and scores stay the same.
Effect: at 0.6 GB of input CPU 515 -> 466 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6495 -> 2838 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 162 -> 61 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 305 -> 237 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -8,11 +8,12 @@ step back. Frequencies come from a bounded sample of labelled documents.
 from __future__ import annotations
 
 import functools
+import itertools
 import pickle
 import re
 import sys
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ DISCOUNT = 0.7
 #: Words that count fully; beyond, more text makes the score no surer.
 SURE_WORDS = 20
 CACHED_WORDS = 300_000
+#: Words of several texts whose new ones are scored in one step.
+WORDS_TOGETHER = 5_000
 UNDETERMINED = "und"
 #: Letters only: digits, and numerals such as "½" that count as word characters, are none.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
@@ -53,12 +56,17 @@ def _grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+def _numbers() -> defaultdict[str, int]:
+    """Numbers each new key by its order, from 0."""
+    return defaultdict(itertools.count().__next__)
+
+
 class Frequencies:
     """Centred log frequencies of words or n-grams in each language."""
 
-    def __init__(self, counts: dict[str, np.ndarray], n_languages: int):
-        self.place = {name: i for i, name in enumerate(counts)}
-        table = np.stack([*counts.values()]) + 0.5 if counts else np.zeros((0, n_languages))
+    def __init__(self, place: dict[str, int], counts: np.ndarray):
+        self.place = place
+        table = counts + 0.5
         logs = np.log(table / table.sum(axis=0))
         self.scores = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
@@ -68,13 +76,17 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: dict[str, np.ndarray]):
         self.languages = languages
-        self.levels = [Frequencies(counts, len(languages))]
+        of_words = np.stack([*counts.values()]) if counts else np.zeros((0, len(languages)))
+        self.levels = [Frequencies({word: i for i, word in enumerate(counts)}, of_words)]
         for size in range(LONGEST_GRAM, 0, -1):
-            grams: dict[str, np.ndarray] = {}
-            for word, n in counts.items():
-                for gram in _grams(word, size):
-                    grams[gram] = grams[gram] + n if gram in grams else n
-            self.levels.append(Frequencies(grams, len(languages)))
+            place = _numbers()
+            grams = [[place[gram] for gram in _grams(word, size)] for word in counts]
+            rows = np.fromiter(itertools.chain.from_iterable(grams), np.int64)
+            words = np.repeat(np.arange(len(grams)), np.fromiter(map(len, grams), np.int64))
+            of_grams = np.zeros((len(place), len(languages)))
+            for i, n in enumerate(of_words.T):
+                of_grams[:, i] = np.bincount(rows, n[words], len(place))
+            self.levels.append(Frequencies(dict(place), of_grams))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row of scores for each of ``words``; zeros where no part of a word is known."""
@@ -106,25 +118,42 @@ class Identifier:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
+        # A word that is looked up for the first time gets the next row of the table.
+        self.place = _numbers()
+        self.scored = 0
         self.table = np.zeros((1024, len(self.model.languages)))
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; undetermined without letters."""
-        words = _words(text)
-        if not words or not self.model.languages:
-            return UNDETERMINED, 0.0
-        if len(self.place) > CACHED_WORDS:
-            self.forget()
-        new = [*set(words).difference(self.place)]
-        if new:
-            size = len(self.place) + len(new)
+    def identify(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """Each text's likeliest language and its probability; undetermined without letters."""
+        held, size = [], 0
+        for text in texts:
+            words = _words(text)
+            held.append(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
+            size += len(words)
+            if size >= WORDS_TOGETHER:
+                yield from self._likeliest(held)
+                held, size = [], 0
+        yield from self._likeliest(held)
+
+    def _likeliest(self, texts: list[np.ndarray]) -> list[tuple[str, float]]:
+        """The same for texts given as rows of the table; new words of all of them are scored at once."""
+        size = len(self.place)
+        if size > self.scored:
             if size > len(self.table):
                 self.table = np.concatenate([self.table, np.zeros((size, self.table.shape[1]))])
-            self.table[len(self.place) : size] = self.model.word_scores(new)
-            self.place.update(zip(new, range(len(self.place), size)))
-        mean = self.table[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].mean(axis=0)
-        likely = np.exp((mean - mean.max()) * min(len(words), SURE_WORDS))
+            new = [*itertools.islice(reversed(self.place), size - self.scored)][::-1]
+            self.table[self.scored : size] = self.model.word_scores(new)
+            self.scored = size
+        found = [self._language(rows) for rows in texts]
+        if size > CACHED_WORDS:
+            self.forget()
+        return found
+
+    def _language(self, rows: np.ndarray) -> tuple[str, float]:
+        if not len(rows) or not self.model.languages:
+            return UNDETERMINED, 0.0
+        mean = self.table[rows].mean(axis=0)
+        likely = np.exp((mean - mean.max()) * min(len(rows), SURE_WORDS))
         best = int(mean.argmax())
         return self.model.languages[best], float(likely[best] / likely.sum())
 
@@ -175,7 +204,7 @@ def languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Da
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [_identifier(model).identify(t.as_py()) for t in texts]
+        found = [*_identifier(model).identify(t.as_py() for t in texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                                           ["lang_pred", "score"])
 

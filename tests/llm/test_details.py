@@ -54,6 +54,22 @@ def test_rare_language_keeps_its_words(spark):
     assert len(known) == 7 and {"saluton", "mondo"} <= set(known)
 
 
+def test_new_words_of_several_texts_are_scored_at_once(monkeypatch):
+    counts = {"the": [5, 0], "house": [3, 0], "das": [0, 6], "haus": [0, 2]}
+    model = language.LanguageModel(["en", "de"], {w: np.array(n, float) for w, n in counts.items()})
+    texts = ["The house", None, "das Haus, das", "", "12 !", "housing hausen", "The the", "xq"]
+    alone = [next(language.Identifier(model).identify([t])) for t in texts]
+    asked, scores = [], model.word_scores
+    monkeypatch.setattr(model, "word_scores", lambda words: asked.append(words) or scores(words))
+    assert [*language.Identifier(model).identify(texts)] == alone
+    assert asked == [["the", "house", "das", "haus", "housing", "hausen", "xq"]]
+    assert [a[0] for a in alone[:5]] == ["en", "und", "de", "und", "und"]
+    # A worker that forgets its words after every text finds the same.
+    monkeypatch.setattr(language, "WORDS_TOGETHER", 1)
+    monkeypatch.setattr(language, "CACHED_WORDS", 1)
+    assert [*language.Identifier(model).identify(texts)] == alone
+
+
 def test_bands_of_a_language_approach_their_own_with_its_documents(spark):
     def low(n):
         rows = [("latin", "en", False, [5 + i % 3 / 10]) for i in range(900)] + [("latin", "eo", False, [9.0])] * n
