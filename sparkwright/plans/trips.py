@@ -27,7 +27,7 @@ from sparkwright.functions.time import parse_iso_timestamp
 from sparkwright.operators.aggregates import describe_large_groups
 from sparkwright.operators.sets import multiplicity_differences
 from sparkwright.session import checkpoint_root, path_exists
-from sparkwright.sinks.files import keyed_upsert, publish_monthly
+from sparkwright.sinks.files import keyed_upsert, month_fingerprints, publish_monthly
 from sparkwright.sources.files import EXPORT_NA_VALUES, csv_scan, file_listing, month_files_scan
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming.gate import completeness_gate, start_gate
@@ -243,9 +243,12 @@ def split_export(spark: SparkSession, path: str, root: str) -> DataFrame:
     """
     trips = csv_scan(spark, path, MAIN_DDL.replace("departure TIMESTAMP_NTZ", "departure STRING"),
                      EXPORT_NA_VALUES, multi_line=True)
-    split = month_split(trips)
-    publish_monthly(split.withColumnsRenamed(EXPORT_HEADINGS), root, MAIN)
-    return in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), split)
+    split = month_split(trips).withColumnsRenamed(EXPORT_HEADINGS)
+    # One row for each month, read here: they also tell which months to read back, without parsing the export again.
+    found = month_fingerprints(split)
+    months = spark.createDataFrame(found.collect(), found.schema)
+    publish_monthly(split, root, MAIN, fingerprints=months)
+    return in_months_of(month_files_scan(spark, root, MAIN, MAIN_DDL), months)
 
 
 def release_on_arrival(notifications: DataFrame, split: DataFrame, root: str,

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from sparkwright.functions.csv import CSV_WRITE
 from sparkwright.functions.notifications import body_for_key, notification_keys
 from sparkwright.plans import logs, reviews, rooms, trips
 from sparkwright.sinks.files import document_sink, keyed_upsert, publish_monthly
@@ -219,6 +220,24 @@ def test_publish_rewrites_only_changed_months(spark):
     assert sorted(tuple(r) for r in back.collect()) == [(2018, 7, "a", 2), (2019, 12, "c", 3)]
 
 
+def test_trips_export_is_not_parsed_again_to_read_its_months(spark):
+    root = scratch()
+    names = trips.MAIN_DDL.replace("departure TIMESTAMP_NTZ", "departure STRING")
+
+    def split(export, *departures):
+        rows = [(at, None, i, 'A "1"\nB' if i % 2 else None, *[None] * 10) for i, at in enumerate(departures)]
+        spark.createDataFrame(rows, names).withColumnsRenamed(trips.EXPORT_HEADINGS).write.options(**CSV_WRITE).csv(f"{root}/{export}")
+        found = trips.split_export(spark, f"{root}/{export}", f"{root}/store")
+        assert not any(f"/{export}/" in path for path in found.inputFiles())
+        return sorted((r.year, r.month, r.departure_id, r.departure_name) for r in found.collect())
+
+    may = "2017-05-01T10:00:00"
+    assert split("first", may, may, "2020-12-31 23:59:59", "2015-12-31 23:59:59", None, "") == [
+        (2017, 5, 0, None), (2017, 5, 1, 'A "1"\nB'), (2020, 12, 2, None)]
+    assert split("second", may) == [(2017, 5, 0, None)]  # the store keeps December, which this export lacks
+    assert split("none", "2015-01-01 00:00:00") == []
+
+
 def test_report_documents_parse(spark, sf_dir):
     import xml.dom.minidom
 
